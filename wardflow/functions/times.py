@@ -91,3 +91,17 @@ def swiss_minute_text(ts: Column | str) -> Column:
 def month_start(ts: Column | str) -> Column:
     """First day of the month of a wall-clock time; used as the storage partition of a series."""
     return F.trunc(F.to_date(_col(ts)), "month")
+
+
+def wall_clock_instant(ts: Column | str) -> Column:
+    """A ``timestamp`` instant that reads the wall clock as if it were UTC, computed from
+    fields only. Event-time watermarks need an instant; this keeps them free of the session
+    zone and its daylight-saving jumps."""
+    ts = _col(ts)
+    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
+    micros = (
+        days * F.lit(86_400_000_000)
+        + (F.hour(ts) * 3600 + F.minute(ts) * 60).cast("long") * F.lit(1_000_000)
+        + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
+    )
+    return F.timestamp_micros(micros)

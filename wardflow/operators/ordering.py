@@ -50,3 +50,18 @@ def order_by_columns(df: DataFrame, spec: Sequence[tuple[str, str]], key: str =
     ``[("unit", "asc_nulls_first"), ("age", "desc_nulls_last")]``; ``key`` breaks ties."""
     order = [getattr(F.col(c), how)() for c, how in spec] + [F.col(key).asc()]
     return with_position(df, order, name)
+
+
+def values_at_ranks(df: DataFrame, column: str, ranks: Sequence[int]) -> dict[int, object]:
+    """The distinct values of ``column`` at the given 1-based ascending ranks.
+
+    Ranks are computed distributed; only the requested handful of values reach the driver.
+    """
+    ranked = distinct_rank_values(df, column, "__rank")
+    rows = ranked.where(F.col("__rank").isin([int(r) for r in ranks])).select("__rank", column).collect()
+    return {r["__rank"]: r[column] for r in rows}
+
+
+def distinct_count(df: DataFrame, column: str) -> int:
+    """Exact number of distinct non-NULL values of ``column``."""
+    return df.where(F.col(column).isNotNull()).select(column).distinct().count()

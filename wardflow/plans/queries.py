@@ -170,8 +170,7 @@ def sync_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     cursors last written (none): the store must hold exactly what one pass writes."""
     store, _ = _first_sync_store(spark, sf_dir, "sync-replay", write_cursors=False)
     S.sync_pass(spark, store, _sources(spark, sf_dir), PRESET)
-    rows = [(e, store.count(e, S._entity_schema(e, PRESET))) for e in S.ENTITIES]
-    return spark.createDataFrame(rows, "entity string, rows bigint")
+    return S.count_tables(spark, store, {e: S._entity_schema(e, PRESET) for e in S.ENTITIES}, "entity")
 
 
 def _load_entity(spark: SparkSession, sf_dir: str, entity: str, **kw) -> DataFrame:
@@ -235,7 +234,7 @@ def advance_cursors(spark: SparkSession, sf_dir: str) -> DataFrame:
     S.setup_lookups(spark, store, src, PRESET)
     S.seed_cursors(spark, store, src.cursors)
     S.sync_pass(spark, store, src, PRESET, entities=tuple(s.name for s in PRESET.series))
-    return store.read("cursors", S.CURSORS)
+    return S.cursor_table(store)
 
 
 def sync_and_worklist(spark: SparkSession, sf_dir: str) -> DataFrame:

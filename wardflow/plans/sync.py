@@ -53,7 +53,6 @@ QUARANTINE = T.StructType(ADMISSIONS.fields + [T.StructField("reason", _S)])
 CODED_SERIES = _schema(("patient_id", _L), ("ts", _TS), ("text_id", _L), ("src_seq", _L))
 NUMBER_SERIES = _schema(("patient_id", _L), ("ts", _TS), ("value", _D), ("src_seq", _L))
 CURSORS = _schema(("entity", _S), ("synced_to", _TS))
-MEMBERS = _schema(("entity", _S), ("patient_id", _L))
 ORPHANS = _schema(("entity", _S), ("patient_id", _L), ("ts", _TS), ("ref", _S), ("code", _L))
 RESULT = _schema(("entity", _S), ("fetched", _L), ("written", _L), ("synced_to", _TS))
 
@@ -92,22 +91,34 @@ def build_lookups(spark: SparkSession, sources: Sources, preset: Preset) -> dict
 def setup_lookups(spark: SparkSession, store: Store, sources: Sources, preset: Preset) -> DataFrame:
     """Write the four lookups keyed by code and report their sizes (lookup, rows).
 
-    Each refresh replaces labels by code and keeps codes the batch lacks; an empty batch
-    leaves a lookup unchanged, and a fetch that fails raises before anything is written.
+    Each refresh replaces labels by code and keeps codes the batch lacks, so an empty batch
+    rewrites the old content unchanged; a fetch that fails raises before anything is written.
     """
-    sizes = []
     for name, batch in build_lookups(spark, sources, preset).items():
-        code = LOOKUP_CODES[name]
-        batch = batch.select(F.col(code).cast("long").alias(code), F.col("label").cast("string"))
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            if not batch.isEmpty():
-                old = store.read(name, lookup_schema(name))
-                store.replace(name, refresh_lookup(old, batch, code).coalesce(1))
-        finally:
-            batch.unpersist()
-        sizes.append((name, store.count(name, lookup_schema(name))))
-    return spark.createDataFrame(sizes, _schema(("lookup", _S), ("rows", _L)))
+        refresh_stored_lookup(store, name, batch)
+    return count_tables(spark, store, {n: lookup_schema(n) for n in LOOKUP_CODES}, "lookup")
+
+
+def count_tables(spark: SparkSession, store: Store, schemas: dict[str, T.StructType], label: str) -> DataFrame:
+    """Row count of each named stored table, all in one job; an empty table gives 0."""
+    parts = [
+        store.read(n, s).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias(label), "rows")
+        for n, s in schemas.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return spark.createDataFrame(out.collect(), _schema((label, _S), ("rows", _L)))
+
+
+def refresh_stored_lookup(store: Store, name: str, batch: DataFrame) -> None:
+    """Refresh one stored lookup from a batch: labels replaced by code, missing codes kept,
+    an empty batch changes nothing. The batch is evaluated before anything is written, so a
+    failed fetch leaves the lookup unchanged."""
+    code = LOOKUP_CODES[name]
+    batch = batch.select(F.col(code).cast("long").alias(code), F.col("label").cast("string"))
+    old = store.read(name, lookup_schema(name))
+    store.replace(name, refresh_lookup(old, batch, code).coalesce(1))
 
 
 def read_lookups(store: Store) -> dict[str, DataFrame]:
@@ -131,25 +142,46 @@ def read_stored(store: Store, preset: Preset) -> StoredTables:
     )
 
 
-# -- cursors and members ---------------------------------------------------------
+# -- sync state: cursors and members --------------------------------------------------
+#
+# One append-only table holds both: a cursor row (entity, NULL, synced_to) per pass and a
+# member row (entity, patient_id, NULL) per patient whose history has been loaded. Writing
+# them in one commit records the backfilled patients together with the cursor.
+
+STATE = _schema(("entity", _S), ("patient_id", _L), ("synced_to", _TS))
 
 
 def read_cursors(store: Store) -> dict[str, dt.datetime | None]:
-    """entity -> synced_to; at most one small row per entity is brought to the driver."""
-    return {r["entity"]: r["synced_to"] for r in store.read("cursors", CURSORS).collect()}
+    """entity -> synced_to; the cursor only moves forward, so the latest is the greatest.
+    At most one small row per entity is brought to the driver."""
+    rows = (
+        store.read("sync_state", STATE)
+        .where(F.col(ID).isNull())
+        .groupBy("entity")
+        .agg(F.max("synced_to").alias("synced_to"))
+        .collect()
+    )
+    return {r["entity"]: r["synced_to"] for r in rows}
 
 
-def write_cursor(spark: SparkSession, store: Store, entity: str, synced_to: dt.datetime | None) -> None:
-    """Upsert one entity's cursor (the cursor table has one tiny row per entity)."""
-    cursors = read_cursors(store)
-    cursors[entity] = synced_to
-    rows = sorted(cursors.items())
-    store.replace("cursors", spark.createDataFrame(rows, CURSORS).coalesce(1))
+def cursor_table(store: Store) -> DataFrame:
+    """The cursors as a table: entity, synced_to."""
+    return (
+        store.read("sync_state", STATE)
+        .where(F.col(ID).isNull())
+        .groupBy("entity")
+        .agg(F.max("synced_to").alias("synced_to"))
+    )
+
+
+def members_of(store: Store, entity: str) -> DataFrame:
+    """Patients whose history of ``entity`` has been loaded."""
+    return store.read("sync_state", STATE).where((F.col("entity") == entity) & F.col(ID).isNotNull()).select(ID)
 
 
 def seed_cursors(spark: SparkSession, store: Store, cursors: DataFrame) -> None:
     """Start a store from cursors kept elsewhere (entity, synced_to)."""
-    store.replace("cursors", cursors.select("entity", "synced_to").coalesce(1))
+    store.append("sync_state", cursors.select("entity", F.lit(None).cast("long").alias(ID), "synced_to").coalesce(1))
 
 
 def cutoff_of(cursor: dt.datetime | None, overlap: dt.timedelta) -> dt.datetime | None:
@@ -174,9 +206,8 @@ def extract_series(
     rows = signals.where(F.col("parameter_id") == spec.parameter)
     if cutoff is None:
         return rows.join(cohort, ID, "left_semi")
-    recent = rows.where(F.col("ts") > ntz_literal(cutoff)).join(cohort, ID, "left_semi")
     if newcomers is None:
-        return recent
+        return rows.where(F.col("ts") > ntz_literal(cutoff)).join(cohort, ID, "left_semi")
     old_members = cohort.join(newcomers, ID, "left_anti")
     recent = rows.where(F.col("ts") > ntz_literal(cutoff)).join(old_members, ID, "left_semi")
     return recent.unionByName(rows.join(newcomers, ID, "left_semi"))
@@ -255,42 +286,61 @@ def sync_pass(
     on_orphan: str = "keep",
     entities: tuple[str, ...] = ENTITIES,
     write_cursors: bool = True,
+    cohort: DataFrame | None = None,
 ) -> list[EntityResult]:
     """Run one replication pass of ``entities`` and return what it fetched and stored.
 
-    Lookups must already be in the store (``setup_lookups``). An empty cohort writes nothing.
+    The cohort is selected from ``sources`` unless given (for example fixed beforehand over a
+    fuller snapshot). Lookups must already be in the store (``setup_lookups``). An empty
+    cohort writes nothing.
+    The three series share one cohort-restricted scan of the fact table and one statistics
+    job; every table costs one write, and the cursors and members one more.
     """
     if on_orphan not in ORPHAN_MODES:
         raise ValueError(f"on_orphan must be one of {ORPHAN_MODES}")
-    cohort = select_cohort(sources.stays, sources.signals, preset.cohort).persist(StorageLevel.MEMORY_AND_DISK)
+    if cohort is None:
+        cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
+    cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cursors = read_cursors(store)
+        schemas = {e: _entity_schema(e, preset) for e in entities}
         if cohort.isEmpty():
-            return [
-                EntityResult(e, 0, store.count(e, _entity_schema(e, preset)), cursors.get(e)) for e in entities
-            ]
-        results = []
+            counts = _counts(spark, store, schemas)
+            return [EntityResult(e, 0, counts[e], cursors.get(e)) for e in entities]
+        fetched: dict[str, int] = {}
+        synced: dict[str, dt.datetime | None] = {e: None for e in entities}
         lookups = read_lookups(store)
-        stays = sources.stays.join(cohort, ID, "left_semi")
-        for entity in entities:
-            if entity == "patients":
-                results.append(_sync_patients(store, stays))
-            elif entity == "admissions":
-                results.append(_sync_admissions(spark, store, stays, lookups, on_orphan))
-            else:
-                spec = next(s for s in preset.series if s.name == entity)
-                results.append(
-                    _sync_series(spark, store, sources.signals, cohort, spec, cursors.get(entity), preset, backfill, write_cursors)
-                )
-        if any(r.entity == "admissions" for r in results):
+        if "patients" in entities or "admissions" in entities:
+            stays = sources.stays.join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                n_stays = stays.count()
+                if "patients" in entities:
+                    fetched["patients"] = n_stays
+                    _sync_patients(store, stays)
+                if "admissions" in entities:
+                    fetched["admissions"] = n_stays
+                    _sync_admissions(store, stays, lookups, on_orphan)
+            finally:
+                stays.unpersist()
+        specs = [s for s in preset.series if s.name in entities]
+        if specs:
+            stats = _sync_series(spark, store, sources.signals, cohort, specs, cursors, preset, backfill, write_cursors)
+            for spec in specs:
+                fetched[spec.name], synced[spec.name] = stats[spec.name]
+        if "admissions" in entities:
             series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series if store.exists(s.name)}
             report = _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups)
             store.replace("orphans", report.coalesce(1))
-        return results
+        counts = _counts(spark, store, schemas)
+        return [EntityResult(e, fetched[e], counts[e], synced[e]) for e in entities]
     finally:
         cohort.unpersist()
 
 
+def _counts(spark: SparkSession, store: Store, schemas: dict[str, T.StructType]) -> dict[str, int]:
+    return {r["entity"]: r["rows"] for r in count_tables(spark, store, schemas, "entity").collect()}
+
+
 def _entity_schema(entity: str, preset: Preset) -> T.StructType:
     if entity == "patients":
         return PATIENTS
@@ -299,42 +349,36 @@ def _entity_schema(entity: str, preset: Preset) -> T.StructType:
     return series_schema(next(s for s in preset.series if s.name == entity))
 
 
-def _sync_patients(store: Store, stays: DataFrame) -> EntityResult:
+def _sync_patients(store: Store, stays: DataFrame) -> None:
     """Full reload, insert-if-absent: the first-arrived demographic row of a patient wins
     and later corrections are ignored."""
-    fetched = stays.count()
     stored = store.read("patients", PATIENTS)
     new = insert_if_absent(demographic_rows(stays), stored, [ID]).select(*PATIENTS.fieldNames())
     store.append("patients", new)
-    return EntityResult("patients", fetched, store.count("patients", PATIENTS), None)
 
 
-def _sync_admissions(
-    spark: SparkSession, store: Store, stays: DataFrame, lookups: dict[str, DataFrame], on_orphan: str
-) -> EntityResult:
+def _sync_admissions(store: Store, stays: DataFrame, lookups: dict[str, DataFrame], on_orphan: str) -> None:
     """Full reload, upsert keyed by (patient, admission second) with NULL times equal: the
     last-arrived row overwrites every other column, even with NULL."""
-    fetched = stays.count()
     stored = store.read("admissions", ADMISSIONS)
     table = upsert(admission_rows(stays), stored, [ID, "admitted_at"], null_equal=True)
     table = table.select(*ADMISSIONS.fieldNames())
     if on_orphan == "keep":
         store.replace("admissions", table)
-    else:
-        flagged = orphan_reasons(table, lookups).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            bad = flagged.where(F.col("reason") != "")
-            if on_orphan == "error":
-                first = bad.select(ID, "unit_id", "status_id", "reason").first()
-                if first is not None:
-                    raise ValueError(f"admission without a parent lookup row: {first.asDict()}")
-                store.replace("admissions", table)
-            else:
-                store.replace("admissions", flagged.where(F.col("reason") == "").select(*ADMISSIONS.fieldNames()))
-                store.replace("admissions_quarantine", bad.select(*QUARANTINE.fieldNames()))
-        finally:
-            flagged.unpersist()
-    return EntityResult("admissions", fetched, store.count("admissions", ADMISSIONS), None)
+        return
+    flagged = orphan_reasons(table, lookups).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        bad = flagged.where(F.col("reason") != "")
+        if on_orphan == "error":
+            first = bad.select(ID, "unit_id", "status_id", "reason").first()
+            if first is not None:
+                raise ValueError(f"admission without a parent lookup row: {first.asDict()}")
+            store.replace("admissions", table)
+        else:
+            store.replace("admissions", flagged.where(F.col("reason") == "").select(*ADMISSIONS.fieldNames()))
+            store.replace("admissions_quarantine", bad.select(*QUARANTINE.fieldNames()))
+    finally:
+        flagged.unpersist()
 
 
 def _sync_series(
@@ -342,40 +386,61 @@ def _sync_series(
     store: Store,
     signals: DataFrame,
     cohort: DataFrame,
-    spec: SeriesSpec,
-    cursor: dt.datetime | None,
+    specs: list[SeriesSpec],
+    cursors: dict[str, dt.datetime | None],
     preset: Preset,
     backfill: bool,
     write_cursors: bool,
-) -> EntityResult:
-    """Incremental insert-if-absent keyed by (patient, second); first arrival wins."""
-    cutoff = cutoff_of(cursor, preset.overlap)
-    newcomers = None
-    members = store.read("members", MEMBERS).where(F.col("entity") == spec.name).select(ID)
-    has_members = store.exists("members") and not members.isEmpty()
-    if backfill and cutoff is not None and has_members:
-        newcomers = cohort.join(members, ID, "left_anti")
-        if newcomers.isEmpty():
-            newcomers = None
-    fetched = extract_series(signals, cohort, spec, cutoff, newcomers).persist(StorageLevel.MEMORY_AND_DISK)
+) -> dict[str, tuple[int, dt.datetime | None]]:
+    """Incremental insert-if-absent of each series keyed by (patient, second); first arrival
+    wins. Returns entity -> (rows fetched, new cursor)."""
+    parts = []
+    for spec in specs:
+        cutoff = cutoff_of(cursors.get(spec.name), preset.overlap)
+        newcomers = None
+        if backfill and cutoff is not None:
+            newcomers = cohort.join(members_of(store, spec.name), ID, "left_anti")
+        parts.append(extract_series(signals, cohort, spec, cutoff, newcomers).withColumn("__entity", F.lit(spec.name)))
+    fetched = parts[0]
+    for p in parts[1:]:
+        fetched = fetched.unionByName(p)
+    fetched = fetched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = fetched.agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("hi"), F.min("ts").alias("lo")).first()
-        n, hi, lo = stats["n"], stats["hi"], stats["lo"]
-        schema = series_schema(spec)
-        if lo is not None:
-            batch = stored_series_form(fetched.where(F.col("ts").isNotNull()), spec)
-            stored = store.read(spec.name, schema).where(F.col("ts") >= ntz_literal(cut_datetime(lo)))
-            new = insert_if_absent(batch, stored, [ID, "ts"]).select(*schema.fieldNames())
-            store.append(spec.name, new)
-        written = store.count(spec.name, schema)
+        stats = {
+            r["__entity"]: r
+            for r in fetched.groupBy("__entity")
+            .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("hi"), F.min("ts").alias("lo"))
+            .collect()
+        }
+        out, state_rows = {}, []
+        for spec in specs:
+            st = stats.get(spec.name)
+            n, hi, lo = (st["n"], st["hi"], st["lo"]) if st else (0, None, None)
+            if lo is not None:
+                schema = series_schema(spec)
+                rows = fetched.where((F.col("__entity") == spec.name) & F.col("ts").isNotNull())
+                batch = stored_series_form(rows, spec)
+                # Only stored keys at or after the batch's first second can collide.
+                stored = store.read(spec.name, schema).where(F.col("ts") >= ntz_literal(cut_datetime(lo)))
+                store.append(spec.name, insert_if_absent(batch, stored, [ID, "ts"]).select(*schema.fieldNames()))
+            old = cursors.get(spec.name)
+            new_cursor = old if hi is None else (hi if old is None else max(old, hi))
+            out[spec.name] = (n, new_cursor)
+            state_rows.append((spec.name, None, new_cursor))
+        if write_cursors:
+            members = [
+                cohort.join(members_of(store, spec.name), ID, "left_anti").select(
+                    F.lit(spec.name).alias("entity"), ID, F.lit(None).cast("timestamp_ntz").alias("synced_to")
+                )
+                for spec in specs
+            ]
+            state = spark.createDataFrame(state_rows, STATE)
+            for m in members:
+                state = state.unionByName(m)
+            store.append("sync_state", state.coalesce(1))
+        return out
     finally:
         fetched.unpersist()
-    new_cursor = cursor if hi is None else (hi if cursor is None else max(cursor, hi))
-    joined = cohort.join(members, ID, "left_anti") if has_members else cohort
-    store.append("members", joined.select(F.lit(spec.name).alias("entity"), ID))
-    if write_cursors:
-        write_cursor(spark, store, spec.name, new_cursor)
-    return EntityResult(spec.name, n, written, new_cursor)
 
 
 def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame:
@@ -384,9 +449,9 @@ def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame
 
 def table_counts(spark: SparkSession, store: Store, preset: Preset) -> DataFrame:
     """Rows per stored table: the four lookups and the five replicated tables."""
-    rows = [(name, store.count(name, lookup_schema(name))) for name in LOOKUP_CODES]
-    rows += [(e, store.count(e, _entity_schema(e, preset))) for e in ENTITIES]
-    return spark.createDataFrame(rows, _schema(("table_name", _S), ("rows", _L)))
+    schemas = {n: lookup_schema(n) for n in LOOKUP_CODES}
+    schemas.update({e: _entity_schema(e, preset) for e in ENTITIES})
+    return count_tables(spark, store, schemas, "table_name")
 
 
 def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredTables:
@@ -433,3 +498,66 @@ def stored_orphans(tables: StoredTables) -> DataFrame:
     }
     series = {"general_consents": tables.general_consents, "unit_consents": tables.unit_consents}
     return _stored_orphans(tables.admissions, series, lookups)
+
+
+# -- arrival-driven merge (one micro-batch of a stream) ------------------------------------
+
+
+def sync_arrivals(
+    spark: SparkSession,
+    store: Store,
+    batch: Sources,
+    landed: Sources,
+    preset: Preset,
+    *,
+    tag: str,
+    entities: tuple[str, ...] = ENTITIES,
+    cohort: DataFrame | None = None,
+) -> None:
+    """Merge one batch of newly arrived rows into the store.
+
+    Rows of patients already loaded come from ``batch``; patients who have just joined the
+    cohort are backfilled from ``landed`` (everything landed so far, this batch included).
+    Each write carries ``tag``, and a table that already holds it is skipped, so replaying a
+    batch after a crash adds nothing. Arrival order must follow ``src_seq`` across batches.
+    """
+    own = cohort is None
+    if own:
+        cohort = select_cohort(landed.stays, landed.signals, preset.cohort).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        state_tag = f"state-{tag}"
+        newcomers = {e: cohort.join(members_of(store, e), ID, "left_anti") for e in entities}
+
+        def arrived(batch_rows: DataFrame, landed_rows: DataFrame, entity: str) -> DataFrame:
+            old = cohort.join(newcomers[entity], ID, "left_anti")
+            return batch_rows.join(old, ID, "left_semi").unionByName(landed_rows.join(newcomers[entity], ID, "left_semi"))
+
+        if "patients" in entities and not store.has_tag("patients", tag):
+            stays = arrived(batch.stays, landed.stays, "patients")
+            new = insert_if_absent(demographic_rows(stays), store.read("patients", PATIENTS), [ID])
+            store.append("patients", new.select(*PATIENTS.fieldNames()), tag=tag)
+        if "admissions" in entities and not store.has_tag("admissions", tag):
+            stays = arrived(batch.stays, landed.stays, "admissions")
+            table = upsert(admission_rows(stays), store.read("admissions", ADMISSIONS), [ID, "admitted_at"])
+            store.replace("admissions", table.select(*ADMISSIONS.fieldNames()))
+            store.append("admissions", spark.createDataFrame([], ADMISSIONS), tag=tag)
+        for spec in preset.series:
+            if spec.name not in entities or store.has_tag(spec.name, tag):
+                continue
+            rows = arrived(batch.signals, landed.signals, spec.name)
+            rows = rows.where((F.col("parameter_id") == spec.parameter) & F.col("ts").isNotNull())
+            schema = series_schema(spec)
+            new = insert_if_absent(stored_series_form(rows, spec), store.read(spec.name, schema), [ID, "ts"])
+            store.append(spec.name, new.select(*schema.fieldNames()), tag=tag)
+        if not store.has_tag("sync_state", state_tag):
+            parts = [
+                newcomers[e].select(F.lit(e).alias("entity"), ID, F.lit(None).cast("timestamp_ntz").alias("synced_to"))
+                for e in entities
+            ]
+            state = parts[0]
+            for p in parts[1:]:
+                state = state.unionByName(p)
+            store.append("sync_state", state.coalesce(1), tag=state_tag)
+    finally:
+        if own:
+            cohort.unpersist()
