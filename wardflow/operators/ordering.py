@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wardflow.session import ensure_checkpoint_dir
+
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -22,6 +24,7 @@ _ROW_MASK = (1 << _ROW_BITS) - 1
 def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") -> DataFrame:
     """Add the 1-based position of each row under ``order`` (which must be total)."""
     rid, part = "__rid", "__part"
+    ensure_checkpoint_dir(df.sparkSession)
     ranked = df.orderBy(*order).withColumn(rid, F.monotonically_increasing_id())
     ranked = ranked.checkpoint(eager=True)
     with_part = ranked.withColumn(part, F.shiftright(F.col(rid), _ROW_BITS))

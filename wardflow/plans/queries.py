@@ -9,6 +9,7 @@ reports instead evaluate the content a first sync would store as one lazy plan.
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from wardflow.functions.labels import age_years, measurement_label, subject_labe
 from wardflow.functions.times import iso_date_text, parse_offset_timestamp, swiss_date_text
 from wardflow.operators import cohort as C
 from wardflow.operators import worklist as W
-from wardflow.operators.decisions import apply_edits, load_decisions
+from wardflow.operators import decisions as D
 from wardflow.operators.latest import last_seen
 from wardflow.operators.ordering import order_by_columns, with_position
 from wardflow.operators.shape import split_signals as split_series
@@ -247,15 +248,15 @@ def sync_and_worklist(spark: SparkSession, sf_dir: str) -> DataFrame:
 # -- read path over the stored content ------------------------------------------------
 
 
-def _stored(spark: SparkSession, sf_dir: str) -> StoredTablesAndSources:
-    src = _sources(spark, sf_dir)
-    return StoredTablesAndSources(S.first_load(spark, src, PRESET), src)
+@dataclass(frozen=True)
+class _Stored:
+    t: W.StoredTables
+    src: Sources
 
 
-class StoredTablesAndSources:
-    def __init__(self, tables: W.StoredTables, sources: Sources):
-        self.t = tables
-        self.src = sources
+def _stored(spark: SparkSession, sf_dir: str) -> _Stored:
+    src = _sources(spark, sf_dir)
+    return _Stored(S.first_load(spark, src, PRESET), src)
 
 
 def orphan_report(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -372,9 +373,9 @@ def _lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     return W.with_bucket(worklist(spark, sf_dir))
 
 
-def load_decisions_query(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored decisions with NULL read as pending."""
-    return load_decisions(_sources(spark, sf_dir).decisions)
+    return D.load_decisions(_sources(spark, sf_dir).decisions)
 
 
 def split_by_decision(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -453,5 +454,5 @@ def apply_decision_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the edit events to the stored decisions and store the result keyed by patient."""
     src = _sources(spark, sf_dir)
     store = _new_store(spark, "decisions")
-    store.replace("decisions", apply_edits(src.decisions, src.edits))
+    store.replace("decisions", D.apply_edits(src.decisions, src.edits))
     return store.read("decisions", S._schema(("patient_id", S._L), ("decision", S._S)))

@@ -21,3 +21,18 @@ def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
     for k, v in RECOMMENDED_CONF.items():
         builder = builder.config(k, v)
     return builder
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder the cluster names in ``spark.checkpoint.dir``, registered with the
+    SparkContext for ``DataFrame.checkpoint``. Without that setting there is no folder shared
+    by all executors, so the job stops instead of writing to a machine-local path."""
+    sc = spark.sparkContext
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    root = sc.getConf().get("spark.checkpoint.dir", None)
+    if not root:
+        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
+    sc.setCheckpointDir(root)
+    return sc.getCheckpointDir().rstrip("/")

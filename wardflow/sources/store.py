@@ -21,22 +21,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from wardflow.session import ensure_checkpoint_dir
+
 _VERSION = re.compile(r"^(\d{6})\.(base|delta)(?:-(.+))?$")
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
-
-    Jobs that need scratch space or a store of their own put it there, each run in a new
-    sub-folder. Without that setting there is no shared folder to use, so the job stops.
-    """
-    sc = spark.sparkContext
-    root = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by all executors")
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    """The shared folder for stores and scratch data (``spark.checkpoint.dir``)."""
+    return ensure_checkpoint_dir(spark)
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
