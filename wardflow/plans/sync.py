@@ -33,6 +33,7 @@ from wardflow.operators.merge import find_orphans, insert_if_absent, upsert
 from wardflow.operators.shape import admission_rows, demographic_rows, plain_number, stored_series_form
 from wardflow.operators.worklist import StoredTables
 from wardflow.presets import Preset, SeriesSpec
+from wardflow.session import ensure_checkpoint_dir
 from wardflow.sources.store import Store
 from wardflow.sources.tables import Sources
 
@@ -463,7 +464,10 @@ def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredT
     """
     from wardflow.operators.merge import first_per_key, last_per_key
 
-    cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
+    # The cohort is one column of ids used by every branch below; checkpointing it once keeps
+    # the fact table from being scanned again for each branch.
+    ensure_checkpoint_dir(spark)
+    cohort = select_cohort(sources.stays, sources.signals, preset.cohort).checkpoint(eager=True)
     stays = sources.stays.join(cohort, ID, "left_semi")
     signals = sources.signals.where(F.col("parameter_id").isin([s.parameter for s in preset.series])).join(
         cohort, ID, "left_semi"
