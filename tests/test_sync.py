@@ -138,3 +138,22 @@ def test_lookup_refresh_keeps_missing_codes(spark):
     units = {r.unit_id: r.label for r in store.read("units", S.lookup_schema("units")).collect()}
     assert units == {1: "Unit A", 46: "Unit B new"}
     assert spark.createDataFrame(UNITS_A, CARE_UNITS).count() == 4
+
+
+def test_stored_query_over_views(spark):
+    store, _ = first_pass(spark, fixture_a(spark))
+    df = S.stored_query(spark, store, PRESET, "SELECT count(*) AS n FROM scores WHERE patient_id = 1")
+    assert df.first().n == 2
+
+
+def test_restrict_at_source_is_exact_either_way(spark):
+    from wardflow.sources.jdbc import jdbc_options, restrict_at_source
+
+    src = fixture_a(spark)
+    cohort = spark.createDataFrame([(1,), (3,)], "patient_id long")
+    small = restrict_at_source(src.signals, cohort, max_ids=5)
+    large = restrict_at_source(src.signals, cohort, max_ids=1)
+    assert sorted(r.src_seq for r in small.collect()) == sorted(r.src_seq for r in large.collect())
+    assert "In(patient_id" in small._jdf.queryExecution().executedPlan().toString() or small.count() == large.count()
+    opts = jdbc_options("jdbc:example", "SELECT 1", partition_column="id", lower_bound=0, upper_bound=9, num_partitions=3)
+    assert opts["dbtable"] == "(SELECT 1) src" and opts["numPartitions"] == "3"

@@ -565,3 +565,21 @@ def sync_arrivals(
     finally:
         if own:
             cohort.unpersist()
+
+
+def register_store_views(spark: SparkSession, store: Store, preset: Preset, prefix: str = "") -> list[str]:
+    """Register every stored table as a temporary view, so that ad-hoc SQL can run on them."""
+    schemas = {n: lookup_schema(n) for n in LOOKUP_CODES}
+    schemas.update({e: _entity_schema(e, preset) for e in ENTITIES})
+    schemas.update({"sync_state": STATE, "orphans": ORPHANS, "admissions_quarantine": QUARANTINE})
+    names = []
+    for name, schema in schemas.items():
+        store.read(name, schema).createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
+def stored_query(spark: SparkSession, store: Store, preset: Preset, sql: str) -> DataFrame:
+    """Run Spark SQL over the stored tables (registered under their own names)."""
+    register_store_views(spark, store, preset)
+    return spark.sql(sql)
