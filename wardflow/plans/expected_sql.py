@@ -290,3 +290,22 @@ WITH last_edit AS (
 SELECT patient_id, coalesce(decision, '') AS decision FROM registry_decisions
 WHERE patient_id NOT IN (SELECT patient_id FROM last_edit)
 UNION ALL SELECT patient_id, decision FROM last_edit"""
+
+# -- further reports -------------------------------------------------------------------------------
+
+CONSENTED_COHORT = f"""WITH {_COHORT}
+SELECT patient_id FROM cohort
+INTERSECT
+SELECT DISTINCT patient_id FROM signals
+WHERE patient_id IS NOT NULL
+  AND ((parameter_id = 10480 AND text_id = 1) OR (parameter_id = 25583 AND text_id IN (2, 4)))"""
+
+QUARANTINED_ADMISSIONS = f"""WITH {_STORED},
+flagged AS (
+    SELECT a.*,
+           concat_ws('; ',
+               CASE WHEN a.unit_id IS NOT NULL AND a.unit_id NOT IN (SELECT unit_id FROM units) THEN 'unlabelled unit' END,
+               CASE WHEN a.status_id IS NOT NULL AND a.status_id NOT IN (SELECT status_id FROM statuses)
+                    THEN 'unlabelled status' END) AS reason
+    FROM admissions a)
+SELECT * FROM flagged WHERE reason <> ''"""

@@ -456,3 +456,18 @@ def apply_decision_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _new_store(spark, "decisions")
     store.replace("decisions", D.apply_edits(src.decisions, src.edits))
     return store.read("decisions", S._schema(("patient_id", S._L), ("decision", S._S)))
+
+
+# -- further reports ------------------------------------------------------------------------
+
+
+def consented_cohort(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Cohort members who ever gave consent: the cohort narrowed by the consent criterion,
+    for registries that include only consenting patients."""
+    return C.intersect_criteria([cohort_select(spark, sf_dir), criterion_consent(spark, sf_dir)])
+
+
+def quarantined_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Admissions set aside by a quarantining load, each with the reason it was set aside."""
+    store, _ = _first_sync_store(spark, sf_dir, "quarantine", entities=("admissions",), on_orphan="quarantine")
+    return store.read("admissions_quarantine", S.QUARANTINE)

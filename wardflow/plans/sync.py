@@ -421,9 +421,9 @@ def _sync_series(
                 schema = series_schema(spec)
                 rows = fetched.where((F.col("__entity") == spec.name) & F.col("ts").isNotNull())
                 batch = stored_series_form(rows, spec)
-                # Only stored keys at or after the batch's first second can collide.
-                stored = store.read(spec.name, schema).where(F.col("ts") >= ntz_literal(cut_datetime(lo)))
-                store.append(spec.name, insert_if_absent(batch, stored, [ID, "ts"]).select(*schema.fieldNames()))
+                stored = stored_candidates(store.read(spec.name, schema), batch, lo, n)
+                new = insert_if_absent(batch, stored, [ID, "ts"]).select(*schema.fieldNames())
+                store.append(spec.name, new.sortWithinPartitions("ts"))
             old = cursors.get(spec.name)
             new_cursor = old if hi is None else (hi if old is None else max(old, hi))
             out[spec.name] = (n, new_cursor)
@@ -444,6 +444,25 @@ def _sync_series(
         fetched.unpersist()
 
 
+# Largest batch whose keys are broadcast to pre-filter the stored rows (measured row count).
+BROADCAST_BATCH_ROWS = 2_000_000
+
+
+def stored_candidates(stored: DataFrame, batch: DataFrame, lo: dt.datetime, batch_rows: int) -> DataFrame:
+    """The stored rows a batch can collide with.
+
+    Only stored keys at or after the batch's first second can match; files are appended sorted
+    by time, so Parquet statistics skip older row groups. When the batch is known to be small
+    its keys are broadcast and the stored rows are semi-joined against them where they are
+    scanned, so the large stored side is never shuffled.
+    """
+    stored = stored.where(F.col("ts") >= ntz_literal(cut_datetime(lo)))
+    if batch_rows <= BROADCAST_BATCH_ROWS:
+        keys = batch.select(ID, "ts").distinct()
+        stored = stored.join(F.broadcast(keys), [ID, "ts"], "left_semi")
+    return stored
+
+
 def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame:
     return spark.createDataFrame([(r.entity, r.fetched, r.written, r.synced_to) for r in results], RESULT)
 
@@ -531,8 +550,12 @@ def sync_arrivals(
     try:
         state_tag = f"state-{tag}"
         newcomers = {e: cohort.join(members_of(store, e), ID, "left_anti") for e in entities}
+        # Most batches bring no new cohort member; then the landed history is not read at all.
+        has_new = {e: not n.isEmpty() for e, n in newcomers.items()}
 
         def arrived(batch_rows: DataFrame, landed_rows: DataFrame, entity: str) -> DataFrame:
+            if not has_new[entity]:
+                return batch_rows.join(cohort, ID, "left_semi")
             old = cohort.join(newcomers[entity], ID, "left_anti")
             return batch_rows.join(old, ID, "left_semi").unionByName(landed_rows.join(newcomers[entity], ID, "left_semi"))
 
