@@ -39,3 +39,11 @@ def apply_edits(decisions: DataFrame, edits: DataFrame, seq: str = "edit_seq") -
     latest = last_edit_per_patient(edits, seq)
     kept = load_decisions(decisions).join(latest.select(ID), ID, "left_anti")
     return kept.unionByName(latest)
+
+
+def save_decisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+    """The stored decisions with ``changes`` (patient_id, decision) upserted by patient; a
+    missing decision is saved as pending. Patients not in ``changes`` keep theirs."""
+    new = changes.select(ID, F.coalesce(F.col("decision"), F.lit(DECISION_PENDING)).alias("decision"))
+    kept = load_decisions(stored).join(new.select(ID), ID, "left_anti")
+    return kept.unionByName(new)

@@ -39,9 +39,10 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 class Store:
     """Keyed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, max_deltas: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.max_deltas = max_deltas
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -117,8 +118,17 @@ class Store:
         return self._write(name, df, "base", None, partition_by)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str:
-        """Append rows as a new delta version."""
-        return self._write(name, df, "delta", tag, partition_by)
+        """Append rows as a new delta version.
+
+        Once a table has more than ``max_deltas`` live versions it is folded into a new base,
+        so that long-running streams keep reads to a bounded number of folders.
+        """
+        path = self._write(name, df, "delta", tag, partition_by)
+        live = self.live_versions(name)
+        if len(live) > self.max_deltas:
+            schema = self.spark.read.parquet(live[-1]).schema
+            self.replace(name, self.read(name, schema), partition_by)
+        return path
 
     def compact(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> str | None:
         """Fold the deltas into one new base, so that reads list fewer folders."""
