@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +27,10 @@ def with_position(df: DataFrame, order: Sequence[Column], name: str = "pos") ->
     rid, part = "__rid", "__part"
     ensure_checkpoint_dir(df.sparkSession)
     ranked = df.orderBy(*order).withColumn(rid, F.monotonically_increasing_id())
-    ranked = ranked.checkpoint(eager=True)
+    # Persisting first lets the checkpoint's count and its write share one computation.
+    cached = ranked.persist(StorageLevel.MEMORY_AND_DISK)
+    ranked = cached.checkpoint(eager=True)
+    cached.unpersist()
     with_part = ranked.withColumn(part, F.shiftright(F.col(rid), _ROW_BITS))
     counts = with_part.groupBy(part).agg(F.count(F.lit(1)).alias("__n"))
     offsets = counts.select(

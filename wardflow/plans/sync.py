@@ -29,11 +29,10 @@ from pyspark.sql import types as T
 from wardflow.functions.times import cut_datetime, ntz_literal
 from wardflow.operators.cohort import select_cohort
 from wardflow.operators.lookups import code_lookup, refresh_lookup, static_lookup, unit_lookup
-from wardflow.operators.merge import find_orphans, insert_if_absent, upsert
+from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, upsert
 from wardflow.operators.shape import admission_rows, demographic_rows, plain_number, stored_series_form
 from wardflow.operators.worklist import StoredTables
 from wardflow.presets import Preset, SeriesSpec
-from wardflow.session import ensure_checkpoint_dir
 from wardflow.sources.store import Store
 from wardflow.sources.tables import Sources
 
@@ -421,8 +420,12 @@ def _sync_series(
                 schema = series_schema(spec)
                 rows = fetched.where((F.col("__entity") == spec.name) & F.col("ts").isNotNull())
                 batch = stored_series_form(rows, spec)
-                stored = stored_candidates(store.read(spec.name, schema), batch, lo, n)
-                new = insert_if_absent(batch, stored, [ID, "ts"]).select(*schema.fieldNames())
+                if store.exists(spec.name):
+                    stored = stored_candidates(store.read(spec.name, schema), batch, lo, n)
+                    new = insert_if_absent(batch, stored, [ID, "ts"])
+                else:
+                    new = first_per_key(batch, [ID, "ts"])
+                new = new.select(*schema.fieldNames())
                 store.append(spec.name, new.sortWithinPartitions("ts"))
             old = cursors.get(spec.name)
             new_cursor = old if hi is None else (hi if old is None else max(old, hi))
@@ -483,10 +486,9 @@ def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredT
     """
     from wardflow.operators.merge import first_per_key, last_per_key
 
-    # The cohort is one column of ids used by every branch below; checkpointing it once keeps
-    # the fact table from being scanned again for each branch.
-    ensure_checkpoint_dir(spark)
-    cohort = select_cohort(sources.stays, sources.signals, preset.cohort).checkpoint(eager=True)
+    # Every branch below derives the same cohort; adaptive execution reuses its exchanges, so
+    # the criteria are computed once per query.
+    cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
     stays = sources.stays.join(cohort, ID, "left_semi")
     signals = sources.signals.where(F.col("parameter_id").isin([s.parameter for s in preset.series])).join(
         cohort, ID, "left_semi"
