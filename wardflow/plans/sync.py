@@ -19,6 +19,7 @@ Choices that differ from a naive replication job:
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -94,8 +95,8 @@ def setup_lookups(spark: SparkSession, store: Store, sources: Sources, preset: P
     Each refresh replaces labels by code and keeps codes the batch lacks, so an empty batch
     rewrites the old content unchanged; a fetch that fails raises before anything is written.
     """
-    for name, batch in build_lookups(spark, sources, preset).items():
-        refresh_stored_lookup(store, name, batch)
+    lookups = build_lookups(spark, sources, preset)
+    run_concurrently([lambda n=n, b=b: refresh_stored_lookup(store, n, b) for n, b in lookups.items()])
     return count_tables(spark, store, {n: lookup_schema(n) for n in LOOKUP_CODES}, "lookup")
 
 
@@ -310,23 +311,36 @@ def sync_pass(
         fetched: dict[str, int] = {}
         synced: dict[str, dt.datetime | None] = {e: None for e in entities}
         lookups = read_lookups(store)
-        if "patients" in entities or "admissions" in entities:
+        def stays_work() -> None:
             stays = sources.stays.join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 n_stays = stays.count()
+                tasks = []
                 if "patients" in entities:
                     fetched["patients"] = n_stays
-                    _sync_patients(store, stays)
+                    tasks.append(lambda: _sync_patients(store, stays))
                 if "admissions" in entities:
                     fetched["admissions"] = n_stays
-                    _sync_admissions(store, stays, lookups, on_orphan)
+                    tasks.append(lambda: _sync_admissions(store, stays, lookups, on_orphan))
+                run_concurrently(tasks)
             finally:
                 stays.unpersist()
+
         specs = [s for s in preset.series if s.name in entities]
-        if specs:
+
+        def series_work() -> None:
             stats = _sync_series(spark, store, sources.signals, cohort, specs, cursors, preset, backfill, write_cursors)
             for spec in specs:
                 fetched[spec.name], synced[spec.name] = stats[spec.name]
+
+        work = []
+        if "patients" in entities or "admissions" in entities:
+            work.append(stays_work)
+        if specs:
+            work.append(series_work)
+        # The tables are independent; their jobs run side by side. Each series' cursor is
+        # written only after every series table of the pass has been written.
+        run_concurrently(work)
         if "admissions" in entities:
             series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series if store.exists(s.name)}
             report = _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups)
@@ -412,25 +426,17 @@ def _sync_series(
             .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("hi"), F.min("ts").alias("lo"))
             .collect()
         }
-        out, state_rows = {}, []
+        out, state_rows, writes = {}, [], []
         for spec in specs:
             st = stats.get(spec.name)
             n, hi, lo = (st["n"], st["hi"], st["lo"]) if st else (0, None, None)
             if lo is not None:
-                schema = series_schema(spec)
-                rows = fetched.where((F.col("__entity") == spec.name) & F.col("ts").isNotNull())
-                batch = stored_series_form(rows, spec)
-                if store.exists(spec.name):
-                    stored = stored_candidates(store.read(spec.name, schema), batch, lo, n)
-                    new = insert_if_absent(batch, stored, [ID, "ts"])
-                else:
-                    new = first_per_key(batch, [ID, "ts"])
-                new = new.select(*schema.fieldNames())
-                store.append(spec.name, new.sortWithinPartitions("ts"))
+                writes.append(lambda spec=spec, n=n, lo=lo: _append_series(store, fetched, spec, n, lo))
             old = cursors.get(spec.name)
             new_cursor = old if hi is None else (hi if old is None else max(old, hi))
             out[spec.name] = (n, new_cursor)
             state_rows.append((spec.name, None, new_cursor))
+        run_concurrently(writes)
         if write_cursors:
             members = [
                 cohort.join(members_of(store, spec.name), ID, "left_anti").select(
@@ -447,6 +453,33 @@ def _sync_series(
         fetched.unpersist()
 
 
+def _append_series(store: Store, fetched: DataFrame, spec: SeriesSpec, n: int, lo: dt.datetime) -> None:
+    """Insert the fetched rows of one series whose key is not stored yet."""
+    schema = series_schema(spec)
+    rows = fetched.where((F.col("__entity") == spec.name) & F.col("ts").isNotNull())
+    batch = stored_series_form(rows, spec)
+    if store.exists(spec.name):
+        stored = stored_candidates(store.read(spec.name, schema), batch, lo, n)
+        new = insert_if_absent(batch, stored, [ID, "ts"])
+    else:
+        new = first_per_key(batch, [ID, "ts"])
+    store.append(spec.name, new.select(*schema.fieldNames()).sortWithinPartitions("ts"))
+
+
+def run_concurrently(tasks: list) -> None:
+    """Run independent driver-side steps (each submitting its own Spark jobs) side by side and
+    re-raise the first failure after all have finished."""
+    if len(tasks) <= 1:
+        for t in tasks:
+            t()
+        return
+    with ThreadPoolExecutor(max_workers=len(tasks)) as pool:
+        futures = [pool.submit(t) for t in tasks]
+    errors = [f.exception() for f in futures if f.exception() is not None]
+    if errors:
+        raise errors[0]
+
+
 # Largest batch whose keys are broadcast to pre-filter the stored rows (measured row count).
 BROADCAST_BATCH_ROWS = 2_000_000
 
