@@ -33,9 +33,17 @@ def test_no_python_and_no_pairs(spark, folder, name):
 
 
 def test_cursor_cutoff_and_parameter_reach_the_scan(spark, folder):
-    text = plan_text(Q.incremental_extract(spark, folder))
-    assert "GreaterThan(ts," in text
-    assert "EqualTo(parameter_id,13736)" in text
+    old = spark.conf.get("spark.sql.maxMetadataStringLength")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        text = plan_text(Q.incremental_extract(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.maxMetadataStringLength", old)
+    scans = [line for line in text.split("\n") if "FileScan" in line and "src_seq" in line]
+    # the three series come from one scan of the fact table, each with its own cutoff
+    assert len(scans) == 1
+    assert "In(parameter_id, [10480,13736,25583])" in scans[0]
+    assert "And(EqualTo(parameter_id,13736),GreaterThan(ts," in scans[0]
 
 
 def test_criteria_read_only_their_columns(spark, folder):

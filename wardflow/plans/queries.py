@@ -22,6 +22,7 @@ from wardflow.operators import worklist as W
 from wardflow.operators import decisions as D
 from wardflow.operators.latest import last_seen
 from wardflow.operators.ordering import order_by_columns, with_position
+from wardflow.operators.shape import plain_number
 from wardflow.operators.shape import split_signals as split_series
 from wardflow.plans import sync as S
 from wardflow.presets import TBI_SCREENING, Preset
@@ -218,14 +219,11 @@ def incremental_extract(spark: SparkSession, sf_dir: str) -> DataFrame:
     src = _sources(spark, sf_dir)
     cohort = C.select_cohort(src.stays, src.signals, PRESET.cohort)
     cursors = _given_cursors(src)
-    parts = [
-        S.fetched_form(S.extract_series(src.signals, cohort, spec, S.cutoff_of(cursors.get(spec.name), PRESET.overlap)), spec)
-        for spec in PRESET.series
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    cutoffs = {spec.name: S.cutoff_of(cursors.get(spec.name), PRESET.overlap) for spec in PRESET.series}
+    rows = S.extract_series_set(src.signals, cohort, list(PRESET.series), cutoffs)
+    return rows.select(
+        F.col("__entity").alias("entity"), "src_seq", ID, "ts", "text_id", plain_number("value").alias("value")
+    )
 
 
 def advance_cursors(spark: SparkSession, sf_dir: str) -> DataFrame:

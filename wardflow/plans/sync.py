@@ -214,6 +214,37 @@ def extract_series(
     return recent.unionByName(rows.join(newcomers, ID, "left_semi"))
 
 
+def extract_series_set(
+    signals: DataFrame,
+    cohort: DataFrame,
+    specs: list[SeriesSpec],
+    cutoffs: dict[str, dt.datetime | None],
+    newcomers: DataFrame | None = None,
+) -> DataFrame:
+    """Source rows of several series in one scan of the fact table, tagged with ``__entity``.
+
+    Each series keeps rows strictly after its own cutoff (none: all rows, NULL times
+    included); the OR of the per-series conditions is pushed into the Parquet scan.
+    ``newcomers`` (patient_id, __entity) are patients whose whole history of that series is
+    read instead, in a second scan restricted to them.
+    """
+    entity = F.lit(None).cast("string")
+    for spec in specs:
+        entity = F.when(F.col("parameter_id") == spec.parameter, F.lit(spec.name)).otherwise(entity)
+    rows = signals.where(F.col("parameter_id").isin([s.parameter for s in specs])).withColumn("__entity", entity)
+    conds = None
+    for spec in specs:
+        c = F.col("parameter_id") == spec.parameter
+        if cutoffs.get(spec.name) is not None:
+            c = c & (F.col("ts") > ntz_literal(cutoffs[spec.name]))
+        conds = c if conds is None else conds | c
+    recent = rows.where(conds).join(cohort, ID, "left_semi")
+    if newcomers is None:
+        return recent
+    old = recent.join(newcomers, [ID, "__entity"], "left_anti")
+    return old.unionByName(rows.join(newcomers, [ID, "__entity"], "left_semi"))
+
+
 def fetched_form(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     """Fetched rows as reported: entity, src_seq, patient_id, ts (not cut), text_id, value."""
     return rows.select(
@@ -408,16 +439,22 @@ def _sync_series(
 ) -> dict[str, tuple[int, dt.datetime | None]]:
     """Incremental insert-if-absent of each series keyed by (patient, second); first arrival
     wins. Returns entity -> (rows fetched, new cursor)."""
-    parts = []
-    for spec in specs:
-        cutoff = cutoff_of(cursors.get(spec.name), preset.overlap)
-        newcomers = None
-        if backfill and cutoff is not None:
-            newcomers = cohort.join(members_of(store, spec.name), ID, "left_anti")
-        parts.append(extract_series(signals, cohort, spec, cutoff, newcomers).withColumn("__entity", F.lit(spec.name)))
-    fetched = parts[0]
-    for p in parts[1:]:
-        fetched = fetched.unionByName(p)
+    cutoffs = {spec.name: cutoff_of(cursors.get(spec.name), preset.overlap) for spec in specs}
+    newcomers = None
+    if backfill:
+        parts = [
+            cohort.join(members_of(store, spec.name), ID, "left_anti").withColumn("__entity", F.lit(spec.name))
+            for spec in specs
+            if cutoffs[spec.name] is not None
+        ]
+        if parts:
+            newcomers = parts[0]
+            for p in parts[1:]:
+                newcomers = newcomers.unionByName(p)
+            # Most passes bring no new cohort member; then the history scan is skipped.
+            if newcomers.isEmpty():
+                newcomers = None
+    fetched = extract_series_set(signals, cohort, specs, cutoffs, newcomers)
     fetched = fetched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = {
