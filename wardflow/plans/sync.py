@@ -30,8 +30,8 @@ from pyspark.sql import types as T
 from wardflow.functions.times import cut_datetime, ntz_literal
 from wardflow.operators.cohort import select_cohort
 from wardflow.operators.lookups import code_lookup, refresh_lookup, static_lookup, unit_lookup
-from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, upsert
-from wardflow.operators.shape import admission_rows, demographic_rows, plain_number, stored_series_form
+from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, last_per_key, upsert
+from wardflow.operators.shape import admission_rows, demographic_rows, plain_number, split_signals, stored_series_form
 from wardflow.operators.worklist import StoredTables
 from wardflow.presets import Preset, SeriesSpec
 from wardflow.sources.store import Store
@@ -193,27 +193,6 @@ def cutoff_of(cursor: dt.datetime | None, overlap: dt.timedelta) -> dt.datetime
 # -- extraction --------------------------------------------------------------------
 
 
-def extract_series(
-    signals: DataFrame,
-    cohort: DataFrame,
-    spec: SeriesSpec,
-    cutoff: dt.datetime | None,
-    newcomers: DataFrame | None = None,
-) -> DataFrame:
-    """Source rows of one series for the cohort, as fetched: all columns, repeats and NULL
-    times included. With a cutoff only rows strictly after it are read (the comparison is a
-    literal, so it reaches the Parquet scan), except for ``newcomers``, whose whole history
-    is read."""
-    rows = signals.where(F.col("parameter_id") == spec.parameter)
-    if cutoff is None:
-        return rows.join(cohort, ID, "left_semi")
-    if newcomers is None:
-        return rows.where(F.col("ts") > ntz_literal(cutoff)).join(cohort, ID, "left_semi")
-    old_members = cohort.join(newcomers, ID, "left_anti")
-    recent = rows.where(F.col("ts") > ntz_literal(cutoff)).join(old_members, ID, "left_semi")
-    return recent.unionByName(rows.join(newcomers, ID, "left_semi"))
-
-
 def extract_series_set(
     signals: DataFrame,
     cohort: DataFrame,
@@ -554,21 +533,19 @@ def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredT
     first-arrived demographics, last-arrived admission per (patient, second) with NULL times
     equal, and first-arrived row per (patient, second) of each series, untimed rows dropped.
     """
-    from wardflow.operators.merge import first_per_key, last_per_key
-
     # Every branch below derives the same cohort; adaptive execution reuses its exchanges, so
     # the criteria are computed once per query.
     cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
     stays = sources.stays.join(cohort, ID, "left_semi")
-    signals = sources.signals.where(F.col("parameter_id").isin([s.parameter for s in preset.series])).join(
-        cohort, ID, "left_semi"
-    )
+    signals = sources.signals.where(
+        F.col("parameter_id").isin([s.parameter for s in preset.series]) & F.col("ts").isNotNull()
+    ).join(cohort, ID, "left_semi")
+    # All series in long form, de-duplicated together: one scan and one shuffle serve them all.
+    firsts = first_per_key(split_signals(signals, preset.series), ["series", ID, "ts"])
     series = {}
     for spec in preset.series:
-        rows = signals.where((F.col("parameter_id") == spec.parameter) & F.col("ts").isNotNull())
-        series[spec.name] = first_per_key(stored_series_form(rows, spec), [ID, "ts"]).select(
-            *series_schema(spec).fieldNames()
-        )
+        value = F.col("code").alias("text_id") if spec.kind == "code" else F.col("value")
+        series[spec.name] = firsts.where(F.col("series") == spec.name).select(ID, "ts", value, "src_seq")
     lk = build_lookups(spark, sources, preset)
     return StoredTables(
         patients=first_per_key(demographic_rows(stays), [ID]).select(*PATIENTS.fieldNames()),
