@@ -24,7 +24,6 @@ from wardflow.session import configure
 from wardflow.sources.store import Store
 from wardflow.sources.tables import load_sources
 
-DECISIONS = S._schema(("patient_id", S._L), ("decision", S._S))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -54,11 +53,11 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "worklist":
         if not args.out:
             raise SystemExit("--out is required for worklist")
-        decisions = store.read("decisions", DECISIONS) if store.exists("decisions") else load_decisions(src.decisions)
+        decisions = store.read("decisions", S.DECISIONS) if store.exists("decisions") else load_decisions(src.decisions)
         wl = W.worklist(W.overview(S.read_stored(store, preset), preset.as_of), decisions)
         wl.write.mode("errorifexists").parquet(args.out)
         print(json.dumps(W.decision_counts(spark.read.parquet(args.out)).first().asDict()))
     elif args.command == "edits":
-        current = store.read("decisions", DECISIONS) if store.exists("decisions") else src.decisions
+        current = store.read("decisions", S.DECISIONS) if store.exists("decisions") else src.decisions
         store.replace("decisions", apply_edits(current, src.edits))
     return 0

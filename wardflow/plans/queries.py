@@ -25,7 +25,7 @@ from wardflow.operators.ordering import order_by_columns, with_position
 from wardflow.operators.shape import plain_number
 from wardflow.operators.shape import split_signals as split_series
 from wardflow.plans import sync as S
-from wardflow.presets import TBI_SCREENING, Preset
+from wardflow.presets import GENERAL_CONSENT_GIVEN, TBI_SCREENING, UNIT_CONSENT_GIVEN, Preset
 from wardflow.sources.store import Store, new_run_dir
 from wardflow.sources.tables import Sources, load_sources
 
@@ -62,8 +62,6 @@ def criterion_has_code(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def criterion_consent(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Patients who ever gave general or unit consent."""
-    from wardflow.presets import GENERAL_CONSENT_GIVEN, UNIT_CONSENT_GIVEN
-
     return C.criterion_any_code(
         _sources(spark, sf_dir).signals,
         {PRESET.general_consent_parameter: GENERAL_CONSENT_GIVEN, PRESET.unit_consent_parameter: UNIT_CONSENT_GIVEN},
@@ -172,12 +170,12 @@ def sync_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     cursors last written (none): the store must hold exactly what one pass writes."""
     store, _ = _first_sync_store(spark, sf_dir, "sync-replay", write_cursors=False)
     S.sync_pass(spark, store, _sources(spark, sf_dir), PRESET)
-    return S.count_tables(spark, store, {e: S._entity_schema(e, PRESET) for e in S.ENTITIES}, "entity")
+    return S.count_tables(spark, store, {e: S.entity_schema(e, PRESET) for e in S.ENTITIES}, "entity")
 
 
 def _load_entity(spark: SparkSession, sf_dir: str, entity: str, **kw) -> DataFrame:
     store, _ = _first_sync_store(spark, sf_dir, entity, entities=(entity,), **kw)
-    return store.read(entity, S._entity_schema(entity, PRESET))
+    return store.read(entity, S.entity_schema(entity, PRESET))
 
 
 def patients_load(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -453,7 +451,7 @@ def apply_decision_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     src = _sources(spark, sf_dir)
     store = _new_store(spark, "decisions")
     store.replace("decisions", D.apply_edits(src.decisions, src.edits))
-    return store.read("decisions", S._schema(("patient_id", S._L), ("decision", S._S)))
+    return store.read("decisions", S.DECISIONS)
 
 
 # -- further reports ------------------------------------------------------------------------

@@ -56,6 +56,7 @@ NUMBER_SERIES = _schema(("patient_id", _L), ("ts", _TS), ("value", _D), ("src_se
 CURSORS = _schema(("entity", _S), ("synced_to", _TS))
 ORPHANS = _schema(("entity", _S), ("patient_id", _L), ("ts", _TS), ("ref", _S), ("code", _L))
 RESULT = _schema(("entity", _S), ("fetched", _L), ("written", _L), ("synced_to", _TS))
+DECISIONS = _schema(("patient_id", _L), ("decision", _S))
 
 # Stored lookups and the name of their code column.
 LOOKUP_CODES = {
@@ -314,7 +315,7 @@ def sync_pass(
     cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cursors = read_cursors(store)
-        schemas = {e: _entity_schema(e, preset) for e in entities}
+        schemas = {e: entity_schema(e, preset) for e in entities}
         if cohort.isEmpty():
             counts = _counts(spark, store, schemas)
             return [EntityResult(e, 0, counts[e], cursors.get(e)) for e in entities]
@@ -365,7 +366,8 @@ def _counts(spark: SparkSession, store: Store, schemas: dict[str, T.StructType])
     return {r["entity"]: r["rows"] for r in count_tables(spark, store, schemas, "entity").collect()}
 
 
-def _entity_schema(entity: str, preset: Preset) -> T.StructType:
+def entity_schema(entity: str, preset: Preset) -> T.StructType:
+    """Schema of one replicated table."""
     if entity == "patients":
         return PATIENTS
     if entity == "admissions":
@@ -522,7 +524,7 @@ def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame
 def table_counts(spark: SparkSession, store: Store, preset: Preset) -> DataFrame:
     """Rows per stored table: the four lookups and the five replicated tables."""
     schemas = {n: lookup_schema(n) for n in LOOKUP_CODES}
-    schemas.update({e: _entity_schema(e, preset) for e in ENTITIES})
+    schemas.update({e: entity_schema(e, preset) for e in ENTITIES})
     return count_tables(spark, store, schemas, "table_name")
 
 
@@ -642,7 +644,7 @@ def sync_arrivals(
 def register_store_views(spark: SparkSession, store: Store, preset: Preset, prefix: str = "") -> list[str]:
     """Register every stored table as a temporary view, so that ad-hoc SQL can run on them."""
     schemas = {n: lookup_schema(n) for n in LOOKUP_CODES}
-    schemas.update({e: _entity_schema(e, preset) for e in ENTITIES})
+    schemas.update({e: entity_schema(e, preset) for e in ENTITIES})
     schemas.update({"sync_state": STATE, "orphans": ORPHANS, "admissions_quarantine": QUARANTINE})
     names = []
     for name, schema in schemas.items():
