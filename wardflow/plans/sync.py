@@ -615,9 +615,14 @@ def sync_arrivals(
             new = insert_if_absent(demographic_rows(stays), store.read("patients", PATIENTS), [ID])
             store.append("patients", new.select(*PATIENTS.fieldNames()), tag=tag)
         if "admissions" in entities and not store.has_tag("admissions", tag):
-            stays = arrived(batch.stays, landed.stays, "admissions")
-            table = upsert(admission_rows(stays), store.read("admissions", ADMISSIONS), [ID, "admitted_at"])
-            store.replace("admissions", table.select(*ADMISSIONS.fieldNames()))
+            stays = arrived(batch.stays, landed.stays, "admissions").persist(StorageLevel.MEMORY_AND_DISK)
+            try:
+                # The table is rewritten only when the batch brings admission rows to merge.
+                if not stays.isEmpty():
+                    table = upsert(admission_rows(stays), store.read("admissions", ADMISSIONS), [ID, "admitted_at"])
+                    store.replace("admissions", table.select(*ADMISSIONS.fieldNames()))
+            finally:
+                stays.unpersist()
             store.append("admissions", spark.createDataFrame([], ADMISSIONS), tag=tag)
         for spec in preset.series:
             if spec.name not in entities or store.has_tag(spec.name, tag):
