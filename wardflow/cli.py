@@ -34,12 +34,14 @@ def _parser() -> argparse.ArgumentParser:
     p.add_argument("--out", help="output folder of the worklist export")
     p.add_argument("--on-orphan", default="keep", choices=S.ORPHAN_MODES)
     p.add_argument("--no-backfill", action="store_true")
+    p.add_argument("--large-cluster", action="store_true", help="apply the large-cluster shuffle and scan sizing")
     return p
 
 
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
-    spark = configure(SparkSession.builder.appName(f"wardflow-{args.command}")).getOrCreate()
+    builder = SparkSession.builder.appName(f"wardflow-{args.command}")
+    spark = configure(builder, large_cluster=args.large_cluster).getOrCreate()
     store = Store(spark, args.store)
     src = load_sources(spark, args.extracts)
     preset = TBI_SCREENING

@@ -15,10 +15,24 @@ RECOMMENDED_CONF = {
     "spark.sql.parquet.inferTimestampNTZ.enabled": "true",
 }
 
+# Sizing for large clusters: start shuffles with many partitions and let AQE coalesce them to
+# about 256 MB each, so that no reducer holds more than fits in executor memory; read Parquet
+# in splits of the same size. A partition more than five times the median is split.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+}
+
 
-def configure(builder: SparkSession.Builder) -> SparkSession.Builder:
-    """Apply the recommended settings to a session builder."""
-    for k, v in RECOMMENDED_CONF.items():
+def configure(builder: SparkSession.Builder, large_cluster: bool = False) -> SparkSession.Builder:
+    """Apply the recommended settings to a session builder (and the large-cluster sizing)."""
+    conf = dict(RECOMMENDED_CONF)
+    if large_cluster:
+        conf.update(LARGE_CLUSTER_CONF)
+    for k, v in conf.items():
         builder = builder.config(k, v)
     return builder
 
