@@ -1,7 +1,7 @@
 """Code-to-label lookups: built from warehouse dimensions or literal rows, refreshed by key.
 
-Lookups are small by construction (one row per code of one parameter or unit list), so they
-are the only tables this engine broadcasts, and only after their size has been checked.
+Lookups are small by construction (one row per code of one parameter or of the unit list);
+the planner broadcasts them when adaptive execution measures them under the threshold.
 """
 
 from __future__ import annotations
@@ -12,10 +12,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Largest lookup broadcast without question; anything larger is left to the planner.
-BROADCAST_LOOKUP_ROWS = 100_000
-
-
 def distinct_lookup(df: DataFrame, code: str, label: str, out_code: str | None = None) -> DataFrame:
     """One row per non-NULL code. Where a code has several labels, the least non-NULL label in
     code-point order wins (UTF-8 byte order equals code-point order); NULL only if all are NULL.
@@ -50,11 +46,6 @@ def refresh_lookup(old: DataFrame, batch: DataFrame, code: str) -> DataFrame:
     return old.join(batch.select(code), code, "left_anti").unionByName(batch.select(code, "label"))
 
 
-def checked_broadcast(lookup: DataFrame, n_rows: int, limit: int = BROADCAST_LOOKUP_ROWS) -> DataFrame:
-    """Broadcast a lookup whose row count has been measured and is within ``limit``."""
-    return F.broadcast(lookup) if n_rows <= limit else lookup
-
-
 def decode(df: DataFrame, lookup: DataFrame, code: str, out: str, lookup_code: str | None = None) -> DataFrame:
     """Left equi-join from a code column to its label. Unknown or NULL codes give NULL.
 

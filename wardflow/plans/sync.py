@@ -225,13 +225,6 @@ def extract_series_set(
     return old.unionByName(rows.join(newcomers, [ID, "__entity"], "left_semi"))
 
 
-def fetched_form(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
-    """Fetched rows as reported: entity, src_seq, patient_id, ts (not cut), text_id, value."""
-    return rows.select(
-        F.lit(spec.name).alias("entity"), "src_seq", ID, "ts", "text_id", plain_number("value").alias("value")
-    )
-
-
 # -- one pass ------------------------------------------------------------------------
 
 
@@ -305,6 +298,7 @@ def sync_pass(
     The cohort is selected from ``sources`` unless given (for example fixed beforehand over a
     fuller snapshot). Lookups must already be in the store (``setup_lookups``). An empty
     cohort writes nothing.
+
     The three series share one cohort-restricted scan of the fact table and one statistics
     job; every table costs one write, and the cursors and members one more.
     """
@@ -322,6 +316,7 @@ def sync_pass(
         fetched: dict[str, int] = {}
         synced: dict[str, dt.datetime | None] = {e: None for e in entities}
         lookups = read_lookups(store)
+
         def stays_work() -> None:
             stays = sources.stays.join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
             try:
