@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+
 def distinct_lookup(df: DataFrame, code: str, label: str, out_code: str | None = None) -> DataFrame:
     """One row per non-NULL code. Where a code has several labels, the least non-NULL label in
     code-point order wins (UTF-8 byte order equals code-point order); NULL only if all are NULL.
