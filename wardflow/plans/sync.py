@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from wardflow.functions.times import cut_datetime, ntz_literal
+from wardflow.functions.times import cut_datetime, month_start, ntz_literal
 from wardflow.operators.cohort import select_cohort
 from wardflow.operators.lookups import code_lookup, refresh_lookup, static_lookup, unit_lookup
 from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, last_per_key, upsert
@@ -58,6 +58,9 @@ ORPHANS = _schema(("entity", _S), ("patient_id", _L), ("ts", _TS), ("ref", _S),
 RESULT = _schema(("entity", _S), ("fetched", _L), ("written", _L), ("synced_to", _TS))
 DECISIONS = _schema(("patient_id", _L), ("decision", _S))
 
+# Storage partition of the series tables: the first day of the month of ``ts``.
+SERIES_PARTITION = "ts_month"
+
 # Stored lookups and the name of their code column.
 LOOKUP_CODES = {
     "units": "unit_id",
@@ -472,11 +475,18 @@ def _append_series(store: Store, fetched: DataFrame, spec: SeriesSpec, n: int, l
     rows = fetched.where((F.col("__entity") == spec.name) & F.col("ts").isNotNull())
     batch = stored_series_form(rows, spec)
     if store.exists(spec.name):
-        stored = stored_candidates(store.read(spec.name, schema), batch, lo, n)
+        stored = stored_candidates(store, spec.name, schema, batch, lo, n)
         new = insert_if_absent(batch, stored, [ID, "ts"])
     else:
         new = first_per_key(batch, [ID, "ts"])
-    store.append(spec.name, new.select(*schema.fieldNames()).sortWithinPartitions("ts"))
+    append_series_rows(store, spec.name, new.select(*schema.fieldNames()))
+
+
+def append_series_rows(store: Store, name: str, rows: DataFrame, tag: str | None = None) -> None:
+    """Append stored-form series rows, partitioned by month and sorted by time in each file,
+    so that a time filter skips whole months and, within one, row groups."""
+    rows = rows.withColumn(SERIES_PARTITION, month_start("ts")).sortWithinPartitions("ts")
+    store.append(name, rows, tag=tag, partition_by=[SERIES_PARTITION])
 
 
 def run_concurrently(tasks: list) -> None:
@@ -497,15 +507,20 @@ def run_concurrently(tasks: list) -> None:
 BROADCAST_BATCH_ROWS = 2_000_000
 
 
-def stored_candidates(stored: DataFrame, batch: DataFrame, lo: dt.datetime, batch_rows: int) -> DataFrame:
+def stored_candidates(
+    store: Store, name: str, schema: T.StructType, batch: DataFrame, lo: dt.datetime, batch_rows: int
+) -> DataFrame:
     """The stored rows a batch can collide with.
 
-    Only stored keys at or after the batch's first second can match; files are appended sorted
-    by time, so Parquet statistics skip older row groups. When the batch is known to be small
-    its keys are broadcast and the stored rows are semi-joined against them where they are
-    scanned, so the large stored side is never shuffled.
+    Only stored keys at or after the batch's first second can match: month folders before it
+    are pruned, and within a month the files are sorted by time, so Parquet statistics skip
+    older row groups. When the batch is known to be small its keys are broadcast and the
+    stored rows are semi-joined against them where they are scanned, so the large stored side
+    is never shuffled.
     """
-    stored = stored.where(F.col("ts") >= ntz_literal(cut_datetime(lo)))
+    first = cut_datetime(lo)
+    month = F.col(SERIES_PARTITION) >= F.lit(first.date().replace(day=1))
+    stored = store.read(name, schema, where=month).where(F.col("ts") >= ntz_literal(first))
     if batch_rows <= BROADCAST_BATCH_ROWS:
         keys = batch.select(ID, "ts").distinct()
         stored = stored.join(F.broadcast(keys), [ID, "ts"], "left_semi")
@@ -626,7 +641,7 @@ def sync_arrivals(
             rows = rows.where((F.col("parameter_id") == spec.parameter) & F.col("ts").isNotNull())
             schema = series_schema(spec)
             new = insert_if_absent(stored_series_form(rows, spec), store.read(spec.name, schema), [ID, "ts"])
-            store.append(spec.name, new.select(*schema.fieldNames()), tag=tag)
+            append_series_rows(store, spec.name, new.select(*schema.fieldNames()), tag=tag)
         if not store.has_tag("sync_state", state_tag):
             parts = [
                 newcomers[e].select(F.lit(e).alias("entity"), ID, F.lit(None).cast("timestamp_ntz").alias("synced_to"))

@@ -24,6 +24,9 @@ from pyspark.sql import types as T
 from wardflow.session import ensure_checkpoint_dir
 
 _VERSION = re.compile(r"^(\d{6})\.(base|delta)(?:-(.+))?$")
+_MARKER = "_partitioned_by__"
+# Types a partition column may have, by their simple names.
+_TYPES = {"date": T.DateType(), "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType()}
 
 
 def work_root(spark: SparkSession) -> str:
@@ -96,12 +99,44 @@ class Store:
 
     # -- reading and writing -------------------------------------------------
 
-    def read(self, name: str, schema: T.StructType) -> DataFrame:
-        """The table's current rows; an empty DataFrame of ``schema`` if it was never written."""
+    def partition_fields(self, name: str) -> list[T.StructField]:
+        """Partition columns of a table written with ``partition_by`` (from its marker file)."""
+        path = self._Path(self._table_dir(name))
+        if not self._fs.exists(path):
+            return []
+        out = []
+        for st in self._fs.listStatus(path):
+            n = st.getPath().getName()
+            if n.startswith(_MARKER):
+                items = n[len(_MARKER):].split("__")
+                for col, typ in zip(items[::2], items[1::2]):
+                    out.append(T.StructField(col, _TYPES[typ]))
+        return out
+
+    def read(self, name: str, schema: T.StructType, where=None) -> DataFrame:
+        """The table's current rows; an empty DataFrame of ``schema`` if it was never written.
+
+        ``where`` may filter on the table's partition columns too: for a partitioned table it is
+        applied to each version before those columns are dropped, so it prunes whole folders.
+        """
         paths = self.live_versions(name)
         if not paths:
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.schema(schema).option("mergeSchema", "false").parquet(*paths)
+        marked = self.partition_fields(name)
+        if not marked:
+            df = self.spark.read.schema(schema).option("mergeSchema", "false").parquet(*paths)
+            return df if where is None else df.where(where)
+        parts = [f for f in marked if f.name not in schema.fieldNames()]
+        # Each version is its own partitioned folder; Spark discovers partitions per root, so
+        # the versions are read one by one and unioned.
+        full = T.StructType(list(schema.fields) + parts)
+        df = None
+        for path in paths:
+            one = self.spark.read.schema(full).parquet(path)
+            df = one if df is None else df.unionByName(one)
+        if where is not None:
+            df = df.where(where)
+        return df.select(*schema.fieldNames())
 
     def _write(self, name: str, df: DataFrame, kind: str, tag: str | None, partition_by: list[str] | None) -> str:
         version = self._next_version(name)
@@ -109,10 +144,19 @@ class Store:
         path = f"{self._table_dir(name)}/{version:06d}.{kind}{suffix}"
         w = df.write.mode("errorifexists")
         if partition_by:
+            self._mark_partitioned(name, df, partition_by)
             w = w.partitionBy(*partition_by)
         w.parquet(path)
         return path
 
+    def _mark_partitioned(self, name: str, df: DataFrame, partition_by: list[str]) -> None:
+        if self.partition_fields(name):
+            return
+        types = {f.name: f.dataType.simpleString() for f in df.schema.fields}
+        marker = _MARKER + "__".join(f"{c}__{types[c]}" for c in partition_by)
+        self._fs.mkdirs(self._Path(self._table_dir(name)))
+        self._fs.create(self._Path(f"{self._table_dir(name)}/{marker}"), False).close()
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write the table's full new content as a new base version."""
         return self._write(name, df, "base", None, partition_by)
@@ -126,8 +170,9 @@ class Store:
         path = self._write(name, df, "delta", tag, partition_by)
         live = self.live_versions(name)
         if len(live) > self.max_deltas:
-            schema = self.spark.read.parquet(live[-1]).schema
-            self.replace(name, self.read(name, schema), partition_by)
+            parts = [f.name for f in self.partition_fields(name)]
+            schema = T.StructType([f for f in df.schema.fields if f.name not in parts] + self.partition_fields(name))
+            self.replace(name, self.read(name, schema), partition_by or parts or None)
         return path
 
     def compact(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> str | None:
