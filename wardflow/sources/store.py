@@ -7,6 +7,9 @@ first. Every table is therefore a folder of numbered, immutable versions::
     <root>/<table>/000002.delta/      rows appended after it
     <root>/<table>/000003.delta-b17/  rows appended by stream batch 17
 
+A table written with ``partition_by`` carries a marker file naming its partition columns
+(``_partitioned_by__ts_month__date``); its versions hold Hive-style partition folders.
+
 A version counts once Spark has written its ``_SUCCESS`` marker. Reading a table unions the
 newest committed base with every committed delta after it, so a crash mid-write leaves no
 trace, and insert-only tables grow by appending without rewriting history. Listing goes
