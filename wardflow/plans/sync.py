@@ -233,9 +233,12 @@ def extract_series_set(
 
 @dataclass
 class EntityResult:
+    """What one pass did for one entity; ``written`` is the stored table's row count after the
+    pass (``None`` when the pass was asked not to count)."""
+
     entity: str
     fetched: int
-    written: int
+    written: int | None
     synced_to: dt.datetime | None
 
 
@@ -295,6 +298,7 @@ def sync_pass(
     entities: tuple[str, ...] = ENTITIES,
     write_cursors: bool = True,
     cohort: DataFrame | None = None,
+    count_written: bool = True,
 ) -> list[EntityResult]:
     """Run one replication pass of ``entities`` and return what it fetched and stored.
 
@@ -309,13 +313,15 @@ def sync_pass(
         raise ValueError(f"on_orphan must be one of {ORPHAN_MODES}")
     if cohort is None:
         cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
-    cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
+    own_cache = not cohort.is_cached
+    if own_cache:
+        cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         cursors = read_cursors(store)
         schemas = {e: entity_schema(e, preset) for e in entities}
         if cohort.isEmpty():
-            counts = _counts(spark, store, schemas)
-            return [EntityResult(e, 0, counts[e], cursors.get(e)) for e in entities]
+            counts = _counts(spark, store, schemas) if count_written else {}
+            return [EntityResult(e, 0, counts.get(e), cursors.get(e)) for e in entities]
         fetched: dict[str, int] = {}
         synced: dict[str, dt.datetime | None] = {e: None for e in entities}
         lookups = read_lookups(store)
@@ -354,10 +360,11 @@ def sync_pass(
             series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series if store.exists(s.name)}
             report = _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups)
             store.replace("orphans", report.coalesce(1))
-        counts = _counts(spark, store, schemas)
-        return [EntityResult(e, fetched[e], counts[e], synced[e]) for e in entities]
+        counts = _counts(spark, store, schemas) if count_written else {}
+        return [EntityResult(e, fetched[e], counts.get(e), synced[e]) for e in entities]
     finally:
-        cohort.unpersist()
+        if own_cache:
+            cohort.unpersist()
 
 
 def _counts(spark: SparkSession, store: Store, schemas: dict[str, T.StructType]) -> dict[str, int]:
