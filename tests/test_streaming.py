@@ -92,3 +92,20 @@ def test_compaction_keeps_content(spark):
     assert len(store.live_versions("t")) <= 4
     assert sorted(r.x for r in store.read("t", spark.createDataFrame([], "x long").schema).collect()) == list(range(7))
     assert F is not None
+
+
+def test_compaction_of_a_month_partitioned_series(spark):
+    from wardflow.plans.sync import NUMBER_SERIES, append_series_rows
+
+    store = Store(spark, f"{_run_dir(spark)}/store", max_deltas=2)
+    expected = []
+    for i in range(5):
+        rows = [(i, dt.datetime(2026, 1 + i, 15, 8, 0, 0), float(i), i)]
+        expected += rows
+        append_series_rows(store, "scores", spark.createDataFrame(rows, NUMBER_SERIES), tag=f"b{i}")
+    assert len(store.live_versions("scores")) <= 3
+    got = sorted(tuple(r) for r in store.read("scores", NUMBER_SERIES).collect())
+    assert got == sorted(expected)
+    june = store.read("scores", NUMBER_SERIES, where=F.col("ts_month") >= F.lit(dt.date(2026, 5, 1)))
+    assert [r.patient_id for r in june.collect()] == [4]
+    assert store.has_tag("scores", "b0")
