@@ -7,9 +7,16 @@ toxic), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and `
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wardflow.llm import chosen_path
+from wardflow.llm.bpe import BpeVocabulary, bpe_decode, bpe_encode
+from wardflow.llm.resharding import ROW_BYTES, reshard
+from wardflow.llm.staging import Staging, new_folder
+from wardflow.llm.warc import read_archives, write_archives
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -20,3 +27,37 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def document_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all documents: three-word shingles, similarity of 0.85 and more."""
     return chosen_path.near_duplicates(table(spark, folder, "documents"), words=3, percent=85)
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Write every page into web archives, read them back and list the verified records."""
+    written = write_archives(table(spark, folder, "pages"), new_folder(spark, "archives"))
+    return read_archives(Staging(spark).write(written, "archive-names"), payload=False).drop("payload")
+
+
+def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document, decode the ids, and return the digests of both."""
+    vocabulary = BpeVocabulary(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    ids = table(spark, folder, "documents").select("doc_id", bpe_encode("text", vocabulary).alias("ids"))
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " ").cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe_decode("ids", vocabulary).cast("binary"), 256).alias("decoded_sha256"),
+    )
+
+
+def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Move all documents from 32 shards by id hash to 40 shards of equal bytes."""
+    docs = table(spark, folder, "documents")
+    out = reshard(docs, F.pmod(F.xxhash64("doc_id"), F.lit(32)), 40)
+    text = F.coalesce("text", F.lit(""))
+    return out.select(
+        "doc_id",
+        (F.octet_length(text) + ROW_BYTES).cast("long").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        F.col("shard").cast("int"),
+        F.col("slot").cast("long"),
+        F.lit(None).cast("int").alias("grown_shard"),
+    )
