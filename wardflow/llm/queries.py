@@ -9,11 +9,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.llm import chosen_path
+from wardflow.llm import chosen_path, quality, toxicity
 from wardflow.llm.bpe import BpeVocabulary, bpe_decode, bpe_encode
+from wardflow.llm.decontamination import contaminated
+from wardflow.llm.pseudonyms import pseudonymised
 from wardflow.llm.resharding import ROW_BYTES, reshard
 from wardflow.llm.staging import Staging, new_folder
 from wardflow.llm.warc import read_archives, write_archives
@@ -61,3 +63,37 @@ def balanced_shards(spark: SparkSession, folder: str) -> DataFrame:
         F.col("slot").cast("long"),
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def _held_out(folds: int, fold: int) -> Column:
+    """Whether a document is kept from training, by the checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
+def _scored(rows: DataFrame, held_out: Column) -> DataFrame:
+    return rows.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document, learnt from three quarters of the labelled ones."""
+    docs, held_out = table(spark, folder, "documents"), _held_out(4, 2)
+    model = toxicity.train(docs, table(spark, folder, "labels").where(~held_out))
+    return _scored(docs.select("doc_id", toxicity.toxicity("text", model).alias("score")), held_out)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from four fifths of the labelled ones."""
+    docs, held_out = table(spark, folder, "documents"), _held_out(5, 0)
+    stats = Staging(spark).write(docs.select("doc_id", quality.text_statistics("text").alias("stats")), "statistics")
+    model = quality.train(stats.join(table(spark, folder, "labels").where(~held_out).select("doc_id", "quality"), "doc_id"))
+    return _scored(stats.select("doc_id", quality.quality("stats", model).alias("score")), held_out)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Every benchmark item found inside a document."""
+    return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+    """All documents with the personal data in their texts replaced by linked pseudonyms."""
+    return pseudonymised(table(spark, folder, "documents"), key, count_col="n_replaced").select("doc_id", "text", "n_replaced")

@@ -101,13 +101,19 @@ def shingle_hashes(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]
     shingles of each text."""
     hashes, n_words = word_hashes(texts)
     n_shingles = np.where(n_words >= words, n_words - words + 1, (n_words > 0).astype(np.int64))
+    if not len(hashes):
+        return hashes, n_shingles
     starts = np.cumsum(n_words) - n_words
     at = np.arange(n_shingles.sum()) + np.repeat(starts - (np.cumsum(n_shingles) - n_shingles), n_shingles)
-    length = np.repeat(np.minimum(n_words, words), n_shingles)
-    out = length.astype(np.uint64)
-    for k in range(words):
-        there = k < length
-        out = np.where(there, mix(out * _BASE + hashes[np.minimum(at + k, max(len(hashes) - 1, 0))]), out) if len(at) else out
+    padded = np.concatenate([hashes, np.zeros(words, np.uint64)])
+    out, factor = padded[at], _BASE
+    for k in range(1, words):
+        out += padded[at + k] * factor
+        factor = np.uint64(int(factor) * int(_BASE) & (1 << 64) - 1)
+    for text in np.flatnonzero((n_words > 0) & (n_words < words)).tolist():
+        place, own = int(n_shingles[:text].sum()), hashes[starts[text] : starts[text] + n_words[text]].tolist()
+        out[place] = (len(own) + sum(h * pow(int(_BASE), k, 1 << 64) for k, h in enumerate(own))) & (1 << 64) - 1
+    out = mix(out)
     return out, n_shingles
 
 
