@@ -51,7 +51,7 @@ def statistics(texts: pa.Array) -> np.ndarray:
     return np.column_stack([
         np.log1p(words), np.log1p(sizes / count), *map(share, shares), share(total(data == 10) / count), share(repeats / count),
         np.log1p(different) / np.log1p(np.maximum(words, 2)),
-    ])
+    ])
 
 
 @F.arrow_udf(T.ArrayType(T.DoubleType()))

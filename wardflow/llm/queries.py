@@ -18,6 +18,8 @@ from wardflow.llm.decontamination import contaminated
 from wardflow.llm.pseudonyms import pseudonymised
 from wardflow.llm.resharding import ROW_BYTES, reshard
 from wardflow.llm.staging import Staging, new_folder
+from wardflow.llm.suffix_levels import without_repeats
+from wardflow.llm.vector_index import similar_vectors
 from wardflow.llm.warc import read_archives, write_archives
 
 
@@ -97,3 +99,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
     """All documents with the personal data in their texts replaced by linked pseudonyms."""
     return pseudonymised(table(spark, folder, "documents"), key, count_col="n_replaced").select("doc_id", "text", "n_replaced")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents without the passages of 50 bytes and more that earlier documents hold."""
+    return without_repeats(table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s["stop"] - s["start"]).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Near copies among all embeddings: cosine of 0.9 and more."""
+    return similar_vectors(table(spark, folder, "embeddings"), least=0.9)

@@ -17,6 +17,7 @@ _INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _BYTE_CODE = np.random.default_rng(20_110).integers(1, 1 << 63, 256, dtype=np.uint64)
+_EXACT_CODE = _BYTE_CODE.copy()
 _BYTE_CODE[ord("A") : ord("Z") + 1] = _BYTE_CODE[ord("a") : ord("z") + 1]
 
 
@@ -72,13 +73,21 @@ def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     return _powers["up"][:n], _powers["down"][:n]
 
 
+def prefix_sums(data: np.ndarray, codes: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Sums ``s`` and factors ``f`` such that ``(s[b] - s[a]) * f[a]`` is a hash of ``data[a:b]``
+    wherever these bytes stand."""
+    up, down = _power_tables(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum((_EXACT_CODE if codes is None else codes)[data] * up[:-1], out=sums[1:])
+    return sums, down
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hash of every word of all texts in order, and the number of words of each text."""
     data, offsets = text_bytes(texts)
     n = len(data)
     if n == 0:
         return np.zeros(0, np.uint64), np.zeros(len(texts), np.int64)
-    up, down = _power_tables(n + 1)
     inside = ~_SPACE[data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
@@ -89,8 +98,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     last = offsets[1:][offsets[1:] > 0] - 1
     ends[last] = inside[last]
     starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-    sums = np.zeros(n + 1, np.uint64)
-    np.cumsum(_BYTE_CODE[data] * up[:n], out=sums[1:])
+    sums, down = prefix_sums(data, _BYTE_CODE)
     hashes = mix((sums[stops] - sums[starts]) * down[starts])
     counts = np.diff(np.searchsorted(starts, offsets))
     return hashes, counts
