@@ -227,7 +227,9 @@ def _confirmed(docs: DataFrame, classes: DataFrame, words: int, percent: int) ->
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.expr("filter(sequence(0, blocks - 1), x -> x != own)"))
     placed = placed.select(F.col("node").alias("doc"), "component", "own", F.explode(others).alias("other"))
     placed = placed.select("doc", "component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"))
-    return docs.join(placed, "doc").groupBy("component", "x", "y").applyInArrow(_exact(words, percent), "a long, b long")
+    # A merge join at every size: few copies would fit a broadcast, but what a job needs on a
+    # sample should tell what it needs on the whole corpus.
+    return docs.hint("merge").join(placed, "doc").groupBy("component", "x", "y").applyInArrow(_exact(words, percent), "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
