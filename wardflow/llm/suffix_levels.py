@@ -26,8 +26,10 @@ from wardflow.llm.shingles import mix, prefix_sums, text_bytes, text_slices
 from wardflow.llm.staging import Staging
 
 LENGTH = 50
-SEED = 20
+SEED = 16
 _INDEX = np.uint64((1 << 32) - 1)
+#: A stretch's place in its text is one number: its start times this, plus its strings less one.
+_RUN = 64
 
 
 def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -64,7 +66,7 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts in text_slices(batch.column(1)):
             seed, whole, text, start, more = stretches(texts)
             docs = batch.column(0).slice(done, len(texts)).take(pa.array(text))
-            yield pa.RecordBatch.from_arrays([_long(seed), _long(whole), docs, pa.array(start.astype(np.int32)), pa.array(more.astype(np.int8))], ["seed", "whole", "doc", "start", "more"])
+            yield pa.RecordBatch.from_arrays([_long(seed), _long(whole), docs, pa.array(start * _RUN + more)], ["seed", "whole", "doc", "at"])
             done += len(texts)
 
 
@@ -87,30 +89,29 @@ class SuffixLevels:
         """Scan a batch (``doc``, ``text``) with all levels. Returns entries with ``repeat`` true if
         an earlier document has the same stretch, and false if its bytes must be compared with
         those of entries of the same ``seed``. The ``last`` batch joins no level."""
-        shape = "seed long, whole long, doc long, start int, more byte"
+        shape = "seed long, whole long, doc long, at long"
         rows = docs.mapInArrow(_entries, shape).withColumn("level", F.lit(-1))
         for i, (_, level) in enumerate(self.levels):
             rows = rows.unionByName(level.withColumn("level", F.lit(i)))
-        same = Window.partitionBy("seed", "whole").orderBy("doc", "start")
+        same = Window.partitionBy("seed", "whole").orderBy("doc", "at")
         seed = Window.partitionBy("seed")
         rows = rows.repartition("seed").withColumn("first", F.first("doc").over(same)).withColumn("place", F.row_number().over(same))
         rows = rows.withColumn("mixed", F.min("whole").over(seed) != F.max("whole").over(seed))
         repeat = F.col("doc") > F.col("first")
         found = repeat | F.col("mixed")
         if last:
-            out = self.staging.write(rows.where(found).select("seed", "doc", "start", "more", repeat.alias("repeat")), "suffix-matches")
+            out = self.staging.write(rows.where(found).select("seed", "doc", "at", repeat.alias("repeat")), "suffix-matches")
         else:
             merged, size = [], 1
             while self.levels and self.levels[-1][0] == size:
                 merged.append(self.levels.pop())
                 size *= 2
             kept = (F.col("place") == 1) & ((F.col("level") == -1) | (F.col("level") >= len(self.levels)))
-            scan = self.staging.write(rows.where(found | kept).select("seed", "whole", "doc", "start", "more", repeat.alias("repeat"), found.alias("found"), kept.alias("kept")), "suffix-level")
+            scan = self.staging.write(rows.where(found | kept).select("seed", "whole", "doc", "at", repeat.alias("repeat"), found.alias("found"), kept.alias("kept")), "suffix-level")
             for _, level in merged:
                 self.staging.drop(level)
-            self.levels.append((size, scan.where("kept").select("seed", "whole", "doc", "start", "more")))
-            out = scan.where("found").select("seed", "doc", "start", "more", "repeat")
-        _free_shuffles(docs.sparkSession)
+            self.levels.append((size, scan.where("kept").select("seed", "whole", "doc", "at")))
+            out = scan.where("found").select("seed", "doc", "at", "repeat")
         return out
 
 
@@ -120,9 +121,9 @@ def _cut_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for i in range(batch.num_rows):
             doc, text, rows = (batch.column(k)[i] for k in range(3))
             text = text.as_py().encode()
-            seed, start, more = (rows.values.field(k) for k in range(3))
-            cut = [text[s : s + m + LENGTH] for s, m in zip(start.to_pylist(), more.to_pylist(), strict=True)]
-            yield pa.RecordBatch.from_arrays([seed, pa.array([doc.as_py()] * len(cut), pa.int64()), start, pa.array(cut, pa.binary())], ["seed", "doc", "start", "bytes"])
+            seed, start, more = rows.values.field(0), *np.divmod(rows.values.field(1).to_numpy(), _RUN)
+            cut = [text[s : s + m + LENGTH] for s, m in zip(start.tolist(), more.tolist(), strict=True)]
+            yield pa.RecordBatch.from_arrays([seed, pa.array([doc.as_py()] * len(cut), pa.int64()), pa.array(start), pa.array(cut, pa.binary())], ["seed", "doc", "start", "bytes"])
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +147,7 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         at = np.flatnonzero(hit)
         cut = np.r_[True, (np.diff(at) != 1) | (np.diff(row[at]) != 0)] if len(at) else np.zeros(0, bool)
         begin, end = at[cut], at[np.r_[np.flatnonzero(cut)[1:], len(at)] - 1] if len(at) else at
-        return pa.RecordBatch.from_arrays([pa.array(doc[row[begin]]), pa.array((start[row[begin]] + inside[begin]).astype(np.int32)), pa.array((end - begin).astype(np.int8))], ["doc", "start", "more"])
+        return pa.RecordBatch.from_arrays([pa.array(doc[row[begin]]), pa.array((start[row[begin]] + inside[begin]) * _RUN + end - begin)], ["doc", "at"])
 
     held: list[pa.RecordBatch] = []
     for batch in batches:
@@ -168,8 +169,8 @@ def _remove() -> Callable[[Iterator[tuple[pa.Array, ...]]], Iterator[pa.Array]]:
             for text, runs in zip(texts, removed, strict=True):
                 data, own = (text.as_py() or "").encode(), []
                 if runs.is_valid:
-                    start = runs.values.field(0).to_numpy()
-                    stop = start + runs.values.field(1).to_numpy() + LENGTH
+                    start, more = np.divmod(runs.values.to_numpy(), _RUN)
+                    stop = start + more + LENGTH
                     order = np.argsort(start, kind="stable")
                     start, stop = start[order], np.maximum.accumulate(stop[order])
                     cut = np.flatnonzero(np.r_[True, start[1:] > stop[:-1]])
@@ -200,13 +201,14 @@ def without_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
     for low, high in zip([None, *bounds], [*bounds, None], strict=True):
         batch = docs.where(_between(low, high))
         matches = levels.add(batch, last=high is None)
+        _free_shuffles(docs.sparkSession)
         found = matches if found is None else found.unionByName(matches)
-    places = found.where("not repeat").select("doc", F.struct("seed", "start", "more").alias("s")).groupBy("doc").agg(F.collect_set("s").alias("open"))
-    cut = docs.join(places, "doc").select("doc", "text", "open").mapInArrow(_cut_out, "seed long, doc long, start int, bytes binary")
-    more = staging.write(cut.repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare, "doc long, start int, more byte"), "suffix-runs")
+    places = found.where("not repeat").select("doc", F.struct("seed", "at").alias("s")).groupBy("doc").agg(F.collect_set("s").alias("open"))
+    cut = docs.join(places, "doc").select("doc", "text", "open").mapInArrow(_cut_out, "seed long, doc long, start long, bytes binary")
+    more = staging.write(cut.repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare, "doc long, at long"), "suffix-runs")
     _free_shuffles(docs.sparkSession)
-    runs = found.where("repeat").select("doc", "start", "more").unionByName(more)
-    removed = runs.groupBy("doc").agg(F.collect_list(F.struct("start", "more")).alias("runs"))
+    runs = found.where("repeat").select("doc", "at").unionByName(more)
+    removed = runs.groupBy("doc").agg(F.collect_list("at").alias("runs"))
     remove = F.arrow_udf(_remove(), "spans array<struct<start:long,stop:long>>, kept binary")
     out = docs.join(removed, "doc", "left").select("doc", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), remove("text", "runs").alias("x"))
     return out.select(F.col("doc").alias("doc_id"), "n_bytes", "x.spans", "x.kept")
