@@ -86,24 +86,36 @@ def test_dedup_accepts_rows_within_lateness_once(spark):
 
 
 def test_compaction_keeps_content(spark):
-    store = Store(spark, f"{_run_dir(spark)}/store", max_deltas=3)
+    store = Store(spark, f"{_run_dir(spark)}/store")
     for i in range(7):
         store.append("t", spark.createDataFrame([(i,)], "x long"))
-    assert len(store.live_versions("t")) <= 4
-    assert sorted(r.x for r in store.read("t", spark.createDataFrame([], "x long").schema).collect()) == list(range(7))
-    assert F is not None
+    assert len(store.live_versions("t")) == 7
+    schema = spark.createDataFrame([], "x long").schema
+    store.compact("t", schema)
+    assert len(store.live_versions("t")) == 1
+    assert sorted(r.x for r in store.read("t", schema).collect()) == list(range(7))
+
+
+def test_versions_beyond_six_digits_are_read(spark):
+    store = Store(spark, f"{_run_dir(spark)}/store")
+    one = spark.createDataFrame([(1,)], "x long")
+    one.write.parquet(f"{store.root}/t/999999.delta")
+    store.append("t", one)
+    store.append("t", one)
+    assert store.count("t", one.schema) == 3
 
 
 def test_compaction_of_a_month_partitioned_series(spark):
     from wardflow.plans.sync import NUMBER_SERIES, append_series_rows
 
-    store = Store(spark, f"{_run_dir(spark)}/store", max_deltas=2)
+    store = Store(spark, f"{_run_dir(spark)}/store")
     expected = []
     for i in range(5):
         rows = [(i, dt.datetime(2026, 1 + i, 15, 8, 0, 0), float(i), i)]
         expected += rows
         append_series_rows(store, "scores", spark.createDataFrame(rows, NUMBER_SERIES), tag=f"b{i}")
-    assert len(store.live_versions("scores")) <= 3
+    store.compact("scores", NUMBER_SERIES)
+    assert len(store.live_versions("scores")) == 1
     got = sorted(tuple(r) for r in store.read("scores", NUMBER_SERIES).collect())
     assert got == sorted(expected)
     june = store.read("scores", NUMBER_SERIES, where=F.col("ts_month") >= F.lit(dt.date(2026, 5, 1)))

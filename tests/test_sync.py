@@ -49,11 +49,12 @@ def test_second_pass_reads_from_cursor_minus_overlap(spark):
     src2 = src.with_(signals=signals_df(spark, SIGNALS_A + late))
     res = {r.entity: r for r in S.sync_pass(spark, store, src2, PRESET, entities=("scores",))}
     assert res["scores"].fetched == 4  # rows 8, 9, 19 and 20
-    assert res["scores"].written == 6
+    assert res["scores"].written == 2
     assert res["scores"].synced_to == ts("2026-05-11 10:30:00")
     # a third pass changes nothing
     res3 = {r.entity: r for r in S.sync_pass(spark, store, src2, PRESET, entities=("scores",))}
-    assert res3["scores"].written == 6
+    assert res3["scores"].written == 0
+    assert store.count("scores", S.NUMBER_SERIES) == 6
     latest = store.read("scores", S.NUMBER_SERIES).where(F.col("patient_id") == 1).orderBy(F.desc("ts")).first()
     assert latest.value == 9.0
 
@@ -62,7 +63,8 @@ def test_replay_without_cursors_changes_nothing(spark):
     src = fixture_a(spark)
     store, first = first_pass(spark, src, write_cursors=False)
     again = {r.entity: r for r in S.sync_pass(spark, store, src, PRESET)}
-    assert {e: r.written for e, r in again.items()} == {e: r.written for e, r in first.items()}
+    assert {e: r.written for e, r in again.items()} == dict.fromkeys(first, 0) | {"admissions": first["admissions"].written}
+    assert store.count("admissions", S.ADMISSIONS) == first["admissions"].written
 
 
 def test_undated_admission_is_not_added_twice(spark):
@@ -73,7 +75,7 @@ def test_undated_admission_is_not_added_twice(spark):
     src = src.with_(stays=stays.unionByName(extra))
     store, first = first_pass(spark, src, entities=("admissions",))
     again = S.sync_pass(spark, store, src, PRESET, entities=("admissions",))
-    assert again[0].written == first["admissions"].written
+    assert again[0].written == first["admissions"].written == store.count("admissions", S.ADMISSIONS)
 
 
 def test_empty_cohort_writes_nothing(spark):
@@ -127,9 +129,6 @@ def test_newcomers_get_their_whole_history(spark):
 
 
 def test_lookup_refresh_keeps_missing_codes(spark):
-    from tests.fixtures import UNITS_A
-    from wardflow.sources.tables import CARE_UNITS
-
     src = fixture_a(spark)
     store = new_store(spark)
     S.setup_lookups(spark, store, src, PRESET)
@@ -137,7 +136,6 @@ def test_lookup_refresh_keeps_missing_codes(spark):
     S.refresh_stored_lookup(store, "units", spark.createDataFrame([], "unit_id bigint, label string"))
     units = {r.unit_id: r.label for r in store.read("units", S.lookup_schema("units")).collect()}
     assert units == {1: "Unit A", 46: "Unit B new"}
-    assert spark.createDataFrame(UNITS_A, CARE_UNITS).count() == 4
 
 
 def test_stored_query_over_views(spark):
@@ -146,14 +144,47 @@ def test_stored_query_over_views(spark):
     assert df.first().n == 2
 
 
-def test_restrict_at_source_is_exact_either_way(spark):
-    from wardflow.sources.jdbc import jdbc_options, restrict_at_source
+def test_jdbc_options_of_a_partitioned_read():
+    from wardflow.sources.jdbc import jdbc_options
 
-    src = fixture_a(spark)
-    cohort = spark.createDataFrame([(1,), (3,)], "patient_id long")
-    small = restrict_at_source(src.signals, cohort, max_ids=5)
-    large = restrict_at_source(src.signals, cohort, max_ids=1)
-    assert sorted(r.src_seq for r in small.collect()) == sorted(r.src_seq for r in large.collect())
-    assert "In(patient_id" in small._jdf.queryExecution().executedPlan().toString() or small.count() == large.count()
     opts = jdbc_options("jdbc:example", "SELECT 1", partition_column="id", lower_bound=0, upper_bound=9, num_partitions=3)
     assert opts["dbtable"] == "(SELECT 1) src" and opts["numPartitions"] == "3"
+
+
+def test_quarantined_row_stays_after_its_patient_left_the_cohort(spark):
+    from tests.fixtures import STAYS_A, stays_df
+
+    extra = (9, 1, "1980-06-15", "Adler", "Alex", "C-102", "2026-05-12 09:00:00", 77, 13, 2)
+    src = fixture_a(spark).with_(stays=stays_df(spark, STAYS_A + [extra]))
+    store, _ = first_pass(spark, src, entities=("admissions",), on_orphan="quarantine")
+    others = src.with_(signals=src.signals.where("patient_id <> 1"))
+    S.sync_pass(spark, store, others, PRESET, entities=("admissions",), on_orphan="quarantine")
+    assert [r.patient_id for r in store.read("admissions_quarantine", S.QUARANTINE).collect()] == [1]
+
+
+def test_a_long_stay_patient_is_spread_over_tasks(spark):
+    from wardflow.operators.cohort import spread_over_time
+
+    rows = spark.range(20_000).selectExpr("1L AS patient_id", "timestamp_ntz'2026-01-01 00:00:00' + make_dt_interval(0, 0, 0, id) AS ts")
+    cohort = spark.createDataFrame([(1,), (2,)], "patient_id long")
+    old = {k: spark.conf.get(k) for k in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled", "spark.sql.shuffle.partitions")}
+    try:
+        for k, v in zip(old, ("-1", "false", "32"), strict=True):
+            spark.conf.set(k, v)
+        sizes = [r["count"] for r in spread_over_time(rows, cohort).groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for k, v in old.items():
+            spark.conf.set(k, v)
+    assert sum(sizes) == 20_000 and max(sizes) <= 5_000
+
+
+def test_filters_and_times_reject_near_misses(spark):
+    from wardflow.functions.filters import id_prefix, text_filter
+    from wardflow.functions.times import parse_offset_timestamp
+    from wardflow.operators.cohort import intersect_criteria
+
+    row = spark.createDataFrame([("  ", -123, "2026-05-02 10:00:00\n")], "t string, i long, at string").select(
+        text_filter("t", "blank"), text_filter("t", "not_blank"), id_prefix("i", "12"), parse_offset_timestamp("at")
+    ).first()
+    assert tuple(row) == (True, False, True, None)
+    assert intersect_criteria([]).count() == 0

@@ -2,7 +2,7 @@
 
     python -m wardflow lookups  --extracts DIR --store DIR
     python -m wardflow sync     --extracts DIR --store DIR [--on-orphan keep|quarantine|error] [--no-backfill]
-    python -m wardflow worklist --extracts DIR --store DIR --out DIR
+    python -m wardflow worklist --extracts DIR --store DIR --out DIR [--as-of YYYY-MM-DD]
     python -m wardflow edits    --extracts DIR --store DIR
 
 The session comes from the environment (``spark-submit`` settings); the store must be in a
@@ -12,6 +12,7 @@ folder every executor can reach.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import json
 
 from pyspark.sql import SparkSession
@@ -25,13 +26,13 @@ from wardflow.sources.store import Store
 from wardflow.sources.tables import load_sources
 
 
-
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="wardflow", description="Cohort screening jobs on Spark.")
     p.add_argument("command", choices=["lookups", "sync", "worklist", "edits"])
     p.add_argument("--extracts", required=True, help="folder of the warehouse extracts")
     p.add_argument("--store", required=True, help="folder of the registry store")
     p.add_argument("--out", help="output folder of the worklist export")
+    p.add_argument("--as-of", type=dt.date.fromisoformat, default=dt.date.today(), help="day on which ages are taken (default: today)")
     p.add_argument("--on-orphan", default="keep", choices=S.ORPHAN_MODES)
     p.add_argument("--no-backfill", action="store_true")
     p.add_argument("--large-cluster", action="store_true", help="apply the large-cluster shuffle and scan sizing")
@@ -56,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         if not args.out:
             raise SystemExit("--out is required for worklist")
         decisions = store.read("decisions", S.DECISIONS) if store.exists("decisions") else load_decisions(src.decisions)
-        wl = W.worklist(W.overview(S.read_stored(store, preset), preset.as_of), decisions)
+        wl = W.worklist(W.overview(S.read_stored(store, preset), args.as_of), decisions)
         wl.write.mode("errorifexists").parquet(args.out)
         print(json.dumps(W.decision_counts(spark.read.parquet(args.out)).first().asDict()))
     elif args.command == "edits":

@@ -1,7 +1,7 @@
 """Column filters of the review lists, as predicates Catalyst can push and fuse.
 
 Text matching ignores case by lower-casing both sides with Spark's ``lower`` (the Unicode
-default mapping). Text is neither trimmed nor normalized: a decomposed umlaut differs from a
+default mapping). Apart from the blank filters, text is neither trimmed nor normalized: a decomposed umlaut differs from a
 precomposed one, just as the review screen compares them.
 """
 
@@ -43,9 +43,9 @@ def text_filter(column: Column | str, op: str, value: str | None = None, *, null
     if op == "ends_with":
         return F.coalesce(F.endswith(cell, needle), F.lit(False))
     if op == "blank":
-        return F.coalesce(c, F.lit("")) == F.lit("")
+        return F.trim(F.coalesce(c, F.lit(""))) == F.lit("")
     if op == "not_blank":
-        return F.coalesce(c, F.lit("")) != F.lit("")
+        return F.trim(F.coalesce(c, F.lit(""))) != F.lit("")
     raise ValueError(f"unknown text filter {op!r}; expected one of {TEXT_OPS}")
 
 
@@ -77,8 +77,8 @@ def date_after(column: Column | str, day: dt.date) -> Column:
 
 
 def id_prefix(column: Column | str, prefix: str) -> Column:
-    """An integer id whose decimal digits start with ``prefix``."""
-    return F.coalesce(F.startswith(_col(column).cast("string"), F.lit(prefix)), F.lit(False))
+    """An integer id whose decimal digits, without a sign, start with ``prefix``."""
+    return F.coalesce(F.startswith(F.ltrim(_col(column).cast("string"), F.lit("-")), F.lit(prefix)), F.lit(False))
 
 
 def any_of(predicates: Iterable[Column]) -> Column:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 # fraction of 1 to 9 digits, optionally a blank and a UTC offset.
 OFFSET_TIMESTAMP_PATTERN = (
     r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[ T]([0-9]{2}:[0-9]{2}:[0-9]{2})"
-    r"(\.[0-9]{1,9})?( [+-][0-9]{2}:[0-9]{2})?$"
+    r"(\.[0-9]{1,9})?( [+-][0-9]{2}:[0-9]{2})?\z"
 )
 
 
@@ -61,11 +61,6 @@ def parse_offset_timestamp(text: Column | str) -> Column:
     return F.when(matched, wall.try_cast("timestamp_ntz"))
 
 
-def parse_timestamp(text: Column | str) -> Column:
-    """Lenient ISO parse of a timestamp held as text; bad input becomes NULL."""
-    return _col(text).try_cast("timestamp_ntz")
-
-
 def _pad(c: Column, width: int) -> Column:
     return F.lpad(c.cast("string"), width, "0")
 

@@ -12,10 +12,10 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardflow.functions.times import ntz_literal
+from wardflow.functions.times import cut_to_second, ntz_literal
 from wardflow.presets import CohortRules
 
 ID = "patient_id"
@@ -53,7 +53,7 @@ def intersect_criteria(criteria: Sequence[DataFrame]) -> DataFrame:
     """Patients in every criterion. Each criterion is tested on its own rows, so date and unit
     may match different admissions. No criteria gives an empty cohort."""
     if not criteria:
-        raise ValueError("a cohort needs at least one criterion")
+        return SparkSession.active().createDataFrame([], f"{ID} long")
     return reduce(lambda a, b: a.join(b, ID, "left_semi"), criteria)
 
 
@@ -72,6 +72,19 @@ def select_cohort(stays: DataFrame, signals: DataFrame, rules: CohortRules) -> D
     return intersect_criteria([c["since"], c["in_units"], c["has_code"]])
 
 
+#: Parts into which the rows of each patient are dealt for a join with the cohort.
+SPREAD = 32
+
+
+def spread_over_time(rows: DataFrame, cohort: DataFrame, ts: str = "ts") -> DataFrame:
+    """Semi join of a time series with the cohort that deals each patient's rows over ``SPREAD``
+    parts by their second, so that a long-stay patient is never gathered in one task. Rows keep
+    the column ``spread``, which is the same for all rows of a (patient, second)."""
+    members = cohort.select(ID, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"))
+    second = F.pmod(F.xxhash64(cut_to_second(ts)), F.lit(SPREAD)).cast("int")
+    return rows.withColumn("spread", second).join(members, [ID, "spread"], "left_semi")
+
+
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame | None, key: str = ID) -> DataFrame:
     """Semi join: rows whose ``key`` is a cohort member. ``None`` means no restriction;
     an empty cohort gives no rows. Rows with a NULL key never qualify."""

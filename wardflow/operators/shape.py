@@ -32,9 +32,10 @@ def stored_series_form(rows: DataFrame, spec: SeriesSpec) -> DataFrame:
     return rows.select("patient_id", cut_to_second("ts").alias("ts"), value, "src_seq")
 
 
-def split_signals(signals: DataFrame, specs: Sequence[SeriesSpec]) -> DataFrame:
+def split_signals(signals: DataFrame, specs: Sequence[SeriesSpec], *more: str) -> DataFrame:
     """Long form of several series in one pass over the fact table: series, src_seq,
-    patient_id, ts (cut), code (coded series) and value (numeric series)."""
+    patient_id, ts (cut), code (coded series) and value (numeric series), then ``more`` columns
+    as they are."""
     by_param = {s.parameter: s for s in specs}
     series_name = reduce(
         lambda acc, s: acc.when(F.col("parameter_id") == s.parameter, F.lit(s.name)),
@@ -50,6 +51,7 @@ def split_signals(signals: DataFrame, specs: Sequence[SeriesSpec]) -> DataFrame:
         cut_to_second("ts").alias("ts"),
         F.when(F.col("parameter_id").isin(coded), F.col("text_id")).alias("code"),
         F.when(F.col("parameter_id").isin(numeric), plain_number("value")).alias("value"),
+        *more,
     )
 
 

@@ -70,14 +70,14 @@ latest_adm AS (SELECT * FROM (
     FROM admissions a) WHERE rn = 1),
 latest_score AS (SELECT patient_id, arg_max(value, ts) FILTER (WHERE value IS NOT NULL) AS score,
                         max(ts) AS score_at FROM scores GROUP BY patient_id),
-latest_gc AS (SELECT c.patient_id, c.ts, c.text_id, m.label FROM general_consents c
-              JOIN (SELECT patient_id, max(ts) AS mts FROM general_consents GROUP BY patient_id) l
-                ON c.patient_id = l.patient_id AND c.ts = l.mts
-              LEFT JOIN gc_codes m ON c.text_id = m.text_id),
-latest_uc AS (SELECT c.patient_id, c.ts, c.text_id, m.label FROM unit_consents c
-              JOIN (SELECT patient_id, max(ts) AS mts FROM unit_consents GROUP BY patient_id) l
-                ON c.patient_id = l.patient_id AND c.ts = l.mts
-              LEFT JOIN uc_codes m ON c.text_id = m.text_id),
+latest_gc AS (
+    SELECT patient_id, ts, text_id, (SELECT any_value(label) FROM gc_codes k WHERE k.text_id = newest.text_id) AS label
+    FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY ts DESC) AS age_rank FROM general_consents) newest
+    WHERE age_rank = 1),
+latest_uc AS (
+    SELECT patient_id, ts, text_id, (SELECT any_value(label) FROM uc_codes k WHERE k.text_id = newest.text_id) AS label
+    FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY ts DESC) AS age_rank FROM unit_consents) newest
+    WHERE age_rank = 1),
 overview AS (
     SELECT p.patient_id, p.birth_date, p.last_name, p.first_name, a.case_no, a.bed_id,
            u.label AS unit, s.label AS status, ls.score, ls.score_at,

@@ -230,7 +230,7 @@ def advance_cursors(spark: SparkSession, sf_dir: str) -> DataFrame:
     store = _new_store(spark, "advance-cursors")
     S.setup_lookups(spark, store, src, PRESET)
     S.seed_cursors(spark, store, src.cursors)
-    S.sync_pass(spark, store, src, PRESET, entities=tuple(s.name for s in PRESET.series))
+    S.sync_pass(spark, store, src, PRESET, entities=tuple(s.name for s in PRESET.series), backfill=False)
     return S.cursor_table(store)
 
 
@@ -365,6 +365,12 @@ def worklist(spark: SparkSession, sf_dir: str) -> DataFrame:
     return W.worklist(ov, src.decisions)
 
 
+def _reviewed(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Overview rows with their decisions, without positions."""
+    ov, src = _overview(spark, sf_dir)
+    return W.attach_decisions(ov, src.decisions)
+
+
 def _lists(spark: SparkSession, sf_dir: str) -> DataFrame:
     return W.with_bucket(worklist(spark, sf_dir))
 
@@ -400,7 +406,7 @@ def pending_id_prefix(spark: SparkSession, sf_dir: str, prefix: str = "1000012")
 
 def decided_name_contains(spark: SparkSession, sf_dir: str, text: str = "mann") -> DataFrame:
     """Decided rows whose last name contains ``text``, case ignored."""
-    wl = _lists(spark, sf_dir)
+    wl = W.with_bucket(_reviewed(spark, sf_dir))
     pred = all_of([F.col("bucket").isin("included", "excluded"), text_filter("last_name", "contains", text)])
     return wl.where(pred).select(ID, "last_name", "decision", "bucket")
 
@@ -434,7 +440,7 @@ def combined_filter(
 
 def decided_view(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The decided lists narrowed to id, case number, names and decision."""
-    return W.decided_view(worklist(spark, sf_dir))
+    return W.decided_view(_reviewed(spark, sf_dir))
 
 
 def order_by_unit_age(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -28,9 +28,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from wardflow.functions.times import cut_datetime, month_start, ntz_literal
-from wardflow.operators.cohort import select_cohort
+from wardflow.operators.cohort import select_cohort, spread_over_time
 from wardflow.operators.lookups import code_lookup, refresh_lookup, static_lookup, unit_lookup
-from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, last_per_key, upsert
+from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, last_per_key, new_keys_only, upsert
 from wardflow.operators.shape import admission_rows, demographic_rows, plain_number, split_signals, stored_series_form
 from wardflow.operators.worklist import StoredTables
 from wardflow.presets import Preset, SeriesSpec
@@ -221,11 +221,17 @@ def extract_series_set(
         if cutoffs.get(spec.name) is not None:
             c = c & (F.col("ts") > ntz_literal(cutoffs[spec.name]))
         conds = c if conds is None else conds | c
-    recent = rows.where(conds).join(cohort, ID, "left_semi")
+    recent = spread_over_time(rows.where(conds), cohort).drop("spread")
     if newcomers is None:
         return recent
-    old = recent.join(newcomers, [ID, "__entity"], "left_anti")
-    return old.unionByName(rows.join(newcomers, [ID, "__entity"], "left_semi"))
+    whole = None
+    for spec in specs:
+        members = newcomers.where(F.col("__entity") == spec.name)
+        own = spread_over_time(rows.where(F.col("parameter_id") == spec.parameter), members)
+        whole = own if whole is None else whole.unionByName(own)
+    # Rows of newcomers after the cutoff come twice here, and once out of it.
+    keys = ["__entity", ID, "ts", "src_seq"]
+    return new_keys_only(recent, whole, keys, null_equal=True).unionByName(whole.drop("spread"))
 
 
 # -- one pass ------------------------------------------------------------------------
@@ -233,8 +239,8 @@ def extract_series_set(
 
 @dataclass
 class EntityResult:
-    """What one pass did for one entity; ``written`` is the stored table's row count after the
-    pass (``None`` when the pass was asked not to count)."""
+    """What one pass did for one entity; ``written`` is the number of rows it added or, for
+    admissions, added or overwrote (``None`` when the pass was asked not to count)."""
 
     entity: str
     fetched: int
@@ -320,8 +326,8 @@ def sync_pass(
         cursors = read_cursors(store)
         schemas = {e: entity_schema(e, preset) for e in entities}
         if cohort.isEmpty():
-            counts = _counts(spark, store, schemas) if count_written else {}
-            return [EntityResult(e, 0, counts.get(e), cursors.get(e)) for e in entities]
+            return [EntityResult(e, 0, 0 if count_written else None, cursors.get(e)) for e in entities]
+        before = _counts(spark, store, schemas) if count_written else {}
         fetched: dict[str, int] = {}
         synced: dict[str, dt.datetime | None] = {e: None for e in entities}
         lookups = read_lookups(store)
@@ -336,6 +342,9 @@ def sync_pass(
                     tasks.append(lambda: _sync_patients(store, stays))
                 if "admissions" in entities:
                     fetched["admissions"] = n_stays
+                    if count_written and before["admissions"]:
+                        old = store.read("admissions", ADMISSIONS)
+                        before["admissions"] = new_keys_only(old, admission_rows(stays), [ID, "admitted_at"], null_equal=True).count()
                     tasks.append(lambda: _sync_admissions(store, stays, lookups, on_orphan))
                 run_concurrently(tasks)
             finally:
@@ -359,9 +368,9 @@ def sync_pass(
         if "admissions" in entities:
             series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series if store.exists(s.name)}
             report = _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups)
-            store.replace("orphans", report.coalesce(1))
-        counts = _counts(spark, store, schemas) if count_written else {}
-        return [EntityResult(e, fetched[e], counts.get(e), synced[e]) for e in entities]
+            store.replace("orphans", report)
+        after = _counts(spark, store, schemas) if count_written else {}
+        return [EntityResult(e, fetched[e], after[e] - before[e] if count_written else None, synced[e]) for e in entities]
     finally:
         if own_cache:
             cohort.unpersist()
@@ -407,7 +416,9 @@ def _sync_admissions(store: Store, stays: DataFrame, lookups: dict[str, DataFram
             store.replace("admissions", table)
         else:
             store.replace("admissions", flagged.where(F.col("reason") == "").select(*ADMISSIONS.fieldNames()))
-            store.replace("admissions_quarantine", bad.select(*QUARANTINE.fieldNames()))
+            # Rows set aside before stay until the same admission is loaded again.
+            aside = new_keys_only(store.read("admissions_quarantine", QUARANTINE), flagged, [ID, "admitted_at"], null_equal=True)
+            store.replace("admissions_quarantine", aside.unionByName(bad.select(*QUARANTINE.fieldNames())))
     finally:
         flagged.unpersist()
 
@@ -454,7 +465,7 @@ def _sync_series(
             st = stats.get(spec.name)
             n, hi, lo = (st["n"], st["hi"], st["lo"]) if st else (0, None, None)
             if lo is not None:
-                writes.append(lambda spec=spec, n=n, lo=lo: _append_series(store, fetched, spec, n, lo))
+                writes.append(lambda spec=spec, lo=lo: _append_series(store, fetched, spec, lo))
             old = cursors.get(spec.name)
             new_cursor = old if hi is None else (hi if old is None else max(old, hi))
             out[spec.name] = (n, new_cursor)
@@ -470,19 +481,19 @@ def _sync_series(
             state = spark.createDataFrame(state_rows, STATE)
             for m in members:
                 state = state.unionByName(m)
-            store.append("sync_state", state.coalesce(1))
+            store.append("sync_state", state)
         return out
     finally:
         fetched.unpersist()
 
 
-def _append_series(store: Store, fetched: DataFrame, spec: SeriesSpec, n: int, lo: dt.datetime) -> None:
+def _append_series(store: Store, fetched: DataFrame, spec: SeriesSpec, lo: dt.datetime) -> None:
     """Insert the fetched rows of one series whose key is not stored yet."""
     schema = series_schema(spec)
     rows = fetched.where((F.col("__entity") == spec.name) & F.col("ts").isNotNull())
     batch = stored_series_form(rows, spec)
     if store.exists(spec.name):
-        stored = stored_candidates(store, spec.name, schema, batch, lo, n)
+        stored = stored_candidates(store, spec.name, schema, lo)
         new = insert_if_absent(batch, stored, [ID, "ts"])
     else:
         new = first_per_key(batch, [ID, "ts"])
@@ -492,7 +503,7 @@ def _append_series(store: Store, fetched: DataFrame, spec: SeriesSpec, n: int, l
 def append_series_rows(store: Store, name: str, rows: DataFrame, tag: str | None = None) -> None:
     """Append stored-form series rows, partitioned by month and sorted by time in each file,
     so that a time filter skips whole months and, within one, row groups."""
-    rows = rows.withColumn(SERIES_PARTITION, month_start("ts")).sortWithinPartitions("ts")
+    rows = rows.withColumn(SERIES_PARTITION, month_start("ts")).sortWithinPartitions(SERIES_PARTITION, "ts")
     store.append(name, rows, tag=tag, partition_by=[SERIES_PARTITION])
 
 
@@ -510,28 +521,16 @@ def run_concurrently(tasks: list) -> None:
         raise errors[0]
 
 
-# Largest batch whose keys are broadcast to pre-filter the stored rows (measured row count).
-BROADCAST_BATCH_ROWS = 2_000_000
-
-
-def stored_candidates(
-    store: Store, name: str, schema: T.StructType, batch: DataFrame, lo: dt.datetime, batch_rows: int
-) -> DataFrame:
+def stored_candidates(store: Store, name: str, schema: T.StructType, lo: dt.datetime) -> DataFrame:
     """The stored rows a batch can collide with.
 
     Only stored keys at or after the batch's first second can match: month folders before it
     are pruned, and within a month the files are sorted by time, so Parquet statistics skip
-    older row groups. When the batch is known to be small its keys are broadcast and the
-    stored rows are semi-joined against them where they are scanned, so the large stored side
-    is never shuffled.
+    older row groups.
     """
     first = cut_datetime(lo)
     month = F.col(SERIES_PARTITION) >= F.lit(first.date().replace(day=1))
-    stored = store.read(name, schema, where=month).where(F.col("ts") >= ntz_literal(first))
-    if batch_rows <= BROADCAST_BATCH_ROWS:
-        keys = batch.select(ID, "ts").distinct()
-        stored = stored.join(F.broadcast(keys), [ID, "ts"], "left_semi")
-    return stored
+    return store.read(name, schema, where=month).where(F.col("ts") >= ntz_literal(first))
 
 
 def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame:
@@ -556,11 +555,11 @@ def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredT
     # the criteria are computed once per query.
     cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
     stays = sources.stays.join(cohort, ID, "left_semi")
-    signals = sources.signals.where(
+    signals = spread_over_time(sources.signals.where(
         F.col("parameter_id").isin([s.parameter for s in preset.series]) & F.col("ts").isNotNull()
-    ).join(cohort, ID, "left_semi")
+    ), cohort)
     # All series in long form, de-duplicated together: one scan and one shuffle serve them all.
-    firsts = first_per_key(split_signals(signals, preset.series), ["series", ID, "ts"])
+    firsts = first_per_key(split_signals(signals, preset.series, "spread"), ["series", ID, "ts", "spread"])
     series = {}
     for spec in preset.series:
         value = F.col("code").alias("text_id") if spec.kind == "code" else F.col("value")
@@ -647,7 +646,13 @@ def sync_arrivals(
             rows = arrived(batch.signals, landed.signals, spec.name)
             rows = rows.where((F.col("parameter_id") == spec.parameter) & F.col("ts").isNotNull())
             schema = series_schema(spec)
-            new = insert_if_absent(stored_series_form(rows, spec), store.read(spec.name, schema), [ID, "ts"])
+            lo = rows.agg(F.min("ts")).first()[0]
+            if lo is None:
+                new = spark.createDataFrame([], schema)
+            elif store.exists(spec.name):
+                new = insert_if_absent(stored_series_form(rows, spec), stored_candidates(store, spec.name, schema, lo), [ID, "ts"])
+            else:
+                new = first_per_key(stored_series_form(rows, spec), [ID, "ts"])
             append_series_rows(store, spec.name, new.select(*schema.fieldNames()), tag=tag)
         if not store.has_tag("sync_state", state_tag):
             parts = [
@@ -657,7 +662,7 @@ def sync_arrivals(
             state = parts[0]
             for p in parts[1:]:
                 state = state.unionByName(p)
-            store.append("sync_state", state.coalesce(1), tag=state_tag)
+            store.append("sync_state", state, tag=state_tag)
     finally:
         if own:
             cohort.unpersist()

@@ -3,17 +3,13 @@
 A source query runs on the database; Spark splits it into ``num_partitions`` range scans on
 an integer column and reads times as ``timestamp_ntz`` (wall clock, no zone shift). Filters
 on the returned DataFrame are pushed into the database's WHERE clause where the dialect
-allows. A join is never pushed into a JDBC scan, so the cohort is sent as an id list only
-when it is small; a larger cohort is applied with a semi join after the read.
+allows. A join is never pushed into a JDBC scan: restrict the rows to a cohort with a semi join
+after the read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest cohort sent to the database as an IN list; beyond it the semi join restricts rows.
-MAX_PUSHED_IDS = 5_000
 
 
 def jdbc_options(
@@ -50,13 +46,3 @@ def jdbc_options(
 def source_scan(spark: SparkSession, url: str, query: str, **kw) -> DataFrame:
     """Run ``query`` on the source database and return its rows as a DataFrame."""
     return spark.read.format("jdbc").options(**jdbc_options(url, query, **kw)).load()
-
-
-def restrict_at_source(df: DataFrame, cohort: DataFrame, key: str = "patient_id", max_ids: int = MAX_PUSHED_IDS) -> DataFrame:
-    """Rows of cohort patients. A cohort of at most ``max_ids`` ids travels to the database as
-    an IN list (only that bounded list reaches the driver); a larger one is applied by a semi
-    join, so the result is exact either way. An empty cohort gives no rows."""
-    ids = [r[0] for r in cohort.select(key).where(F.col(key).isNotNull()).limit(max_ids + 1).collect()]
-    if len(ids) <= max_ids:
-        return df.where(F.col(key).isin(ids))
-    return df.join(cohort.select(key), key, "left_semi")

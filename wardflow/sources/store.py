@@ -26,7 +26,7 @@ from pyspark.sql import types as T
 
 from wardflow.session import ensure_checkpoint_dir
 
-_VERSION = re.compile(r"^(\d{6})\.(base|delta)(?:-(.+))?$")
+_VERSION = re.compile(r"^(\d{6,})\.(base|delta)(?:-(.+))?$")
 _MARKER = "_partitioned_by__"
 # Types a partition column may have, by their simple names.
 _TYPES = {"date": T.DateType(), "string": T.StringType(), "bigint": T.LongType(), "int": T.IntegerType()}
@@ -45,10 +45,9 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
 class Store:
     """Keyed tables under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, max_deltas: int = 64):
+    def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.max_deltas = max_deltas
         jvm = spark.sparkContext._jvm
         self._Path = jvm.org.apache.hadoop.fs.Path
         conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -165,24 +164,19 @@ class Store:
         return self._write(name, df, "base", None, partition_by)
 
     def append(self, name: str, df: DataFrame, tag: str | None = None, partition_by: list[str] | None = None) -> str:
-        """Append rows as a new delta version.
+        """Append rows as a new delta version. What is stored already is not rewritten; fold the
+        versions with ``compact`` when convenient."""
+        return self._write(name, df, "delta", tag, partition_by)
 
-        Once a table has more than ``max_deltas`` live versions it is folded into a new base,
-        so that long-running streams keep reads to a bounded number of folders.
-        """
-        path = self._write(name, df, "delta", tag, partition_by)
-        live = self.live_versions(name)
-        if len(live) > self.max_deltas:
-            parts = [f.name for f in self.partition_fields(name)]
-            schema = T.StructType([f for f in df.schema.fields if f.name not in parts] + self.partition_fields(name))
-            self.replace(name, self.read(name, schema), partition_by or parts or None)
-        return path
-
-    def compact(self, name: str, schema: T.StructType, partition_by: list[str] | None = None) -> str | None:
-        """Fold the deltas into one new base, so that reads list fewer folders."""
+    def compact(self, name: str, schema: T.StructType) -> str | None:
+        """Fold the versions into one new base, partitioned as before, so that reads list fewer
+        folders."""
         if len(self.live_versions(name)) <= 1:
             return None
-        return self.replace(name, self.read(name, schema), partition_by)
+        parts = [f for f in self.partition_fields(name) if f.name not in schema.fieldNames()]
+        rows = self.read(name, T.StructType([*schema.fields, *parts]))
+        names = [f.name for f in self.partition_fields(name)]
+        return self.replace(name, rows.sortWithinPartitions(*names) if names else rows, names or None)
 
     def count(self, name: str, schema: T.StructType) -> int:
         return self.read(name, schema).count()
