@@ -14,6 +14,7 @@ returns both stretches, and their bytes are compared at the end.
 from __future__ import annotations
 
 import gc
+import time
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -72,9 +73,11 @@ def _entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _free_shuffles(spark: SparkSession) -> None:
     """Let Spark remove shuffle files of finished steps now: it does so once the driver's garbage
-    is collected."""
-    gc.collect()
-    spark.sparkContext._jvm.System.gc()
+    is collected. The first round frees what Python holds of the plans, the second the plans."""
+    for _ in range(2):
+        gc.collect()
+        spark.sparkContext._jvm.System.gc()
+        time.sleep(1)
 
 
 class SuffixLevels:
