@@ -25,6 +25,8 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK = 1 << 18
 #: A new archive begins after so many compressed bytes.
 ARCHIVE_BYTES = 64 << 20
+#: Tasks that archives are dealt to for reading, at most.
+MOST_READERS = 10_000
 
 RECORDS = "page_id long, url string, payload_bytes long, payload_digest string, record_type string, refers_to long, payload binary"
 
@@ -155,4 +157,5 @@ def read_archives(archives: DataFrame, payload: bool = True) -> DataFrame:
                 if rows:
                     yield pack(rows)
 
-    return archives.select("path").repartition("path").mapInArrow(run, schema)
+    # A number given here keeps Spark from putting many short rows, each a whole archive, into one task.
+    return archives.select("path").repartition(max(1, min(archives.count(), MOST_READERS)), "path").mapInArrow(run, schema)
