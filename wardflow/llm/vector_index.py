@@ -24,7 +24,7 @@ from wardflow.llm.staging import Staging
 #: Vectors the index is fitted on, at most.
 SAMPLE_ROWS = 16_384
 MOST_LISTS = 1_024
-CODES = 256
+CODES = 64
 PARTS = 16
 #: How far beyond a list's border a similar vector is looked for, in standard deviations of a
 #: link of the largest length in a random direction.
@@ -89,15 +89,16 @@ class VectorIndex:
         rest, parts = indexed - self.centroids[place], np.array_split(np.arange(indexed.shape[1]), len(self.books))
         codes = [nearest(rest[:, p], book) for p, book in zip(parts, self.books, strict=True)]
         lost = np.sqrt(sum(np.square(rest[:, p] - book[c]).sum(1) for p, book, c in zip(parts, self.books, codes, strict=True)))
-        limit = np.square(self.reach + lost + 1e-6)  # no link is farther than this from its code
-        step = max(1, (4 << 20) // max(1, len(indexed)))
+        limit = np.square(self.reach + lost + 1e-3)[:, None]  # no link is farther than this from its code
+        step = max(1, (1 << 19) // max(1, len(indexed)))
+        coded = np.square(np.hstack([book[c] for book, c in zip(self.books, codes, strict=True)])).sum(1)[:, None]
         for at in range(0, len(queries), step):
-            x = queries[at : at + step] - self.centroids[place]
-            far = np.zeros((len(x), len(indexed)))
+            x = (queries[at : at + step] - self.centroids[place]).astype(np.float32)
+            shared = np.zeros((len(indexed), len(x)), np.float32)
             for p, book, code in zip(parts, self.books, codes, strict=True):
-                table = np.square(x[:, p]).sum(1)[:, None] - 2 * x[:, p] @ book.T + np.square(book).sum(1)
-                far += table[:, code]
-            q, y = np.nonzero(far <= limit)
+                shared += (book.astype(np.float32) @ x[:, p].T)[code]
+            # |x - y|^2 = |x|^2 + |y|^2 - 2xy, where the tables give xy
+            y, q = np.nonzero(shared >= ((coded - limit) / 2 + np.square(x).sum(1) / 2).astype(np.float32))
             good = [np.einsum("ij,ij->i", queries[at + q[i : i + 65536]], indexed[y[i : i + 65536]]) >= self.least for i in range(0, len(q), 65536)]
             keep = np.concatenate(good) if good else np.zeros(0, bool)
             yield at + q[keep], y[keep]
