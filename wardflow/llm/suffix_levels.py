@@ -105,14 +105,12 @@ class SuffixLevels:
         if last:
             out = self.staging.write(rows.where(found).select("seed", "doc", "at", repeat.alias("repeat")), "suffix-matches")
         else:
-            merged, size = [], 1
+            size = 1
             while self.levels and self.levels[-1][0] == size:
-                merged.append(self.levels.pop())
+                self.levels.pop()  # its files stay: they hold the matches of its batches too
                 size *= 2
             kept = (F.col("place") == 1) & ((F.col("level") == -1) | (F.col("level") >= len(self.levels)))
             scan = self.staging.write(rows.where(found | kept).select("seed", "whole", "doc", "at", repeat.alias("repeat"), found.alias("found"), kept.alias("kept")), "suffix-level")
-            for _, level in merged:
-                self.staging.drop(level)
             self.levels.append((size, scan.where("kept").select("seed", "whole", "doc", "at")))
             out = scan.where("found").select("seed", "doc", "at", "repeat")
         return out
