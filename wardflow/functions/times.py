@@ -100,3 +100,14 @@ def wall_clock_instant(ts: Column | str) -> Column:
         + (F.extract(F.lit("SECOND"), ts) * 1_000_000).cast("long")
     )
     return F.timestamp_micros(micros)
+
+
+def seconds_between(start: Column | str, end: Column | str) -> Column:
+    """Whole seconds from one wall-clock time to another, both cut to seconds; computed from
+    fields, so that no daylight-saving jump counts."""
+
+    def of_day(ts: Column) -> Column:
+        return F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
+
+    start, end = _col(start), _col(end)
+    return F.datediff(F.to_date(end), F.to_date(start)).cast("long") * 86400 + of_day(end) - of_day(start)

@@ -76,13 +76,14 @@ def select_cohort(stays: DataFrame, signals: DataFrame, rules: CohortRules) -> D
 SPREAD = 32
 
 
-def spread_over_time(rows: DataFrame, cohort: DataFrame, ts: str = "ts") -> DataFrame:
-    """Semi join of a time series with the cohort that deals each patient's rows over ``SPREAD``
+def spread_over_time(rows: DataFrame, cohort: DataFrame, ts: str = "ts", how: str = "left_semi") -> DataFrame:
+    """Join of a time series with the cohort (``how``: a semi join, or an inner join that adds
+    the cohort's other columns) that deals each patient's rows over ``SPREAD``
     parts by their second, so that a long-stay patient is never gathered in one task. Rows keep
     the column ``spread``, which is the same for all rows of a (patient, second)."""
-    members = cohort.select(ID, F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"))
+    members = cohort.select("*", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"))
     second = F.pmod(F.xxhash64(cut_to_second(ts)), F.lit(SPREAD)).cast("int")
-    return rows.withColumn("spread", second).join(members, [ID, "spread"], "left_semi")
+    return rows.withColumn("spread", second).join(members, [ID, "spread"], how)
 
 
 def restrict_to_cohort(df: DataFrame, cohort: DataFrame | None, key: str = ID) -> DataFrame:

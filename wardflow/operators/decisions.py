@@ -47,3 +47,27 @@ def save_decisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
     new = changes.select(ID, F.coalesce(F.col("decision"), F.lit(DECISION_PENDING)).alias("decision"))
     kept = load_decisions(stored).join(new.select(ID), ID, "left_anti")
     return kept.unionByName(new)
+
+
+def decision_states(decisions: DataFrame, edits: DataFrame) -> DataFrame:
+    """Every state a patient's decision has had: patient_id, version (0 before any edit),
+    decision, the edit that opened the state (from_seq, changed_at, editor) and the one that
+    ended it (to_seq, NULL for the current state). Edits count in ``edit_seq`` order; one that
+    leaves the decision exactly as it is opens no state."""
+    opened = ["edit_seq", "edited_at", "editor"]
+    counted = counted_edits(edits).select(ID, F.coalesce("new_value", F.lit(DECISION_PENDING)).alias("decision"), *opened)
+    stored = load_decisions(decisions)
+    unseen = counted.select(ID).distinct().join(stored, ID, "left_anti").withColumn("decision", F.lit(DECISION_PENDING))
+    taken = stored.unionByName(unseen).unionByName(counted, allowMissingColumns=True)
+    by_arrival = Window.partitionBy(ID).orderBy(F.col("edit_seq").asc_nulls_first())
+    before = F.lag("decision").over(by_arrival)
+    states = taken.withColumn("before", before).where(F.col("before").isNull() | (F.col("before") != F.col("decision")))
+    return states.select(
+        ID,
+        (F.row_number().over(by_arrival) - 1).cast("long").alias("version"),
+        "decision",
+        F.col("edit_seq").alias("from_seq"),
+        F.col("edited_at").alias("changed_at"),
+        "editor",
+        F.lead("edit_seq").over(by_arrival).alias("to_seq"),
+    )

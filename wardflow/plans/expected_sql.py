@@ -309,3 +309,63 @@ flagged AS (
                     THEN 'unlabelled status' END) AS reason
     FROM admissions a)
 SELECT * FROM flagged WHERE reason <> ''"""
+
+DECISION_HISTORY = """
+WITH edits AS (SELECT patient_id, coalesce(new_value, '') AS decision, edit_seq, edited_at, editor
+               FROM decision_edits WHERE field = 'decision'),
+taken AS (
+    SELECT patient_id, coalesce(decision, '') AS decision, NULL AS edit_seq, NULL AS edited_at, NULL AS editor
+    FROM registry_decisions
+    UNION ALL SELECT DISTINCT patient_id, '', NULL, NULL, NULL FROM edits
+    WHERE patient_id NOT IN (SELECT patient_id FROM registry_decisions)
+    UNION ALL SELECT * FROM edits),
+compared AS (SELECT *, lag(decision) OVER (PARTITION BY patient_id ORDER BY edit_seq NULLS FIRST) AS before FROM taken)
+SELECT patient_id, row_number() OVER w - 1 AS version, decision, edit_seq AS from_seq, edited_at AS changed_at, editor,
+       lead(edit_seq) OVER w AS to_seq
+FROM compared WHERE before IS DISTINCT FROM decision
+WINDOW w AS (PARTITION BY patient_id ORDER BY edit_seq NULLS FIRST)"""
+
+_FURTHER = """
+further AS (SELECT * FROM (
+    SELECT parameter_id, patient_id, date_trunc('second', ts) AS ts, CAST(value AS DOUBLE) AS value, text_id,
+           row_number() OVER (PARTITION BY parameter_id, patient_id, date_trunc('second', ts) ORDER BY src_seq) AS rn
+    FROM signals WHERE ts IS NOT NULL AND patient_id IN (SELECT patient_id FROM cohort)) WHERE rn = 1)"""
+
+DECLARED_SERIES_SYNC = f"""WITH {_COHORT}, {_FURTHER}
+SELECT parameter_id, patient_id, max(ts) AS ts, arg_max(value, ts) FILTER (WHERE value IS NOT NULL) AS value,
+       CAST(NULL AS BIGINT) AS text_id, CAST(NULL AS VARCHAR) AS label
+FROM further WHERE parameter_id IN (1101, 1102, 1103, 1104, 1105, 1106, 2201, 2202) GROUP BY parameter_id, patient_id
+UNION ALL
+SELECT 25671, patient_id, ts, NULL, text_id,
+       (SELECT min(label) FROM code_texts c WHERE c.parameter_id = 25671 AND c.text_id = newest.text_id)
+FROM (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY ts DESC) AS age_rank
+      FROM further WHERE parameter_id = 25671) newest WHERE age_rank = 1"""
+
+STORED_QUERY = f"""WITH {_STORED}
+SELECT unit_id, (SELECT label FROM units u WHERE u.unit_id = a.unit_id) AS unit, count(*) AS admissions,
+       count(DISTINCT patient_id) AS patients,
+       count(DISTINCT patient_id) FILTER (WHERE patient_id IN (SELECT patient_id FROM scores WHERE value <= 8)) AS severe,
+       count(DISTINCT patient_id) FILTER (
+           WHERE patient_id IN (SELECT patient_id FROM registry_decisions WHERE decision = 'Ja')) AS included
+FROM admissions a GROUP BY unit_id"""
+
+DAILY_READINGS = f"""WITH {_COHORT}, {_FURTHER}
+SELECT patient_id, parameter_id, CAST(ts AS DATE) AS day, count(*) AS readings, min(value) AS lowest,
+       max(value) AS highest, avg(value) AS mean, arg_max(value, ts) AS last_value
+FROM further WHERE parameter_id NOT IN (10480, 25583, 25671) AND value IS NOT NULL
+GROUP BY patient_id, parameter_id, CAST(ts AS DATE)"""
+
+ADMISSION_SEVERITY = f"""WITH {_STORED}
+SELECT a.patient_id, a.admitted_at, any_value(a.unit_id) AS unit_id, count(s.ts) AS readings,
+       arg_min(s.value, s.ts) AS first_score, min(s.ts) AS first_at, min(s.value) AS lowest_score,
+       arg_max(s.value, s.ts) AS last_score, max(s.ts) AS last_at
+FROM admissions a LEFT JOIN scores s
+  ON s.patient_id = a.patient_id AND s.value IS NOT NULL
+ AND a.admitted_at = (SELECT max(b.admitted_at) FROM admissions b WHERE b.patient_id = s.patient_id AND b.admitted_at <= s.ts)
+GROUP BY a.patient_id, a.admitted_at"""
+
+REGISTRY_EXPORT = f"""WITH {_WORKLIST}
+SELECT sha256('demo-key:' || l.patient_id) AS subject, l.age,
+       CAST(epoch(s.ts) - epoch(min(s.ts) OVER (PARTITION BY l.patient_id)) AS BIGINT) AS seconds_in, s.value AS score
+FROM lists l LEFT JOIN scores s ON s.patient_id = l.patient_id
+WHERE l.bucket = 'included' AND l.patient_id IN ({CRITERION_CONSENT})"""

@@ -9,23 +9,24 @@ reports instead evaluate the content a first sync would store as one lazy plan.
 from __future__ import annotations
 
 import datetime as dt
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from wardflow.functions.filters import all_of, any_of, date_after, id_prefix, number_filter, text_filter
 from wardflow.functions.labels import age_years, measurement_label, subject_label
-from wardflow.functions.times import iso_date_text, parse_offset_timestamp, swiss_date_text
+from wardflow.functions.times import cut_to_second, iso_date_text, parse_offset_timestamp, seconds_between, swiss_date_text
 from wardflow.operators import cohort as C
 from wardflow.operators import worklist as W
 from wardflow.operators import decisions as D
 from wardflow.operators.latest import last_seen
+from wardflow.operators.merge import first_per_key
 from wardflow.operators.ordering import order_by_columns, with_position
 from wardflow.operators.shape import plain_number
 from wardflow.operators.shape import split_signals as split_series
 from wardflow.plans import sync as S
-from wardflow.presets import GENERAL_CONSENT_GIVEN, TBI_SCREENING, UNIT_CONSENT_GIVEN, Preset
+from wardflow.presets import DECISION_INCLUDED, GENERAL_CONSENT_GIVEN, TBI_SCREENING, UNIT_CONSENT_GIVEN, Preset, SeriesSpec
 from wardflow.sources.store import Store, new_run_dir
 from wardflow.sources.tables import Sources, load_sources
 
@@ -127,7 +128,7 @@ def consent_code_lookups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _lookup_rows(lookups: dict[str, DataFrame]) -> DataFrame:
     parts = [
-        df.select(F.lit(name).alias("lookup"), F.col(S.LOOKUP_CODES[name]).alias("code"), "label")
+        df.select(F.lit(name).alias("lookup"), F.col(S.code_column(name)).alias("code"), "label")
         for name, df in lookups.items()
     ]
     out = parts[0]
@@ -140,7 +141,7 @@ def lookup_setup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Write the four lookups to a new store and return their rows (lookup, code, label)."""
     store = _new_store(spark, "lookups")
     S.setup_lookups(spark, store, _sources(spark, sf_dir), PRESET)
-    return _lookup_rows(S.read_lookups(store))
+    return _lookup_rows(S.read_lookups(store, PRESET))
 
 
 # -- sync ---------------------------------------------------------------------------
@@ -170,7 +171,7 @@ def sync_replay(spark: SparkSession, sf_dir: str) -> DataFrame:
     cursors last written (none): the store must hold exactly what one pass writes."""
     store, _ = _first_sync_store(spark, sf_dir, "sync-replay", write_cursors=False)
     S.sync_pass(spark, store, _sources(spark, sf_dir), PRESET)
-    return S.count_tables(spark, store, {e: S.entity_schema(e, PRESET) for e in S.ENTITIES}, "entity")
+    return S.count_tables(spark, store, {e: S.entity_schema(e, PRESET) for e in S.entities_of(PRESET)}, "entity")
 
 
 def _load_entity(spark: SparkSession, sf_dir: str, entity: str, **kw) -> DataFrame:
@@ -257,7 +258,7 @@ def _stored(spark: SparkSession, sf_dir: str) -> _Stored:
 
 def orphan_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stored references without a parent lookup row."""
-    return S.stored_orphans(_stored(spark, sf_dir).t)
+    return S.stored_orphans(_stored(spark, sf_dir).t, PRESET)
 
 
 def latest_admission(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -473,3 +474,119 @@ def quarantined_admissions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Admissions set aside by a quarantining load, each with the reason it was set aside."""
     store, _ = _first_sync_store(spark, sf_dir, "quarantine", entities=("admissions",), on_orphan="quarantine")
     return store.read("admissions_quarantine", S.QUARANTINE)
+
+
+def decision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Audit trail of the review decisions: each state, who set it and when it was replaced."""
+    src = _sources(spark, sf_dir)
+    return D.decision_states(src.decisions, src.edits)
+
+
+# Vital signs and laboratory values, and the coded diagnosis, as further series.
+FURTHER_SERIES = (
+    *(SeriesSpec(f"parameter_{p}", p, "number") for p in (1101, 1102, 1103, 1104, 1105, 1106, 2201, 2202)),
+    SeriesSpec("diagnoses", PRESET.cohort.diagnosis_parameter, "code", "diagnosis_codes"),
+)
+
+
+def declared_series_sync(spark: SparkSession, sf_dir: str, series: tuple[SeriesSpec, ...] = FURTHER_SERIES) -> DataFrame:
+    """Sync further declared series for the cohort and return each patient's latest value of each."""
+    preset, src = replace(PRESET, series=series), _sources(spark, sf_dir)
+    store = _new_store(spark, "declared-series")
+    S.setup_lookups(spark, store, src, preset)
+    S.sync_pass(spark, store, src, preset, entities=tuple(s.name for s in series), count_written=False)
+    lookups = S.read_lookups(store, preset)
+    code, value = F.lit(None).cast("long").alias("text_id"), F.lit(None).cast("double").alias("value")
+    out = None
+    for spec in series:
+        rows, parameter = store.read(spec.name, S.series_schema(spec)), F.lit(spec.parameter).cast("long").alias("parameter_id")
+        if spec.kind == "number":
+            latest = W.latest_score(rows).select(
+                parameter, ID, F.col("score_at").alias("ts"), F.col("score").alias("value"), code, F.lit(None).cast("string").alias("label")
+            )
+        else:
+            latest = W.latest_consent(rows, lookups[spec.codes]).select(parameter, ID, "ts", value, "text_id", "label")
+        out = latest if out is None else out.unionByName(latest)
+    return out
+
+
+# Admissions, patients with a severe score and included patients per care unit.
+UNIT_REPORT = """
+SELECT a.unit_id, u.label AS unit, count(*) AS admissions, count(DISTINCT a.patient_id) AS patients,
+       count(DISTINCT s.patient_id) AS severe, count(DISTINCT d.patient_id) AS included
+FROM admissions a
+LEFT JOIN units u ON u.code = a.unit_id
+LEFT JOIN (SELECT DISTINCT patient_id FROM scores WHERE value <= 8) s ON s.patient_id = a.patient_id
+LEFT JOIN registry_decisions d ON d.patient_id = a.patient_id AND d.decision = 'Ja'
+GROUP BY a.unit_id, u.label"""
+
+
+def stored_query(spark: SparkSession, sf_dir: str, query: str = UNIT_REPORT) -> DataFrame:
+    """Run SQL text on the tables of a first sync and the review decisions, all by name."""
+    store, _ = _first_sync_store(spark, sf_dir, "stored-query", count_written=False)
+    return S.stored_query(spark, store, PRESET, query, {"registry_decisions": _sources(spark, sf_dir).decisions})
+
+
+def daily_readings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Daily chart of the cohort: number, range, mean and last value of every numeric parameter."""
+    src = _sources(spark, sf_dir)
+    coded = [PRESET.cohort.diagnosis_parameter, *(s.parameter for s in PRESET.series if s.kind == "code")]
+    numeric = src.signals.where(~F.col("parameter_id").isin(coded) & F.col("ts").isNotNull())
+    rows = C.spread_over_time(numeric, C.select_cohort(src.stays, src.signals, PRESET.cohort)).select(
+        ID, "parameter_id", cut_to_second("ts").alias("ts"), plain_number("value").alias("value"), "src_seq", "spread"
+    )
+    stored = first_per_key(rows, [ID, "parameter_id", "ts", "spread"])
+    return stored.where("value IS NOT NULL").groupBy(ID, "parameter_id", F.to_date("ts").alias("day")).agg(
+        F.count("value").alias("readings"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.avg("value").alias("mean"),
+        F.max_by("value", "ts").alias("last_value"),
+    )
+
+
+def admission_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """First, lowest and last coma score measured during each stored admission, which lasts until
+    the patient's next one."""
+    t = _stored(spark, sf_dir).t
+    following = F.lead("admitted_at").over(Window.partitionBy(ID).orderBy("admitted_at"))
+    lasting = t.admissions.where("admitted_at IS NOT NULL").select(ID, "admitted_at", following.alias("until"))
+    during = C.spread_over_time(t.scores.where("value IS NOT NULL"), lasting, how="inner").where(
+        "ts >= admitted_at AND (until IS NULL OR ts < until)"
+    )
+    scored = during.groupBy(ID, "admitted_at").agg(
+        F.count("value").alias("readings"),
+        F.min_by("value", "ts").alias("first_score"),
+        F.min("ts").alias("first_at"),
+        F.min("value").alias("lowest_score"),
+        F.max_by("value", "ts").alias("last_score"),
+        F.max("ts").alias("last_at"),
+    )
+    return t.admissions.select(ID, "admitted_at", "unit_id").join(scored, [ID, "admitted_at"], "left").fillna(0, ["readings"])
+
+
+def registry_export(spark: SparkSession, sf_dir: str, key: str = "demo-key:") -> DataFrame:
+    """Write the scores of all included, consenting patients for the registry. Subjects are keyed
+    digests, and times are seconds since the patient's first score, so nothing names a patient.
+    A patient without scores has one row without a score."""
+    s = _stored(spark, sf_dir)
+    included = W.attach_decisions(s.t.patients, s.src.decisions).where(F.col("decision") == DECISION_INCLUDED)
+    subjects = (
+        included.join(criterion_consent(spark, sf_dir), ID, "left_semi")
+        .join(s.t.scores.groupBy(ID).agg(F.min("ts").alias("first_at")), ID, "left")
+        .select(
+            ID,
+            F.sha2(F.concat(F.lit(key), F.col(ID).cast("string")).cast("binary"), 256).alias("subject"),
+            age_years("birth_date", PRESET.as_of).alias("age"),
+            "first_at",
+        )
+    )
+    scored = C.spread_over_time(s.t.scores, subjects, how="inner").select(
+        "subject", "age", seconds_between("first_at", "ts").alias("seconds_in"), F.col("value").alias("score")
+    )
+    unscored = subjects.where("first_at IS NULL").select(
+        "subject", "age", F.lit(None).cast("long").alias("seconds_in"), F.lit(None).cast("double").alias("score")
+    )
+    store, export = _new_store(spark, "registry-export"), scored.unionByName(unscored)
+    store.replace("export", export)
+    return store.read("export", export.schema)

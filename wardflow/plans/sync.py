@@ -19,6 +19,7 @@ Choices that differ from a naive replication job:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -61,19 +62,27 @@ DECISIONS = _schema(("patient_id", _L), ("decision", _S))
 # Storage partition of the series tables: the first day of the month of ``ts``.
 SERIES_PARTITION = "ts_month"
 
-# Stored lookups and the name of their code column.
-LOOKUP_CODES = {
-    "units": "unit_id",
-    "statuses": "status_id",
-    "general_consent_codes": "text_id",
-    "unit_consent_codes": "text_id",
-}
-ENTITIES = ("patients", "admissions", "general_consents", "unit_consents", "scores")
+# Lookups of the admissions and the name of their code column.
+ADMISSION_CODES = {"units": "unit_id", "statuses": "status_id"}
 ORPHAN_MODES = ("error", "quarantine", "keep")
 
 
+def entities_of(preset: Preset) -> tuple[str, ...]:
+    """The replicated tables: patients, admissions and every declared series."""
+    return ("patients", "admissions", *(s.name for s in preset.series))
+
+
+def lookup_names(preset: Preset) -> tuple[str, ...]:
+    """The stored lookups: those of the admissions and one per coded series that names its own."""
+    return (*ADMISSION_CODES, *(s.codes for s in preset.series if s.codes))
+
+
+def code_column(lookup: str) -> str:
+    return ADMISSION_CODES.get(lookup, "text_id")
+
+
 def lookup_schema(name: str) -> T.StructType:
-    return _schema((LOOKUP_CODES[name], _L), ("label", _S))
+    return _schema((code_column(name), _L), ("label", _S))
 
 
 def series_schema(spec: SeriesSpec) -> T.StructType:
@@ -84,24 +93,23 @@ def series_schema(spec: SeriesSpec) -> T.StructType:
 
 
 def build_lookups(spark: SparkSession, sources: Sources, preset: Preset) -> dict[str, DataFrame]:
-    """The four lookups freshly built from the warehouse dimensions and the fixed statuses."""
+    """All lookups freshly built from the warehouse dimensions and the fixed statuses."""
     return {
         "units": unit_lookup(sources.units, preset.cohort.units),
         "statuses": static_lookup(spark, preset.statuses, "status_id"),
-        "general_consent_codes": code_lookup(sources.texts, preset.general_consent_parameter),
-        "unit_consent_codes": code_lookup(sources.texts, preset.unit_consent_parameter),
+        **{s.codes: code_lookup(sources.texts, s.parameter) for s in preset.series if s.codes},
     }
 
 
 def setup_lookups(spark: SparkSession, store: Store, sources: Sources, preset: Preset) -> DataFrame:
-    """Write the four lookups keyed by code and report their sizes (lookup, rows).
+    """Write the lookups keyed by code and report their sizes (lookup, rows).
 
     Each refresh replaces labels by code and keeps codes the batch lacks, so an empty batch
     rewrites the old content unchanged; a fetch that fails raises before anything is written.
     """
     lookups = build_lookups(spark, sources, preset)
     run_concurrently([lambda n=n, b=b: refresh_stored_lookup(store, n, b) for n, b in lookups.items()])
-    return count_tables(spark, store, {n: lookup_schema(n) for n in LOOKUP_CODES}, "lookup")
+    return count_tables(spark, store, {n: lookup_schema(n) for n in lookup_names(preset)}, "lookup")
 
 
 def count_tables(spark: SparkSession, store: Store, schemas: dict[str, T.StructType], label: str) -> DataFrame:
@@ -120,19 +128,19 @@ def refresh_stored_lookup(store: Store, name: str, batch: DataFrame) -> None:
     """Refresh one stored lookup from a batch: labels replaced by code, missing codes kept,
     an empty batch changes nothing. The batch is evaluated before anything is written, so a
     failed fetch leaves the lookup unchanged."""
-    code = LOOKUP_CODES[name]
+    code = code_column(name)
     batch = batch.select(F.col(code).cast("long").alias(code), F.col("label").cast("string"))
     old = store.read(name, lookup_schema(name))
     store.replace(name, refresh_lookup(old, batch, code).coalesce(1))
 
 
-def read_lookups(store: Store) -> dict[str, DataFrame]:
-    return {name: store.read(name, lookup_schema(name)) for name in LOOKUP_CODES}
+def read_lookups(store: Store, preset: Preset) -> dict[str, DataFrame]:
+    return {name: store.read(name, lookup_schema(name)) for name in lookup_names(preset)}
 
 
 def read_stored(store: Store, preset: Preset) -> StoredTables:
     """The stored tables and lookups as the read path sees them."""
-    lk = read_lookups(store)
+    lk = read_lookups(store, preset)
     series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series}
     return StoredTables(
         patients=store.read("patients", PATIENTS),
@@ -248,8 +256,11 @@ class EntityResult:
     synced_to: dt.datetime | None
 
 
-def _stored_orphans(stored_adm: DataFrame, series: dict[str, DataFrame], lookups: dict[str, DataFrame]) -> DataFrame:
-    """Non-NULL references without a parent in the stored tables."""
+def _stored_orphans(
+    stored_adm: DataFrame, series: dict[str, DataFrame], lookups: dict[str, DataFrame], specs: Sequence[SeriesSpec]
+) -> DataFrame:
+    """Non-NULL references without a parent in the stored tables; ``series`` holds the tables of
+    those ``specs`` that are stored."""
     parts = [
         find_orphans(stored_adm, lookups["units"], "unit_id", "unit_id").select(
             F.lit("admissions").alias("entity"), ID, F.col("admitted_at").alias("ts"),
@@ -260,11 +271,11 @@ def _stored_orphans(stored_adm: DataFrame, series: dict[str, DataFrame], lookups
             F.lit("status_id").alias("ref"), F.col("status_id").alias("code"),
         ),
     ]
-    for entity, lookup in (("general_consents", "general_consent_codes"), ("unit_consents", "unit_consent_codes")):
-        if entity in series:
+    for spec in specs:
+        if spec.codes and spec.name in series:
             parts.append(
-                find_orphans(series[entity], lookups[lookup], "text_id", "text_id").select(
-                    F.lit(entity).alias("entity"), ID, "ts", F.lit("text_id").alias("ref"), F.col("text_id").alias("code")
+                find_orphans(series[spec.name], lookups[spec.codes], "text_id", "text_id").select(
+                    F.lit(spec.name).alias("entity"), ID, "ts", F.lit("text_id").alias("ref"), F.col("text_id").alias("code")
                 )
             )
     out = parts[0]
@@ -301,22 +312,24 @@ def sync_pass(
     *,
     backfill: bool = True,
     on_orphan: str = "keep",
-    entities: tuple[str, ...] = ENTITIES,
+    entities: tuple[str, ...] | None = None,
     write_cursors: bool = True,
     cohort: DataFrame | None = None,
     count_written: bool = True,
 ) -> list[EntityResult]:
-    """Run one replication pass of ``entities`` and return what it fetched and stored.
+    """Run one replication pass of ``entities`` (all of the preset's unless given) and return
+    what it fetched and stored. A series declared in the preset needs nothing else to be synced.
 
     The cohort is selected from ``sources`` unless given (for example fixed beforehand over a
     fuller snapshot). Lookups must already be in the store (``setup_lookups``). An empty
     cohort writes nothing.
 
-    The three series share one cohort-restricted scan of the fact table and one statistics
+    All series share one cohort-restricted scan of the fact table and one statistics
     job; every table costs one write, and the cursors and members one more.
     """
     if on_orphan not in ORPHAN_MODES:
         raise ValueError(f"on_orphan must be one of {ORPHAN_MODES}")
+    entities = entities_of(preset) if entities is None else entities
     if cohort is None:
         cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
     own_cache = not cohort.is_cached
@@ -330,7 +343,7 @@ def sync_pass(
         before = _counts(spark, store, schemas) if count_written else {}
         fetched: dict[str, int] = {}
         synced: dict[str, dt.datetime | None] = {e: None for e in entities}
-        lookups = read_lookups(store)
+        lookups = read_lookups(store, preset)
 
         def stays_work() -> None:
             stays = sources.stays.join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
@@ -365,9 +378,9 @@ def sync_pass(
         # The tables are independent; their jobs run side by side. Each series' cursor is
         # written only after every series table of the pass has been written.
         run_concurrently(work)
-        if "admissions" in entities:
+        if "admissions" in entities or any(s.codes for s in specs):
             series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series if store.exists(s.name)}
-            report = _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups)
+            report = _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups, preset.series)
             store.replace("orphans", report)
         after = _counts(spark, store, schemas) if count_written else {}
         return [EntityResult(e, fetched[e], after[e] - before[e] if count_written else None, synced[e]) for e in entities]
@@ -538,9 +551,9 @@ def results_frame(spark: SparkSession, results: list[EntityResult]) -> DataFrame
 
 
 def table_counts(spark: SparkSession, store: Store, preset: Preset) -> DataFrame:
-    """Rows per stored table: the four lookups and the five replicated tables."""
-    schemas = {n: lookup_schema(n) for n in LOOKUP_CODES}
-    schemas.update({e: entity_schema(e, preset) for e in ENTITIES})
+    """Rows per stored table: the lookups and the replicated tables."""
+    schemas = {n: lookup_schema(n) for n in lookup_names(preset)}
+    schemas.update({e: entity_schema(e, preset) for e in entities_of(preset)})
     return count_tables(spark, store, schemas, "table_name")
 
 
@@ -578,7 +591,7 @@ def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredT
     )
 
 
-def stored_orphans(tables: StoredTables) -> DataFrame:
+def stored_orphans(tables: StoredTables, preset: Preset) -> DataFrame:
     """Orphan report over stored tables: entity, patient_id, ts, ref, code."""
     lookups = {
         "units": tables.units,
@@ -587,7 +600,7 @@ def stored_orphans(tables: StoredTables) -> DataFrame:
         "unit_consent_codes": tables.unit_consent_codes,
     }
     series = {"general_consents": tables.general_consents, "unit_consents": tables.unit_consents}
-    return _stored_orphans(tables.admissions, series, lookups)
+    return _stored_orphans(tables.admissions, series, lookups, [s for s in preset.series if s.codes in lookups])
 
 
 # -- arrival-driven merge (one micro-batch of a stream) ------------------------------------
@@ -601,7 +614,7 @@ def sync_arrivals(
     preset: Preset,
     *,
     tag: str,
-    entities: tuple[str, ...] = ENTITIES,
+    entities: tuple[str, ...] | None = None,
     cohort: DataFrame | None = None,
 ) -> None:
     """Merge one batch of newly arrived rows into the store.
@@ -611,6 +624,7 @@ def sync_arrivals(
     Each write carries ``tag``, and a table that already holds it is skipped, so replaying a
     batch after a crash adds nothing. Arrival order must follow ``src_seq`` across batches.
     """
+    entities = entities_of(preset) if entities is None else entities
     own = cohort is None
     if own:
         cohort = select_cohort(landed.stays, landed.signals, preset.cohort).persist(StorageLevel.MEMORY_AND_DISK)
@@ -668,19 +682,19 @@ def sync_arrivals(
             cohort.unpersist()
 
 
-def register_store_views(spark: SparkSession, store: Store, preset: Preset, prefix: str = "") -> list[str]:
-    """Register every stored table as a temporary view, so that ad-hoc SQL can run on them."""
-    schemas = {n: lookup_schema(n) for n in LOOKUP_CODES}
-    schemas.update({e: entity_schema(e, preset) for e in ENTITIES})
-    schemas.update({"sync_state": STATE, "orphans": ORPHANS, "admissions_quarantine": QUARANTINE})
-    names = []
-    for name, schema in schemas.items():
-        store.read(name, schema).createOrReplaceTempView(prefix + name)
-        names.append(prefix + name)
-    return names
+def stored_tables(store: Store, preset: Preset) -> dict[str, DataFrame]:
+    """Every stored table whole, by name. Lookups have the columns ``code`` and ``label``."""
+    tables = {n: df.select(F.col(code_column(n)).alias("code"), "label") for n, df in read_lookups(store, preset).items()}
+    schemas = {e: entity_schema(e, preset) for e in entities_of(preset)}
+    schemas |= {"sync_state": STATE, "orphans": ORPHANS, "admissions_quarantine": QUARANTINE}
+    return tables | {name: store.read(name, schema) for name, schema in schemas.items()}
 
 
-def stored_query(spark: SparkSession, store: Store, preset: Preset, sql: str) -> DataFrame:
-    """Run Spark SQL over the stored tables (registered under their own names)."""
-    register_store_views(spark, store, preset)
+def stored_query(
+    spark: SparkSession, store: Store, preset: Preset, sql: str, more: Mapping[str, DataFrame] | None = None
+) -> DataFrame:
+    """Run Spark SQL over the stored tables, registered as temporary views under their own
+    names, and over the tables in ``more``."""
+    for name, df in {**stored_tables(store, preset), **(more or {})}.items():
+        df.createOrReplaceTempView(name)
     return spark.sql(sql)

@@ -65,14 +65,15 @@ class SeriesSpec:
     name: str
     parameter: int
     kind: str  # "code": keeps text_id; "number": keeps value as double
+    codes: str | None = None  # stored lookup with the labels of a coded series
 
     @property
     def value_column(self) -> str:
         return "text_id" if self.kind == "code" else "value"
 
 
-GENERAL_CONSENTS = SeriesSpec("general_consents", GENERAL_CONSENT_PARAMETER, "code")
-UNIT_CONSENTS = SeriesSpec("unit_consents", UNIT_CONSENT_PARAMETER, "code")
+GENERAL_CONSENTS = SeriesSpec("general_consents", GENERAL_CONSENT_PARAMETER, "code", "general_consent_codes")
+UNIT_CONSENTS = SeriesSpec("unit_consents", UNIT_CONSENT_PARAMETER, "code", "unit_consent_codes")
 SCORES = SeriesSpec("scores", SCORE_PARAMETER, "number")
 SERIES = (GENERAL_CONSENTS, UNIT_CONSENTS, SCORES)
 
