@@ -77,11 +77,12 @@ def demographic_rows(stays: DataFrame) -> DataFrame:
 
 def conform(df: DataFrame, schema: T.StructType, *, strict: bool = False) -> DataFrame:
     """Keep the declared columns in declared order and types. Extra columns are dropped;
-    missing ones become NULL, or an error when ``strict``."""
+    missing ones become NULL, or an error when ``strict``. Values that do not fit their type,
+    such as text that is no time, become NULL."""
     cols = []
     for f in schema.fields:
         if f.name in df.columns:
-            cols.append(F.col(f.name).cast(f.dataType).alias(f.name))
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
         elif strict:
             raise ValueError(f"column {f.name!r} is missing")
         else:

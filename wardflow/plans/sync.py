@@ -32,11 +32,11 @@ from wardflow.functions.times import cut_datetime, month_start, ntz_literal
 from wardflow.operators.cohort import select_cohort, spread_over_time
 from wardflow.operators.lookups import code_lookup, refresh_lookup, static_lookup, unit_lookup
 from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, last_per_key, new_keys_only, upsert
-from wardflow.operators.shape import admission_rows, demographic_rows, plain_number, split_signals, stored_series_form
+from wardflow.operators.shape import admission_rows, conform, demographic_rows, plain_number, split_signals, stored_series_form
 from wardflow.operators.worklist import StoredTables
 from wardflow.presets import Preset, SeriesSpec
 from wardflow.sources.store import Store
-from wardflow.sources.tables import Sources
+from wardflow.sources.tables import PATIENT_STAYS, Sources
 
 ID = "patient_id"
 _L, _S, _D, _TS = T.LongType(), T.StringType(), T.DoubleType(), T.TimestampNTZType()
@@ -322,7 +322,7 @@ def sync_pass(
 
     The cohort is selected from ``sources`` unless given (for example fixed beforehand over a
     fuller snapshot). Lookups must already be in the store (``setup_lookups``). An empty
-    cohort writes nothing.
+    cohort writes nothing. Stays may lack declared columns (read as NULL) or bring others (ignored).
 
     All series share one cohort-restricted scan of the fact table and one statistics
     job; every table costs one write, and the cursors and members one more.
@@ -346,7 +346,7 @@ def sync_pass(
         lookups = read_lookups(store, preset)
 
         def stays_work() -> None:
-            stays = sources.stays.join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+            stays = conform(sources.stays, PATIENT_STAYS).join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 n_stays = stays.count()
                 tasks = []
