@@ -236,22 +236,23 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     """One row per document: the id, ``n_shingles`` (distinct shingles of ``words`` words),
     ``component_id`` (smallest id reachable over links, its own included) and ``kept`` (whether
     that is the document itself). Documents link if 100 x shared >= ``percent`` x all shingles
-    of the two. Ids are integers, unique and not null.
+    of the two. Ids are integers.
 
-    A null, empty or blank text has no shingles and links with nothing. Documents with equal
+    A null, empty or blank text has no shingles and links with nothing, and neither does a document
+    without an id. Repeated rows of a document have equal results. Documents with equal
     sets are collapsed before anything else, so any number of copies costs one row. Other
     columns are ignored. An empty table gives an empty result.
     """
     staging = Staging(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sketches = staging.write(texts.mapInArrow(_sketches(words), _ROW), "sketches")
-    firsts = sketches.where("n > 0").groupBy("print").agg(F.min(F.struct("doc", "tokens")).alias("s")).select("print", "s.doc", "s.tokens")
+    firsts = sketches.where("n > 0 AND doc IS NOT NULL").groupBy("print").agg(F.min(F.struct("doc", "tokens")).alias("s")).select("print", "s.doc", "s.tokens")
     firsts = staging.write(firsts, "distinct-sets")
     classes = staging.write(connected_components(_candidates(firsts, percent / 100, staging), staging), "classes")
     links = _confirmed(texts, classes, words, percent)
     joined = connected_components(links, staging)
     owner = firsts.join(joined, firsts["doc"] == joined["node"], "left").select("print", F.coalesce("component", "doc").alias("component"))
     out = sketches.join(owner, "print", "left").select(
-        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.when(F.col("n") > 0, F.col("component")).otherwise(F.col("doc")).alias("component_id")
+        F.col("doc").alias(id_col), F.col("n").alias("n_shingles"), F.when((F.col("n") > 0) & F.col("doc").isNotNull(), F.col("component")).otherwise(F.col("doc")).alias("component_id")
     )
-    return out.withColumn("kept", F.col(id_col) == F.col("component_id"))
+    return out.withColumn("kept", F.col(id_col).eqNullSafe(F.col("component_id")))

@@ -191,9 +191,9 @@ def without_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
     stay) of every document. Removed is each byte of a string of ``LENGTH`` bytes that also
     starts in a document with a smaller id; all strings are judged on the texts as given.
 
-    ``docs`` has doc_id (integer, unique, not null) and text, of which the UTF-8 bytes count;
-    other columns are ignored. Null, empty and shorter texts lose nothing. Repeats within one
-    document stay. ``batches`` is the number of steps in which the index grows.
+    ``docs`` has doc_id (integer) and text, of which the UTF-8 bytes count; other columns are
+    ignored. Null, empty and shorter texts lose nothing, and neither do texts without an id.
+    Repeats within one document stay, and repeated rows of a document have equal results. ``batches`` is the number of steps in which the index grows.
     """
     staging = Staging(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc"), "text")
@@ -217,5 +217,5 @@ def without_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
 
 def _between(low: float | None, high: float | None) -> Column:
     """Ids above ``low`` and up to ``high``; null stands for no bound."""
-    above = F.lit(True) if low is None else F.col("doc") > int(low)
+    above = F.col("doc").isNotNull() if low is None else F.col("doc") > int(low)
     return above if high is None else above & (F.col("doc") <= int(high))

@@ -119,11 +119,13 @@ def unit_vectors(column: pa.Array) -> tuple[np.ndarray, list[np.ndarray]]:
 
 
 def _prepared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Unit vectors and their digests; both are null where a vector can link with nothing."""
     for batch in batches:
         usable, rows = unit_vectors(batch.column(1))
         raw = [x.tobytes() for x in rows]
         prints = [hashlib.blake2b(x, digest_size=16).digest() for x in raw]
-        yield pa.RecordBatch.from_arrays([batch.column(0).filter(pa.array(usable)), pa.array(prints, pa.binary()), pa.array(raw, pa.binary())], ["vec", "print", "unit"])
+        place = pa.array(np.cumsum(usable) - 1, mask=~usable)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints, pa.binary()).take(place), pa.array(raw, pa.binary()).take(place)], ["vec", "print", "unit"])
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -177,20 +179,24 @@ def _search(index: VectorIndex) -> Callable[[pa.Table, pa.Table], pa.Table]:
 def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_id", vector_col: str = "embedding") -> DataFrame:
     """One row per vector: the id, ``n_links`` (other vectors with a cosine of ``least`` or more),
     ``component_id`` (smallest id reachable over links, its own included) and ``kept`` (whether
-    that is the vector itself). Ids are integers, unique and not null; vectors have one length.
+    that is the vector itself). Ids are integers; vectors have one length; other columns are
+    ignored. An empty table gives an empty result.
 
-    Null and zero vectors and those with a null or non-finite component link with nothing.
+    Null and zero vectors, those with a null or non-finite component and those without an id link
+    with nothing. A repeated row counts as one more vector.
     Vectors with equal directions are collapsed first. Links are counted where they are found
     and connections returned as spanning trees, so no group is expanded into its pairs.
     """
     spark, staging = vectors.sparkSession, Staging(vectors.sparkSession)
     ids = vectors.select(F.col(id_col).cast("long").alias("vec"), F.col(vector_col).alias("v"))
     rows = staging.write(ids.mapInArrow(_prepared, "vec long, print binary, unit binary"), "vectors")
-    first = rows.groupBy("print").agg(F.min(F.struct("vec", "unit")).alias("s"), F.count(F.lit(1)).alias("copies"))
+    usable = F.col("print").isNotNull() & F.col("vec").isNotNull()
+    first = rows.where(usable).groupBy("print").agg(F.min(F.struct("vec", "unit")).alias("s"), F.count(F.lit(1)).alias("copies"))
     first = staging.write(first.select("print", "s.vec", "s.unit", "copies"), "distinct-vectors")
     sample = first.select("unit").orderBy(F.xxhash64("unit")).limit(SAMPLE_ROWS).toArrow()
+    single = rows.where(~usable).select("vec", F.lit(0).cast("long").alias("n_links"), F.col("vec").alias("component"))
     if not sample.num_rows:
-        return ids.select(F.col("vec").alias(id_col), F.lit(0).cast("long").alias("n_links"), F.col("vec").alias("component_id"), F.lit(True).alias("kept"))
+        return single.select(F.col("vec").alias(id_col), "n_links", F.col("component").alias("component_id"), F.lit(True).alias("kept"))
     index = VectorIndex.fit(_matrix(sample.column("unit")), first.count(), least)
     placed = staging.write(first.mapInArrow(_assign(index), "vec long, copies long, unit binary, home int, probes array<int>"), "placed-vectors")
     blocks = lambda n, most: F.ceil(F.coalesce(n, F.lit(1)) / most).cast("int")
@@ -208,7 +214,5 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
     counts = found.groupBy("vec").agg(F.sum("links").alias("links"))
     known = first.select("print", "vec", "copies").join(counts, "vec", "left").join(joined.withColumnRenamed("node", "vec"), "vec", "left")
     known = known.select("print", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec").alias("component"))
-    out = rows.select("vec", "print").join(known, "print").select("vec", "n_links", "component")
-    return ids.select("vec").join(out, "vec", "left").select(
-        F.col("vec").alias(id_col), F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("component", "vec").alias("component_id")
-    ).withColumn("kept", F.col(id_col) == F.col("component_id"))
+    out = rows.where(usable).select("vec", "print").join(known, "print").select("vec", "n_links", "component").unionByName(single)
+    return out.select(F.col("vec").alias(id_col), "n_links", F.col("component").alias("component_id"), F.col("vec").eqNullSafe(F.col("component")).alias("kept"))

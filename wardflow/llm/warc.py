@@ -25,6 +25,8 @@ _REVISIT = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _CHUNK = 1 << 18
 #: A new archive begins after so many compressed bytes.
 ARCHIVE_BYTES = 64 << 20
+#: Parts into which the pages of one payload are dealt for writing.
+SPREAD = 32
 #: Tasks that archives are dealt to for reading, at most.
 MOST_READERS = 10_000
 
@@ -40,14 +42,14 @@ def _place(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", address))
 
 
-def record(page_id: int, url: str | None, html: bytes, first: int, date: str) -> bytes:
+def record(page_id: int | None, url: str | None, html: bytes, first: int | None, date: str) -> bytes:
     """One gzip member: a response with the payload, or a revisit if ``first`` is another page."""
     revisit = first != page_id
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(html)}\r\n\r\n".encode()
     block = head if revisit else head + html
     fields = {
         "WARC-Type": "revisit" if revisit else "response",
-        "WARC-Record-ID": f"<urn:page:{page_id}>",
+        "WARC-Record-ID": f"<urn:uuid:{uuid.uuid4()}>" if page_id is None else f"<urn:page:{page_id}>",
         "WARC-Date": date,
         "WARC-Target-URI": None if url is None else re.sub(r"[\x00-\x20\x7f]", lambda c: f"%{ord(c[0]):02X}", url),
         "WARC-Payload-Digest": f"sha1:{_sha1(html)}",
@@ -65,15 +67,19 @@ def record(page_id: int, url: str | None, html: bytes, first: int, date: str) ->
 def write_archives(pages: DataFrame, folder: str) -> DataFrame:
     """Write one record for each page into archives below ``folder``: ``path``, ``records``.
 
-    ``pages`` has page_id (unique, not null), url and html; a null html is an empty payload, a
-    null url is left out, other columns are ignored. Write the result once and use what was
+    ``pages`` has page_id, url and html; a null html is an empty payload, a null url is left out,
+    other columns are ignored. A page without an id has a record too, to which no other refers,
+    and a repeated row is written again. Write the result once and use what was
     written: each evaluation writes new archives.
     """
     pages = pages.select(F.col("page_id").cast("long"), F.col("url"), F.coalesce("html", F.lit("")).cast("binary").alias("html"))
     keyed = pages.withColumn("digest", F.sha1("html"))
-    firsts = keyed.groupBy("digest").agg(F.min("page_id").alias("first"))
+    # One payload may be that of very many pages: its rows are spread over several tasks.
+    copied = keyed.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("pages")).where("pages > 1")
+    firsts = copied.select("digest", "first", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))).alias("spread"))
     date = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
-    rows = keyed.join(firsts, "digest").select("page_id", "url", "html", "first")
+    spread = keyed.withColumn("spread", F.pmod(F.xxhash64("page_id", "url"), F.lit(SPREAD)).cast("int"))
+    rows = spread.join(firsts, ["digest", "spread"], "left").select("page_id", "url", "html", F.coalesce("first", "page_id").alias("first"))
     return rows.mapInArrow(_writer(folder, date), "path string, records long")
 
 
@@ -128,7 +134,7 @@ def parse(member: bytes, payload: bool = True) -> tuple:
     digest, response = fields["warc-payload-digest"], fields["warc-type"] == "response"
     if fields["warc-block-digest"] != f"sha1:{_sha1(block)}" or response and digest != f"sha1:{_sha1(body)}":
         raise ValueError(f"record {fields['warc-record-id']}: wrong digest")
-    page = lambda name: int(fields[name].removeprefix("<urn:page:").removesuffix(">")) if name in fields else None
+    page = lambda name: int(found[1]) if (found := re.fullmatch(r"<urn:page:(-?\d+)>", fields.get(name, ""))) else None
     size = int(re.search(rb"\r\nContent-Length: (\d+)", http)[1])
     return page("warc-record-id"), fields.get("warc-target-uri"), size, digest.removeprefix("sha1:"), fields["warc-type"], page("warc-refers-to"), body if payload and response else None
 
