@@ -369,3 +369,29 @@ SELECT sha256('demo-key:' || l.patient_id) AS subject, l.age,
        CAST(epoch(s.ts) - epoch(min(s.ts) OVER (PARTITION BY l.patient_id)) AS BIGINT) AS seconds_in, s.value AS score
 FROM lists l LEFT JOIN scores s ON s.patient_id = l.patient_id
 WHERE l.bucket = 'included' AND l.patient_id IN ({CRITERION_CONSENT})"""
+
+
+IGNORED_CORRECTIONS = f"""WITH {_STORED},
+newest_stay AS (SELECT * FROM stays_c s WHERE src_seq = (SELECT max(src_seq) FROM stays_c x WHERE x.patient_id = s.patient_id)),
+newest_signal AS (
+    SELECT patient_id, parameter_id, date_trunc('second', ts) AS ts, max(src_seq) AS src_seq,
+           arg_max(struct_pack(text_id := text_id, value := CAST(value AS DOUBLE)), src_seq) AS last
+    FROM signals WHERE ts IS NOT NULL GROUP BY ALL)
+SELECT 'patients' AS entity, p.patient_id, CAST(NULL AS TIMESTAMP) AS ts, f.field, p.src_seq AS stored_seq, n.src_seq AS latest_seq
+FROM patients p JOIN newest_stay n USING (patient_id)
+CROSS JOIN (VALUES ('birth_date'), ('last_name'), ('first_name')) AS f(field)
+WHERE CASE f.field WHEN 'birth_date' THEN p.birth_date IS DISTINCT FROM n.birth_date
+                   WHEN 'last_name' THEN p.last_name IS DISTINCT FROM n.last_name
+                   ELSE p.first_name IS DISTINCT FROM n.first_name END
+UNION ALL
+SELECT 'general_consents', g.patient_id, g.ts, 'text_id', g.src_seq, n.src_seq
+FROM general_consents g JOIN newest_signal n ON n.patient_id = g.patient_id AND n.ts = g.ts AND n.parameter_id = 10480
+WHERE g.text_id IS DISTINCT FROM n.last.text_id
+UNION ALL
+SELECT 'unit_consents', u.patient_id, u.ts, 'text_id', u.src_seq, n.src_seq
+FROM unit_consents u JOIN newest_signal n ON n.patient_id = u.patient_id AND n.ts = u.ts AND n.parameter_id = 25583
+WHERE u.text_id IS DISTINCT FROM n.last.text_id
+UNION ALL
+SELECT 'scores', s.patient_id, s.ts, 'value', s.src_seq, n.src_seq
+FROM scores s JOIN newest_signal n ON n.patient_id = s.patient_id AND n.ts = s.ts AND n.parameter_id = 13736
+WHERE s.value IS DISTINCT FROM n.last.value"""

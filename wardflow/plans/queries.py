@@ -482,6 +482,12 @@ def decision_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return D.decision_states(src.decisions, src.edits)
 
 
+def ignored_corrections(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Stored values that a later row of the source changes, which a load keeping the first
+    arrival ignores."""
+    return S.ignored_corrections(_sources(spark, sf_dir), PRESET)
+
+
 # Vital signs and laboratory values, and the coded diagnosis, as further series.
 FURTHER_SERIES = (
     *(SeriesSpec(f"parameter_{p}", p, "number") for p in (1101, 1102, 1103, 1104, 1105, 1106, 2201, 2202)),

@@ -24,7 +24,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -591,6 +591,33 @@ def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredT
     )
 
 
+def ignored_corrections(sources: Sources, preset: Preset) -> DataFrame:
+    """Stored values that the source has changed since: entity, patient_id, ts (NULL for patients),
+    field, and the ``src_seq`` of the stored (first arrived) and of the latest row of the key.
+
+    Covers the tables in which the first arrival wins. First and latest row come from one
+    aggregate, which is reduced in each task before the shuffle.
+    """
+    cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
+    timed = sources.signals.where(F.col("parameter_id").isin([s.parameter for s in preset.series]) & F.col("ts").isNotNull())
+    series = split_signals(spread_over_time(timed, cohort), preset.series, "spread").withColumnRenamed("series", "entity")
+    people = demographic_rows(sources.stays.join(cohort, ID, "left_semi")).withColumn("entity", F.lit("patients"))
+
+    def changed(rows: DataFrame, keys: list[str], ts: Column, fields: dict[str, Column]) -> DataFrame:
+        row = F.struct("src_seq", *fields)
+        ends = rows.groupBy(*keys).agg(F.min(row).alias("stored"), F.max(row).alias("latest"))
+        differs = [F.when(~F.col(f"stored.{c}").eqNullSafe(F.col(f"latest.{c}")), name) for c, name in fields.items()]
+        return ends.select(
+            "entity", ID, ts.alias("ts"), F.explode(F.array_compact(F.array(*differs))).alias("field"),
+            F.col("stored.src_seq").alias("stored_seq"), F.col("latest.src_seq").alias("latest_seq"),
+        )
+
+    names = {c: F.lit(c) for c in ("birth_date", "last_name", "first_name")}
+    return changed(people, ["entity", ID], F.lit(None).cast("timestamp_ntz"), names).unionByName(
+        changed(series, ["entity", ID, "ts", "spread"], F.col("ts"), {"code": F.lit("text_id"), "value": F.lit("value")})
+    )
+
+
 def stored_orphans(tables: StoredTables, preset: Preset) -> DataFrame:
     """Orphan report over stored tables: entity, patient_id, ts, ref, code."""
     lookups = {
