@@ -65,6 +65,13 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in got} == {(1, 7), (1, None), (6, 10)}
 
 
+def test_benchmark_items_are_found_whatever_their_case(spark):
+    item = "Éléonore préfère été à Łódź où ÇA gèle déjà très tôt"
+    docs = [(1, f"x {item.upper()} y"), (2, f"x {item.lower()} y"), (3, "x y")]
+    got = contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame([(7, item)], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(1, 7, 1.0), (2, 7, 1.0)]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All personal data here is made up for the test.
     texts = ["card 4539578763621486 and 4539578763621486", "call +1 (415) 555-0132 or 192.168.0.1", "born 1980-02-29, 31.12.1999", "mail a.b@c.example now", None, "no data 12"]

@@ -80,13 +80,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; ids are integers, other columns
     are ignored. Null, empty and blank texts hold nothing and are held by nothing. Repeated rows
-    of the benchmark count once. An item of fewer than ``WORDS`` words is found only as a whole
+    of the benchmark count once. Case is ignored in every script. An item of fewer than ``WORDS`` words is found only as a whole
     document. The benchmark goes to the tasks in blocks of about ``BLOCK_BYTES``.
     """
-    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), "text").distinct()
+    items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_BYTES
-    docs, out = docs.select(F.col("doc_id").cast("long"), "text"), None
+    docs, out = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")), None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item_id", "text").toArrow()
         sketches = ItemSketches(rows.column("text").combine_chunks())
