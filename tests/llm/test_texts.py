@@ -56,6 +56,12 @@ def test_cheapest_flow_and_shards(spark):
     assert max(sizes) - min(sizes) <= 20
 
 
+def test_unchanged_shards_stay_when_shards_become_fewer(spark):
+    rows = [(0, "x" * 5000), (1, "y" * 5000), (2, "z")]
+    out = reshard(spark.createDataFrame(rows, DOCS), F.col("doc_id"), 2).collect()
+    assert sorted((r.doc_id, r.text, r.shard, r.slot) for r in out) == [(0, rows[0][1], 0, 0), (1, rows[1][1], 1, 0), (2, "z", 0, 1)]
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     item, filler = " ".join(f"q{i}" for i in range(40)), " ".join(f"f{i}" for i in range(30_000))
     part = " ".join(item.split()[:20])

@@ -110,4 +110,4 @@ def reshard(docs: DataFrame, old_shard: Column, n_new: int) -> DataFrame:
     folder = new_folder(spark, "shards")
     placed.where(changed).write.partitionBy("shard").parquet(folder)
     written = spark.read.schema(placed.schema).parquet(folder)
-    return written if len(moved) >= n_new else written.unionByName(placed.where(~changed))
+    return written if moved.issuperset(range(n_new)) else written.unionByName(placed.where(~changed))
