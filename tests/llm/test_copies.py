@@ -8,7 +8,7 @@ import re
 
 import pytest
 
-from wardflow.llm import chosen_path
+from wardflow.llm import chosen_path, suffix_levels
 from wardflow.llm.chosen_path import near_duplicates
 from wardflow.llm.components import connected_components
 from wardflow.llm.staging import Staging
@@ -66,8 +66,9 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.component for r in got.collect()} == {i: 0 for i in range(201)} | {500: 500, 501: 500}
 
 
-@pytest.mark.parametrize("batches", [1, 4])
-def test_repeated_passages_match_brute_force(spark, batches):
+@pytest.mark.parametrize(("batches", "many"), [(1, 20_000), (4, 20_000), (1, 5), (4, 0)])
+def test_repeated_passages_match_brute_force(spark, monkeypatch, batches, many):
+    monkeypatch.setattr(suffix_levels, "MANY", many)
     rnd = random.Random(9)
     parts = ["".join(rnd.choices("abcä ", k=rnd.randrange(20, 150))) for _ in range(25)]
     texts = ["".join(rnd.choices(parts, k=rnd.randrange(1, 6))) for _ in range(50)]

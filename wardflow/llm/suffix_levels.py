@@ -31,6 +31,11 @@ SEED = 16
 _INDEX = np.uint64((1 << 32) - 1)
 #: A stretch's place in its text is one number: its start times this, plus its strings less one.
 _RUN = 64
+#: Open stretches of one seed that are compared in one task's memory, at some KB each. The strings
+#: of seeds with more are compared by hash in all tasks.
+MANY = 20_000
+#: Parts into which the documents that hold one string are dealt.
+PARTS = 32
 
 
 def stretches(texts: pa.Array) -> tuple[np.ndarray, ...]:
@@ -163,6 +168,27 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield runs(pa.Table.from_batches(held))
 
 
+def _strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A hash of every string in open stretches, from rows ``(doc, text, open)``."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            doc, text, rows = (batch.column(k)[i] for k in range(3))
+            sums, down = prefix_sums(np.frombuffer(text.as_py().encode(), np.uint8))
+            seed, (start, more) = rows.values.field(0).to_numpy(), np.divmod(rows.values.field(1).to_numpy(), _RUN)
+            count = more + 1
+            at = np.arange(count.sum()) + np.repeat(start - np.cumsum(count) + count, count)
+            value = mix((sums[at + LENGTH] - sums[at]) * down[at])
+            yield pa.RecordBatch.from_arrays([pa.array(np.repeat(seed, count)), _long(value), pa.array(np.full(len(at), doc.as_py())), pa.array(at * _RUN)], ["seed", "value", "doc", "at"])
+
+
+def _held_before(strings: DataFrame) -> DataFrame:
+    """Those strings that a smaller document holds too."""
+    first = strings.groupBy("seed", "value").agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("last > first")
+    first = first.select("seed", "value", "first", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"))
+    dealt = strings.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(PARTS)).cast("int"))
+    return dealt.join(first.hint("merge"), ["seed", "value", "part"]).where("doc > first").select("doc", "at")
+
+
 def _remove() -> Callable[[Iterator[tuple[pa.Array, ...]]], Iterator[pa.Array]]:
     def remove(columns: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, removed in columns:
@@ -204,17 +230,28 @@ def without_repeats(docs: DataFrame, batches: int = 2) -> DataFrame:
         matches = levels.add(batch, last=high is None)
         _free_shuffles(docs.sparkSession)
         found = matches if found is None else found.unionByName(matches)
-    places = found.where("not repeat").select("doc", F.struct("seed", "at").alias("s")).groupBy("doc").agg(F.collect_set("s").alias("open"))
-    cut = docs.join(places, "doc").select("doc", "text", "open").mapInArrow(_cut_out, "seed long, doc long, start long, bytes binary")
-    more = staging.write(cut.repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare, "doc long, at long"), "suffix-runs")
+    compare = found.where("not repeat").select("seed", "doc", "at")
+    many = F.broadcast(staging.write(compare.groupBy("seed").count().where(F.col("count") > MANY).select("seed"), "suffix-seeds"))
+    _free_shuffles(docs.sparkSession)
+    cut = _with_texts(docs, compare.join(many, "seed", "left_anti")).mapInArrow(_cut_out, "seed long, doc long, start long, bytes binary")
+    few = staging.write(cut.repartition("seed").sortWithinPartitions("seed").mapInArrow(_compare, "doc long, at long"), "suffix-runs")
+    _free_shuffles(docs.sparkSession)
+    strings = _with_texts(docs, compare.join(many, "seed", "left_semi")).mapInArrow(_strings, "seed long, value long, doc long, at long")
+    more = staging.write(_held_before(strings), "suffix-strings")
     _free_shuffles(docs.sparkSession)
-    runs = found.where("repeat").select("doc", "at").unionByName(more)
+    runs = found.where("repeat").select("doc", "at").unionByName(few).unionByName(more)
     removed = runs.groupBy("doc").agg(F.collect_list("at").alias("runs"))
     remove = F.arrow_udf(_remove(), "spans array<struct<start:long,stop:long>>, kept binary")
     out = docs.join(removed, "doc", "left").select("doc", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), remove("text", "runs").alias("x"))
     return out.select(F.col("doc").alias("doc_id"), "n_bytes", "x.spans", "x.kept")
 
 
+def _with_texts(docs: DataFrame, entries: DataFrame) -> DataFrame:
+    """``doc``, ``text`` and ``open``, the document's entries, of documents that have any."""
+    places = entries.select("doc", F.struct("seed", "at").alias("s")).groupBy("doc").agg(F.collect_set("s").alias("open"))
+    return docs.join(places, "doc").select("doc", "text", "open")
+
+
 def _between(low: float | None, high: float | None) -> Column:
     """Ids above ``low`` and up to ``high``; null stands for no bound."""
     above = F.col("doc").isNotNull() if low is None else F.col("doc") > int(low)
