@@ -91,6 +91,13 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "a.b@c" not in out[3] and out[4:] == [None, "no data 12"]
 
 
+def test_secrets_are_replaced_in_either_case(spark):
+    # The tokens are made up for the test.
+    tokens = ["9233A8EC" * 5, "9233a8ec" * 5]
+    out = pseudonymised(spark.createDataFrame([(i, f'TOKEN = "{t}"') for i, t in enumerate(tokens)], DOCS), "k").collect()
+    assert all(re.fullmatch('TOKEN = "<secret [0-9a-f]{12}>"', r.text) for r in out)
+
+
 def test_permuted_digits_are_a_permutation(spark):
     from wardflow.llm.pseudonyms import permuted_digits
 

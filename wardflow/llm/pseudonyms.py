@@ -19,7 +19,7 @@ ROUNDS = 8
 # What is looked for, in this order where several begin at the same place.
 PATTERNS = {
     "email": r"[\w.%+-]+@[\w-]+(?:\.[\w-]+)+",
-    "secret": r"AKIA[0-9A-Z]{16}\b|\b[0-9a-f]{32,128}\b|\bgh[a-z]_[0-9A-Za-z]{36}\b",
+    "secret": r"AKIA[0-9A-Z]{16}\b|\b[0-9A-Fa-f]{32,128}\b|\bgh[a-z]_[0-9A-Za-z]{36}\b",
     "iban": r"[A-Z]{2}\d{2}(?: ?[0-9A-Z]{4}){3,7}(?: ?[0-9A-Z]{1,3})?\b",
     "date": r"\d{4}-\d{2}-\d{2}\b|\d{2}\.\d{2}\.\d{4}\b|\d{2}/\d{2}/\d{4}\b",
     "address": r"\d{1,3}(?:\.\d{1,3}){3}\b(?!\.\d)",
