@@ -98,6 +98,13 @@ def test_secrets_are_replaced_in_either_case(spark):
     assert all(re.fullmatch('TOKEN = "<secret [0-9a-f]{12}>"', r.text) for r in out)
 
 
+def test_secrets_of_letters_only_are_replaced(spark):
+    # The keys are made up for the test.
+    keys = ["AKIA" + "QWERTYUI" * 2, "ghp_" + "abcdXYZqwert" * 3, "abcdefab" * 4]
+    out = pseudonymised(spark.createDataFrame([(i, f"key {k} end") for i, k in enumerate(keys)], DOCS), "k").collect()
+    assert all(re.fullmatch("key <secret [0-9a-f]{12}> end", r.text) for r in out)
+
+
 def test_permuted_digits_are_a_permutation(spark):
     from wardflow.llm.pseudonyms import permuted_digits
 

@@ -139,7 +139,7 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text", count_col:
     of replacements. Other columns stay; one named ``count_col`` is replaced. A null text stays
     null (with no replacements), a text without personal data stays as it is."""
     text = F.col(text_col)
-    some = text.rlike("[0-9@]")
+    some = text.rlike("[0-9@]|AKIA|gh[a-z]_|[A-Fa-f]{32}")
     found = F.when(some, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
     held = docs.withColumn("__found", found) if "__found" not in docs.columns else docs
     between = F.split(text, ANY)
