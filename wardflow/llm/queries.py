@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 from wardflow.llm import chosen_path, quality, toxicity
 from wardflow.llm.bpe import BpeVocabulary, bpe_decode, bpe_encode
 from wardflow.llm.decontamination import contaminated
+from wardflow.llm.filter_audit import filter_interactions
+from wardflow.llm.licences import licences
 from wardflow.llm.pseudonyms import pseudonymised
 from wardflow.llm.resharding import ROW_BYTES, reshard
 from wardflow.llm.staging import Staging, new_folder
 from wardflow.llm.suffix_levels import without_repeats
+from wardflow.llm.vector_codes import compressed
 from wardflow.llm.vector_index import similar_vectors
 from wardflow.llm.warc import read_archives, write_archives
 
@@ -115,3 +118,18 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def vector_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Near copies among all embeddings: cosine of 0.9 and more."""
     return similar_vectors(table(spark, folder, "embeddings"), least=0.9)
+
+
+def licence_scans(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and identifier tags of every document."""
+    return table(spark, folder, "documents").select("doc_id", licences("text").alias("found")).select("doc_id", "found.*")
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """All embeddings as codes of 16 parts, with the error of each and of its label."""
+    return compressed(table(spark, folder, "embeddings"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five common text filters remove, per language and in all 120 orders."""
+    return filter_interactions(table(spark, folder, "documents"), table(spark, folder, "labels"))
