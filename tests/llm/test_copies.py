@@ -6,6 +6,7 @@ import math
 import random
 import re
 
+import numpy as np
 import pytest
 
 from wardflow.llm import chosen_path, suffix_levels
@@ -104,6 +105,19 @@ def test_similar_vectors_match_brute_force(spark):
     assert {i: r.component_id for i, r in got.items()} == components(dict(rows), links)
 
 
+def test_links_of_vectors_that_vary_in_few_dimensions(spark):
+    rng = np.random.default_rng(5)
+    scale = np.arange(1, 257) ** -0.8  # most of the variance lies in the first dimensions
+    x = rng.normal(size=(3_000, 256)) * scale
+    x = np.vstack([x, x[:500] + rng.normal(size=(500, 256)) * scale * 0.3])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    want = ((unit @ unit.T >= 0.9).sum(1) - 1).tolist()
+    rows = [(i, v) for i, v in enumerate(x.tolist())]
+    got = {r.vec_id: r.n_links for r in similar_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
+    assert sum(want) > 1_000
+    assert got == dict(enumerate(want))
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert near_duplicates(docs).count() == 0

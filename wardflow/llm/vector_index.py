@@ -27,8 +27,8 @@ MOST_LISTS = 1_024
 CODES = 64
 PARTS = 16
 #: How far beyond a list's border a similar vector is looked for, in standard deviations of a
-#: link of the largest length in a random direction.
-PROBE_WIDTH = 3.0
+#: link of the largest length across that border.
+PROBE_WIDTH = 4.0
 #: Indexed vectors and queries that meet in one task; longer lists are split into blocks.
 INDEX_ROWS = 4_096
 QUERY_ROWS = 16_384
@@ -53,10 +53,12 @@ def nearest(x: np.ndarray, centres: np.ndarray) -> np.ndarray:
 
 @dataclass
 class VectorIndex:
-    """Centroids of the coarse lists, and for each part of a vector the centres of its codes."""
+    """Centroids of the coarse lists, for each part of a vector the centres of its codes, and
+    ``spread``, the covariance of what the centroids leave over, scaled to a trace of 1."""
 
     centroids: np.ndarray
     books: list[np.ndarray]
+    spread: np.ndarray
     least: float
 
     @classmethod
@@ -66,22 +68,37 @@ class VectorIndex:
         centroids = _clusters(sample, k)
         rest = sample - centroids[nearest(sample, centroids)]
         parts = np.array_split(np.arange(sample.shape[1]), min(PARTS, sample.shape[1]))
-        return cls(centroids, [_clusters(rest[:, p], min(CODES, len(rest))) for p in parts], least)
+        books = [_clusters(rest[:, p], min(CODES, len(rest))) for p in parts]
+        return cls(centroids, books, rest.T @ rest / max(np.square(rest).sum(), 1e-12), least)
 
     @property
     def reach(self) -> float:
         """Largest distance between linked unit vectors."""
         return float(np.sqrt(2 - 2 * self.least))
 
-    def probes(self, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def _between(self, metric: np.ndarray) -> np.ndarray:
+        """Squared distance of every two centroids under ``metric``."""
+        products = self.centroids @ metric @ self.centroids.T
+        return np.maximum(np.diag(products)[:, None] + np.diag(products) - 2 * products, 1e-12)
+
+    def widths(self) -> tuple[np.ndarray, np.ndarray]:
+        """Distance of every two centroids, and how far from the border between their lists links
+        may start. Links spread like the rest of the vectors, but no less than evenly over all
+        dimensions, and never farther than their whole length."""
+        apart = self._between(np.eye(self.centroids.shape[1]))
+        across = np.maximum(self._between(self.spread) / apart, 1 / self.centroids.shape[1])
+        return np.sqrt(apart), self.reach * np.minimum(PROBE_WIDTH * np.sqrt(across), 1)
+
+    def probes(self, x: np.ndarray, widths: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows and lists to search for them, and the list that each row itself lies in. The own
-        list is always searched; another one if its border is near enough."""
+        list is always searched, and each later one whose border is near enough: a link between
+        two lists is found from the earlier one."""
         far = np.square(self.centroids).sum(1) - 2 * x @ self.centroids.T
         home = far.argmin(1)
-        between = np.sqrt(np.maximum(np.square(self.centroids).sum(1)[:, None] + np.square(self.centroids).sum(1) - 2 * self.centroids @ self.centroids.T, 1e-12))
-        border = (far - far[np.arange(len(x)), home][:, None]) / (2 * between[home])
-        border[np.arange(len(x)), home] = 0
-        row, to = np.nonzero(border <= PROBE_WIDTH * self.reach / np.sqrt(x.shape[1]))
+        border = (far - far[np.arange(len(x)), home][:, None]) / (2 * widths[0][home])
+        near = (border <= widths[1][home]) & (np.arange(len(self.centroids)) > home[:, None])
+        near[np.arange(len(x)), home] = True
+        row, to = np.nonzero(near)
         return row, to, home
 
     def links(self, place: int, queries: np.ndarray, indexed: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -135,10 +152,11 @@ def _matrix(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 def _assign(index: VectorIndex) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        widths = index.widths()
         for whole in batches:
             for at in range(0, whole.num_rows, 1024):
                 batch = whole.slice(at, 1024)
-                row, to, home = index.probes(_matrix(batch.column("unit")))
+                row, to, home = index.probes(_matrix(batch.column("unit")), widths)
                 lists = [to[row == i].astype(np.int32).tolist() for i in range(batch.num_rows)]
                 columns = [batch.column(c) for c in ("vec", "copies", "unit")]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(home.astype(np.int32)), pa.array(lists, pa.list_(pa.int32()))], ["vec", "copies", "unit", "home", "probes"])
@@ -152,13 +170,16 @@ def _search(index: VectorIndex) -> Callable[[pa.Table, pa.Table], pa.Table]:
         if not indexed.num_rows or not queries.num_rows:
             return empty
         y, x = indexed.column("vec").to_numpy(), queries.column("vec_").to_numpy()
-        copies, links = indexed.column("copies").to_numpy(), np.zeros(len(x), np.int64)
+        copies, links = np.r_[queries.column("copies_").to_numpy(), indexed.column("copies").to_numpy()], np.zeros(len(x) + len(y), np.int64)
         ids, where = np.unique(np.r_[x, y], return_inverse=True)
         label, place = np.arange(len(ids)), indexed.column("home")[0].as_py()
+        elsewhere = queries.column("from_").to_numpy() != place
         for q, d in index.links(place, _matrix(queries.column("unit_")), _matrix(indexed.column("unit"))):
             other = x[q] != y[d]
             q, d = q[other], d[other]
-            np.add.at(links, q, copies[d])
+            np.add.at(links, q, copies[len(x) + d])
+            once = elsewhere[q]  # vectors of the same list find each other both ways
+            np.add.at(links, len(x) + d[once], copies[q[once]])
             a, b = where[q], where[len(x) + d]
             while len(a):  # the smallest label spreads over the links
                 low = np.minimum(label[a], label[b])
@@ -171,7 +192,8 @@ def _search(index: VectorIndex) -> Callable[[pa.Table, pa.Table], pa.Table]:
                 if (label == old).all():
                     break
         joined, some = np.flatnonzero(label != np.arange(len(ids))), np.flatnonzero(links)
-        return pa.table({"vec": np.r_[x[some], ids[joined]], "links": np.r_[links[some], np.zeros(len(joined), np.int64)], "joined": np.r_[x[some], ids[label[joined]]]})
+        counted = np.r_[x, y][some]
+        return pa.table({"vec": np.r_[counted, ids[joined]], "links": np.r_[links[some], np.zeros(len(joined), np.int64)], "joined": np.r_[counted, ids[label[joined]]]})
 
     return run
 
@@ -206,8 +228,9 @@ def similar_vectors(vectors: DataFrame, least: float = 0.9, id_col: str = "vec_i
     own = lambda n: F.pmod(F.xxhash64("vec"), F.col(n)).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
     indexed = placed.select("vec", "copies", "unit", "home").join(F.broadcast(sizes), "home").select("home", "vec", "copies", "unit", own("bi").alias("i"), every("bq").alias("q"))
-    queries = placed.select("vec", "unit", F.explode("probes").alias("home")).join(F.broadcast(sizes), "home").select("home", "vec", "unit", own("bq").alias("q"), every("bi").alias("i"))
-    queries = queries.toDF("home_", "vec_", "unit_", "q_", "i_")
+    queries = placed.select("vec", "copies", "unit", F.col("home").alias("from"), F.explode("probes").alias("home")).join(F.broadcast(sizes), "home")
+    queries = queries.select("home", "from", "vec", "copies", "unit", own("bq").alias("q"), every("bi").alias("i"))
+    queries = queries.toDF("home_", "from_", "vec_", "copies_", "unit_", "q_", "i_")
     found = indexed.groupBy("home", "i", "q").cogroup(queries.groupBy("home_", "i_", "q_")).applyInArrow(_search(index), "vec long, links long, joined long")
     found = staging.write(found, "vector-links")
     joined = connected_components(found.select(F.col("vec").alias("a"), F.col("joined").alias("b")), staging)
