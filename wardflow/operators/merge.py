@@ -49,6 +49,12 @@ def new_keys_only(batch: DataFrame, stored: DataFrame, keys: Sequence[str], *, n
     return batch.join(sk, _key_match(batch, sk, keys, null_equal), "left_anti")
 
 
+def present_keys(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``batch`` whose key is stored (semi join, NULL key parts equal)."""
+    sk = _keys_of(stored, keys)
+    return batch.join(sk, _key_match(batch, sk, keys, True), "left_semi")
+
+
 def insert_if_absent(batch: DataFrame, stored: DataFrame, keys: Sequence[str], seq: str = "src_seq") -> DataFrame:
     """The rows to add: first arrival per key within the batch, minus keys already stored.
     Stored rows win and never change."""

@@ -7,6 +7,7 @@ The whole read path is one lazy plan: the per-patient reductions come out hash-p
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -31,18 +32,32 @@ WORKLIST_COLUMNS = OVERVIEW_COLUMNS + ["decision", "pos"]
 
 @dataclass(frozen=True)
 class StoredTables:
-    """The stored tables and lookups the read path works on."""
+    """The stored tables and lookups the read path works on. ``readings`` holds all series in long
+    form (series, patient_id, ts, code, value, src_seq)."""
 
     patients: DataFrame
     admissions: DataFrame
-    general_consents: DataFrame
-    unit_consents: DataFrame
-    scores: DataFrame
+    readings: DataFrame
     units: DataFrame  # unit_id, label
     statuses: DataFrame  # status_id, label
     general_consent_codes: DataFrame  # text_id, label
     unit_consent_codes: DataFrame  # text_id, label
 
+    def _series(self, name: str, value: F.Column) -> DataFrame:
+        return self.readings.where(F.col("series") == name).select(ID, "ts", value, "src_seq")
+
+    @property
+    def general_consents(self) -> DataFrame:
+        return self._series("general_consents", F.col("code").alias("text_id"))
+
+    @property
+    def unit_consents(self) -> DataFrame:
+        return self._series("unit_consents", F.col("code").alias("text_id"))
+
+    @property
+    def scores(self) -> DataFrame:
+        return self._series("scores", F.col("value"))
+
 
 def latest_admission(admissions: DataFrame) -> DataFrame:
     """Each patient's newest admission; an undated one only when it is the only one.
@@ -67,20 +82,31 @@ def latest_consent(consents: DataFrame, codes: DataFrame) -> DataFrame:
     return decode(newest, codes, "text_id", "label").select(ID, "ts", "text_id", "label")
 
 
+def latest_readings(readings: DataFrame) -> DataFrame:
+    """The latest score and consent codes of each patient, all series in one aggregate: score (newest
+    non-NULL value), score_at (newest time), general_code and unit_code (that of the newest row)."""
+    at = lambda series: F.when(F.col("series") == series, F.col("ts"))
+    return readings.groupBy(ID).agg(
+        F.max_by("value", F.when(F.col("value").isNotNull(), at("scores"))).alias("score"),
+        F.max(at("scores")).alias("score_at"),
+        F.max_by("code", at("general_consents")).alias("general_code"),
+        F.max_by("code", at("unit_consents")).alias("unit_code"),
+    )
+
+
 def overview(t: StoredTables, as_of: dt.date) -> DataFrame:
     """One row per stored patient with the 17 overview columns."""
-    adm = decoded_admissions(latest_admission(t.admissions), t.units, t.statuses).select(
-        ID, "case_no", "bed_id", "unit", "status", "admitted_at"
-    )
-    gc = latest_consent(t.general_consents, t.general_consent_codes).select(ID, F.col("label").alias("general_consent"))
-    uc = latest_consent(t.unit_consents, t.unit_consent_codes).select(ID, F.col("label").alias("unit_consent"))
-    df = (
-        t.patients.select(ID, "birth_date", "last_name", "first_name")
-        .join(adm, ID, "left")
-        .join(latest_score(t.scores), ID, "left")
-        .join(gc, ID, "left")
-        .join(uc, ID, "left")
-    )
+    admissions = latest_admission(t.admissions).drop("src_seq")
+    latest = t.patients.drop("src_seq").join(admissions, ID, "left").join(latest_readings(t.readings), ID, "left")
+    names = ("units", "statuses", "general_consent_codes", "unit_consent_codes")
+    return overview_rows(latest, {n: getattr(t, n) for n in names}, as_of)
+
+
+def overview_rows(latest: DataFrame, lookups: Mapping[str, DataFrame], as_of: dt.date) -> DataFrame:
+    """The overview of patients whose latest values are known, with their codes decoded."""
+    df = decoded_admissions(latest, lookups["units"], lookups["statuses"])
+    df = decode(df, lookups["general_consent_codes"], "general_code", "general_consent", "text_id")
+    df = decode(df, lookups["unit_consent_codes"], "unit_code", "unit_consent", "text_id")
     return df.select(
         ID, "birth_date", "last_name", "first_name", "case_no", "bed_id", "unit", "status",
         "score", "score_at", "general_consent", "unit_consent",
@@ -141,6 +167,7 @@ def decided_view(wl: DataFrame) -> DataFrame:
 
 
 def roster(overview_df: DataFrame) -> DataFrame:
-    """Every overview id with the overview's row count on each row (one counting action)."""
-    n = overview_df.count()
-    return overview_df.select(ID, F.lit(n).cast("long").alias("n_patients"))
+    """Every overview id with the overview's row count on each row. The ids are kept before they are
+    counted, so the overview is computed once."""
+    ids = overview_df.select(ID).checkpoint()
+    return ids.select(ID, F.lit(ids.count()).cast("long").alias("n_patients"))

@@ -2,8 +2,12 @@
 
 One pass: select the cohort, then for every stored entity extract its rows (incrementally
 where it has a cursor), merge them with the entity's conflict rule, and only then advance its
-cursor. Crash safety comes from that order: data is written first, and the merge rules make a
-replay harmless (insert-if-absent adds nothing twice; the upsert rewrites the same winners).
+cursor. All of it is one commit of the store: readers see the tables of the last whole pass until
+the new one is complete, and a pass that stops half-way leaves no trace. The merge rules make a
+replay harmless too (insert-if-absent adds nothing twice; the upsert finds nothing to change).
+
+A pass writes what it changes: new rows of the series, the buckets of changed admissions, and
+those lines of the orphan report that new rows or newly labelled codes touch.
 
 Choices that differ from a naive replication job:
 
@@ -22,6 +26,7 @@ import datetime as dt
 from collections.abc import Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,7 +36,7 @@ from pyspark.sql import types as T
 from wardflow.functions.times import cut_datetime, month_start, ntz_literal
 from wardflow.operators.cohort import select_cohort, spread_over_time
 from wardflow.operators.lookups import code_lookup, refresh_lookup, static_lookup, unit_lookup
-from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, last_per_key, new_keys_only, upsert
+from wardflow.operators.merge import find_orphans, first_per_key, insert_if_absent, last_per_key, new_keys_only, present_keys
 from wardflow.operators.shape import admission_rows, conform, demographic_rows, plain_number, split_signals, stored_series_form
 from wardflow.operators.worklist import StoredTables
 from wardflow.presets import Preset, SeriesSpec
@@ -108,20 +113,20 @@ def setup_lookups(spark: SparkSession, store: Store, sources: Sources, preset: P
     rewrites the old content unchanged; a fetch that fails raises before anything is written.
     """
     lookups = build_lookups(spark, sources, preset)
-    run_concurrently([lambda n=n, b=b: refresh_stored_lookup(store, n, b) for n, b in lookups.items()])
+    with store.transaction() as tx:
+        run_concurrently([lambda n=n, b=b: refresh_stored_lookup(tx, n, b) for n, b in lookups.items()])
     return count_tables(spark, store, {n: lookup_schema(n) for n in lookup_names(preset)}, "lookup")
 
 
 def count_tables(spark: SparkSession, store: Store, schemas: dict[str, T.StructType], label: str) -> DataFrame:
     """Row count of each named stored table, all in one job; an empty table gives 0."""
-    parts = [
-        store.read(n, s).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias(label), "rows")
-        for n, s in schemas.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return spark.createDataFrame(out.collect(), _schema((label, _S), ("rows", _L)))
+    return count_rows(spark, {n: store.read(n, s) for n, s in schemas.items()}, label)
+
+
+def count_rows(spark: SparkSession, tables: dict[str, DataFrame], label: str) -> DataFrame:
+    """Row count of each table, all in one job; an empty table gives 0."""
+    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(n).alias(label), "rows") for n, df in tables.items()]
+    return spark.createDataFrame(reduce(DataFrame.unionByName, parts).collect(), _schema((label, _S), ("rows", _L)))
 
 
 def refresh_stored_lookup(store: Store, name: str, batch: DataFrame) -> None:
@@ -141,13 +146,19 @@ def read_lookups(store: Store, preset: Preset) -> dict[str, DataFrame]:
 def read_stored(store: Store, preset: Preset) -> StoredTables:
     """The stored tables and lookups as the read path sees them."""
     lk = read_lookups(store, preset)
-    series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series}
+    own = {"code": F.col("text_id"), "number": F.col("value")}
+    none = {"code": F.lit(None).cast("long"), "number": F.lit(None).cast("double")}
+    names = {"code": "code", "number": "value"}
+    parts = [
+        store.read(s.name, series_schema(s)).select(
+            F.lit(s.name).alias("series"), ID, "ts", *((own if k == s.kind else none)[k].alias(n) for k, n in names.items()), "src_seq"
+        )
+        for s in preset.series
+    ]
     return StoredTables(
         patients=store.read("patients", PATIENTS),
         admissions=store.read("admissions", ADMISSIONS),
-        general_consents=series["general_consents"],
-        unit_consents=series["unit_consents"],
-        scores=series["scores"],
+        readings=reduce(DataFrame.unionByName, parts),
         units=lk["units"],
         statuses=lk["statuses"],
         general_consent_codes=lk["general_consent_codes"],
@@ -325,7 +336,8 @@ def sync_pass(
     cohort writes nothing. Stays may lack declared columns (read as NULL) or bring others (ignored).
 
     All series share one cohort-restricted scan of the fact table and one statistics
-    job; every table costs one write, and the cursors and members one more.
+    job; every table costs one write, and the cursors and members one more. The pass is one
+    commit of ``store``.
     """
     if on_orphan not in ORPHAN_MODES:
         raise ValueError(f"on_orphan must be one of {ORPHAN_MODES}")
@@ -336,61 +348,67 @@ def sync_pass(
     if own_cache:
         cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cursors = read_cursors(store)
-        schemas = {e: entity_schema(e, preset) for e in entities}
-        if cohort.isEmpty():
-            return [EntityResult(e, 0, 0 if count_written else None, cursors.get(e)) for e in entities]
-        before = _counts(spark, store, schemas) if count_written else {}
-        fetched: dict[str, int] = {}
-        synced: dict[str, dt.datetime | None] = {e: None for e in entities}
-        lookups = read_lookups(store, preset)
-
-        def stays_work() -> None:
-            stays = conform(sources.stays, PATIENT_STAYS).join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                n_stays = stays.count()
-                tasks = []
-                if "patients" in entities:
-                    fetched["patients"] = n_stays
-                    tasks.append(lambda: _sync_patients(store, stays))
-                if "admissions" in entities:
-                    fetched["admissions"] = n_stays
-                    if count_written and before["admissions"]:
-                        old = store.read("admissions", ADMISSIONS)
-                        before["admissions"] = new_keys_only(old, admission_rows(stays), [ID, "admitted_at"], null_equal=True).count()
-                    tasks.append(lambda: _sync_admissions(store, stays, lookups, on_orphan))
-                run_concurrently(tasks)
-            finally:
-                stays.unpersist()
-
-        specs = [s for s in preset.series if s.name in entities]
-
-        def series_work() -> None:
-            stats = _sync_series(spark, store, sources.signals, cohort, specs, cursors, preset, backfill, write_cursors)
-            for spec in specs:
-                fetched[spec.name], synced[spec.name] = stats[spec.name]
-
-        work = []
-        if "patients" in entities or "admissions" in entities:
-            work.append(stays_work)
-        if specs:
-            work.append(series_work)
-        # The tables are independent; their jobs run side by side. Each series' cursor is
-        # written only after every series table of the pass has been written.
-        run_concurrently(work)
-        if "admissions" in entities or any(s.codes for s in specs):
-            series = {s.name: store.read(s.name, series_schema(s)) for s in preset.series if store.exists(s.name)}
-            report = _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups, preset.series)
-            store.replace("orphans", report)
-        after = _counts(spark, store, schemas) if count_written else {}
-        return [EntityResult(e, fetched[e], after[e] - before[e] if count_written else None, synced[e]) for e in entities]
+        with store.transaction() as tx:
+            return _sync_entities(spark, tx, sources, cohort, preset, entities, backfill, on_orphan, write_cursors, count_written)
     finally:
         if own_cache:
             cohort.unpersist()
 
 
-def _counts(spark: SparkSession, store: Store, schemas: dict[str, T.StructType]) -> dict[str, int]:
-    return {r["entity"]: r["rows"] for r in count_tables(spark, store, schemas, "entity").collect()}
+def _sync_entities(
+    spark: SparkSession,
+    store: Store,
+    sources: Sources,
+    cohort: DataFrame,
+    preset: Preset,
+    entities: tuple[str, ...],
+    backfill: bool,
+    on_orphan: str,
+    write_cursors: bool,
+    count_written: bool,
+) -> list[EntityResult]:
+    cursors = read_cursors(store)
+    if cohort.isEmpty():
+        return [EntityResult(e, 0, 0 if count_written else None, cursors.get(e)) for e in entities]
+    fetched: dict[str, int] = {}
+    stored: dict[str, int] = {}
+    synced: dict[str, dt.datetime | None] = {e: None for e in entities}
+    lookups = read_lookups(store, preset)
+    specs = [s for s in preset.series if s.name in entities]
+
+    def stays_work() -> None:
+        stays = conform(sources.stays, PATIENT_STAYS).join(cohort, ID, "left_semi").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            n_stays = stays.count()
+            tasks = []
+            if "patients" in entities:
+                fetched["patients"] = n_stays
+                tasks.append(lambda: store_patients(store, stays))
+            if "admissions" in entities:
+                fetched["admissions"] = n_stays
+                tasks.append(lambda: stored.update(admissions=store_admissions(store, stays, lookups, on_orphan, count_written)))
+            run_concurrently(tasks)
+        finally:
+            stays.unpersist()
+
+    def series_work() -> None:
+        stats = _sync_series(spark, store, sources.signals, cohort, specs, cursors, preset, backfill, write_cursors)
+        for spec in specs:
+            fetched[spec.name], synced[spec.name] = stats[spec.name]
+
+    work = []
+    if "patients" in entities or "admissions" in entities:
+        work.append(stays_work)
+    if specs:
+        work.append(series_work)
+    # The tables are independent; their jobs run side by side. Each series' cursor is
+    # written only after every series table of the pass has been written.
+    run_concurrently(work)
+    update_orphans(store, preset, lookups)
+    if count_written:
+        others = {e: store.added(e, entity_schema(e, preset)) for e in entities if e != "admissions"}
+        stored.update({r["entity"]: r["rows"] for r in count_rows(spark, others, "entity").collect()} if others else {})
+    return [EntityResult(e, fetched[e], stored[e] if count_written else None, synced[e]) for e in entities]
 
 
 def entity_schema(entity: str, preset: Preset) -> T.StructType:
@@ -402,38 +420,108 @@ def entity_schema(entity: str, preset: Preset) -> T.StructType:
     return series_schema(next(s for s in preset.series if s.name == entity))
 
 
-def _sync_patients(store: Store, stays: DataFrame) -> None:
-    """Full reload, insert-if-absent: the first-arrived demographic row of a patient wins
-    and later corrections are ignored."""
+def store_patients(store: Store, stays: DataFrame) -> None:
+    """Insert-if-absent: the first-arrived demographic row of a patient wins and later
+    corrections are ignored."""
     stored = store.read("patients", PATIENTS)
     new = insert_if_absent(demographic_rows(stays), stored, [ID]).select(*PATIENTS.fieldNames())
     store.append("patients", new)
 
 
-def _sync_admissions(store: Store, stays: DataFrame, lookups: dict[str, DataFrame], on_orphan: str) -> None:
-    """Full reload, upsert keyed by (patient, admission second) with NULL times equal: the
-    last-arrived row overwrites every other column, even with NULL."""
-    stored = store.read("admissions", ADMISSIONS)
-    table = upsert(admission_rows(stays), stored, [ID, "admitted_at"], null_equal=True)
-    table = table.select(*ADMISSIONS.fieldNames())
-    if on_orphan == "keep":
-        store.replace("admissions", table)
-        return
-    flagged = orphan_reasons(table, lookups).persist(StorageLevel.MEMORY_AND_DISK)
+ADMISSION_KEY = [ID, "admitted_at"]
+
+
+def store_admissions(
+    store: Store, stays: DataFrame, lookups: dict[str, DataFrame], on_orphan: str = "keep", count: bool = False
+) -> int | None:
+    """Upsert keyed by (patient, admission second) with NULL times equal: the last-arrived row
+    overwrites every other column, even with NULL. Only buckets of patients with a changed
+    admission are rewritten. Returns how many rows the batch holds after the rule (if ``count``)."""
+    names = ADMISSIONS.fieldNames()
+    rows = last_per_key(admission_rows(stays), ADMISSION_KEY).select(*names)
+    if on_orphan != "keep":
+        rows = orphan_reasons(rows, lookups)
+    rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        bad = flagged.where(F.col("reason") != "")
-        if on_orphan == "error":
-            first = bad.select(ID, "unit_id", "status_id", "reason").first()
-            if first is not None:
+        stored, good = store.read("admissions", ADMISSIONS), rows
+        gone = rows.select(*ADMISSION_KEY).limit(0)
+        if on_orphan != "keep":
+            good, bad = rows.where("reason = ''").select(*names), rows.where("reason <> ''")
+            if on_orphan == "error" and (first := bad.select(ID, "unit_id", "status_id", "reason").first()) is not None:
                 raise ValueError(f"admission without a parent lookup row: {first.asDict()}")
-            store.replace("admissions", table)
-        else:
-            store.replace("admissions", flagged.where(F.col("reason") == "").select(*ADMISSIONS.fieldNames()))
-            # Rows set aside before stay until the same admission is loaded again.
-            aside = new_keys_only(store.read("admissions_quarantine", QUARANTINE), flagged, [ID, "admitted_at"], null_equal=True)
-            store.replace("admissions_quarantine", aside.unionByName(bad.select(*QUARANTINE.fieldNames())))
+            if on_orphan == "quarantine":
+                set_aside(store, rows.select(*ADMISSION_KEY), bad)
+                gone = present_keys(bad, stored, ADMISSION_KEY)
+        changed = good.subtract(stored).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = changed.select(*ADMISSION_KEY).unionByName(gone.select(*ADMISSION_KEY))
+            merged = lambda old: new_keys_only(old, touched, ADMISSION_KEY, null_equal=True).unionByName(changed)
+            store.merge_keys("admissions", ADMISSIONS, ID, touched, merged)
+            if store.exists("orphans"):
+                recheck_admissions(store, touched, changed, lookups)
+        finally:
+            changed.unpersist()
+        return good.count() if count else None
     finally:
-        flagged.unpersist()
+        rows.unpersist()
+
+
+def set_aside(store: Store, loaded: DataFrame, bad: DataFrame) -> None:
+    """Quarantine ``bad`` admissions. Rows set aside before stay until the same admission is
+    ``loaded`` again."""
+    names = QUARANTINE.fieldNames()
+    waiting = new_keys_only(store.read("admissions_quarantine", QUARANTINE), loaded, ADMISSION_KEY, null_equal=True)
+    store.replace("admissions_quarantine", waiting.unionByName(bad.select(*names)))
+
+
+# -- the orphan report: kept current from what changes ---------------------------------------
+
+
+def recheck_admissions(store: Store, touched: DataFrame, changed: DataFrame, lookups: dict[str, DataFrame]) -> None:
+    """Replace the report's lines on ``touched`` admissions by those on their ``changed`` rows."""
+    old = store.read("orphans", ORPHANS)
+    of_admissions = F.col("entity") == "admissions"
+    keys = touched.select(ID, F.col("admitted_at").alias("ts"))
+    kept = new_keys_only(old.where(of_admissions), keys, [ID, "ts"], null_equal=True)
+    store.replace("orphans", reduce(DataFrame.unionByName, [old.where(~of_admissions), kept, _stored_orphans(changed, {}, lookups, ())]))
+
+
+def known_codes(lookups: dict[str, DataFrame]) -> dict[str, list[int]]:
+    """The codes that have a lookup row. Lookups are bounded by their code lists."""
+    parts = [df.select(F.lit(n).alias("lookup"), F.col(code_column(n)).alias("code")) for n, df in lookups.items()]
+    out: dict[str, list[int]] = {n: [] for n in lookups}
+    for row in reduce(DataFrame.unionByName, parts).where("code is not null").distinct().collect():
+        out[row["lookup"]].append(row["code"])
+    return {n: sorted(codes) for n, codes in out.items()}
+
+
+def update_orphans(store: Store, preset: Preset, lookups: dict[str, DataFrame]) -> None:
+    """Bring the report of references without a parent up to date with this transaction.
+
+    Stored history is read only for the first report, and when a lookup has lost a code. Otherwise
+    the report changes by the series rows just added and loses the lines whose code now has a
+    label (lines on admissions follow ``recheck_admissions``).
+    """
+    codes, before = known_codes(lookups), store.note("checked codes", {})
+    lost = any(set(before.get(n, ())) - set(c) for n, c in codes.items())
+    coded = [s for s in preset.series if s.codes]
+    if lost or not store.exists("orphans"):
+        series = {s.name: store.read(s.name, series_schema(s)) for s in coded if store.exists(s.name)}
+        store.replace("orphans", _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups, coded))
+    else:
+        grown = {n: sorted(set(c) - set(before.get(n, ()))) for n, c in codes.items()}
+        added = {s.name: store.added(s.name, series_schema(s)) for s in coded if store.has_added(s.name)}
+        labelled = F.lit(False)
+        for lookup, new in grown.items():
+            of = [s.name for s in coded if s.codes == lookup]
+            same = F.col("entity").isin(of) if of else (F.col("entity") == "admissions") & (F.col("ref") == code_column(lookup))
+            labelled = labelled | (same & F.col("code").isin(new)) if new else labelled
+        if added or any(grown.values()):
+            kept = store.read("orphans", ORPHANS).where(~labelled)
+            new = _stored_orphans(store.read("admissions", ADMISSIONS).limit(0), added, lookups, coded)
+            store.replace("orphans", kept.unionByName(new))
+    if codes != before:
+        store.set_note("checked codes", codes)
 
 
 def _sync_series(
@@ -467,23 +555,12 @@ def _sync_series(
     fetched = extract_series_set(signals, cohort, specs, cutoffs, newcomers)
     fetched = fetched.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stats = {
-            r["__entity"]: r
-            for r in fetched.groupBy("__entity")
-            .agg(F.count(F.lit(1)).alias("n"), F.max("ts").alias("hi"), F.min("ts").alias("lo"))
-            .collect()
-        }
-        out, state_rows, writes = {}, [], []
-        for spec in specs:
-            st = stats.get(spec.name)
-            n, hi, lo = (st["n"], st["hi"], st["lo"]) if st else (0, None, None)
-            if lo is not None:
-                writes.append(lambda spec=spec, lo=lo: _append_series(store, fetched, spec, lo))
-            old = cursors.get(spec.name)
+        out, state_rows = {}, []
+        for name, (n, hi) in store_series(store, fetched, specs).items():
+            old = cursors.get(name)
             new_cursor = old if hi is None else (hi if old is None else max(old, hi))
-            out[spec.name] = (n, new_cursor)
-            state_rows.append((spec.name, None, new_cursor))
-        run_concurrently(writes)
+            out[name] = (n, new_cursor)
+            state_rows.append((name, None, new_cursor))
         if write_cursors:
             members = [
                 cohort.join(members_of(store, spec.name), ID, "left_anti").select(
@@ -500,6 +577,16 @@ def _sync_series(
         fetched.unpersist()
 
 
+def store_series(store: Store, fetched: DataFrame, specs: Sequence[SeriesSpec]) -> dict[str, tuple[int, dt.datetime | None]]:
+    """Insert the new keys of all series from their fetched rows (tagged with ``__entity``), which
+    should be cached. Returns the number of rows and the newest time of each."""
+    newest = F.count(F.lit(1)).alias("n"), F.max("ts").alias("hi"), F.min("ts").alias("lo")
+    stats = {r["__entity"]: r for r in fetched.groupBy("__entity").agg(*newest).collect()}
+    timed = [s for s in specs if s.name in stats and stats[s.name]["lo"] is not None]
+    run_concurrently([lambda s=s: _append_series(store, fetched, s, stats[s.name]["lo"]) for s in timed])
+    return {s.name: (stats[s.name]["n"], stats[s.name]["hi"]) if s.name in stats else (0, None) for s in specs}
+
+
 def _append_series(store: Store, fetched: DataFrame, spec: SeriesSpec, lo: dt.datetime) -> None:
     """Insert the fetched rows of one series whose key is not stored yet."""
     schema = series_schema(spec)
@@ -513,11 +600,11 @@ def _append_series(store: Store, fetched: DataFrame, spec: SeriesSpec, lo: dt.da
     append_series_rows(store, spec.name, new.select(*schema.fieldNames()))
 
 
-def append_series_rows(store: Store, name: str, rows: DataFrame, tag: str | None = None) -> None:
+def append_series_rows(store: Store, name: str, rows: DataFrame) -> None:
     """Append stored-form series rows, partitioned by month and sorted by time in each file,
     so that a time filter skips whole months and, within one, row groups."""
     rows = rows.withColumn(SERIES_PARTITION, month_start("ts")).sortWithinPartitions(SERIES_PARTITION, "ts")
-    store.append(name, rows, tag=tag, partition_by=[SERIES_PARTITION])
+    store.append(name, rows, partition_by=SERIES_PARTITION)
 
 
 def run_concurrently(tasks: list) -> None:
@@ -573,17 +660,11 @@ def first_load(spark: SparkSession, sources: Sources, preset: Preset) -> StoredT
     ), cohort)
     # All series in long form, de-duplicated together: one scan and one shuffle serve them all.
     firsts = first_per_key(split_signals(signals, preset.series, "spread"), ["series", ID, "ts", "spread"])
-    series = {}
-    for spec in preset.series:
-        value = F.col("code").alias("text_id") if spec.kind == "code" else F.col("value")
-        series[spec.name] = firsts.where(F.col("series") == spec.name).select(ID, "ts", value, "src_seq")
     lk = build_lookups(spark, sources, preset)
     return StoredTables(
         patients=first_per_key(demographic_rows(stays), [ID]).select(*PATIENTS.fieldNames()),
         admissions=last_per_key(admission_rows(stays), [ID, "admitted_at"]).select(*ADMISSIONS.fieldNames()),
-        general_consents=series["general_consents"],
-        unit_consents=series["unit_consents"],
-        scores=series["scores"],
+        readings=firsts.drop("spread"),
         units=lk["units"],
         statuses=lk["statuses"],
         general_consent_codes=lk["general_consent_codes"],
@@ -630,85 +711,6 @@ def stored_orphans(tables: StoredTables, preset: Preset) -> DataFrame:
     return _stored_orphans(tables.admissions, series, lookups, [s for s in preset.series if s.codes in lookups])
 
 
-# -- arrival-driven merge (one micro-batch of a stream) ------------------------------------
-
-
-def sync_arrivals(
-    spark: SparkSession,
-    store: Store,
-    batch: Sources,
-    landed: Sources,
-    preset: Preset,
-    *,
-    tag: str,
-    entities: tuple[str, ...] | None = None,
-    cohort: DataFrame | None = None,
-) -> None:
-    """Merge one batch of newly arrived rows into the store.
-
-    Rows of patients already loaded come from ``batch``; patients who have just joined the
-    cohort are backfilled from ``landed`` (everything landed so far, this batch included).
-    Each write carries ``tag``, and a table that already holds it is skipped, so replaying a
-    batch after a crash adds nothing. Arrival order must follow ``src_seq`` across batches.
-    """
-    entities = entities_of(preset) if entities is None else entities
-    own = cohort is None
-    if own:
-        cohort = select_cohort(landed.stays, landed.signals, preset.cohort).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        state_tag = f"state-{tag}"
-        newcomers = {e: cohort.join(members_of(store, e), ID, "left_anti") for e in entities}
-        # Most batches bring no new cohort member; then the landed history is not read at all.
-        has_new = {e: not n.isEmpty() for e, n in newcomers.items()}
-
-        def arrived(batch_rows: DataFrame, landed_rows: DataFrame, entity: str) -> DataFrame:
-            if not has_new[entity]:
-                return batch_rows.join(cohort, ID, "left_semi")
-            old = cohort.join(newcomers[entity], ID, "left_anti")
-            return batch_rows.join(old, ID, "left_semi").unionByName(landed_rows.join(newcomers[entity], ID, "left_semi"))
-
-        if "patients" in entities and not store.has_tag("patients", tag):
-            stays = arrived(batch.stays, landed.stays, "patients")
-            new = insert_if_absent(demographic_rows(stays), store.read("patients", PATIENTS), [ID])
-            store.append("patients", new.select(*PATIENTS.fieldNames()), tag=tag)
-        if "admissions" in entities and not store.has_tag("admissions", tag):
-            stays = arrived(batch.stays, landed.stays, "admissions").persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                # The table is rewritten only when the batch brings admission rows to merge.
-                if not stays.isEmpty():
-                    table = upsert(admission_rows(stays), store.read("admissions", ADMISSIONS), [ID, "admitted_at"])
-                    store.replace("admissions", table.select(*ADMISSIONS.fieldNames()))
-            finally:
-                stays.unpersist()
-            store.append("admissions", spark.createDataFrame([], ADMISSIONS), tag=tag)
-        for spec in preset.series:
-            if spec.name not in entities or store.has_tag(spec.name, tag):
-                continue
-            rows = arrived(batch.signals, landed.signals, spec.name)
-            rows = rows.where((F.col("parameter_id") == spec.parameter) & F.col("ts").isNotNull())
-            schema = series_schema(spec)
-            lo = rows.agg(F.min("ts")).first()[0]
-            if lo is None:
-                new = spark.createDataFrame([], schema)
-            elif store.exists(spec.name):
-                new = insert_if_absent(stored_series_form(rows, spec), stored_candidates(store, spec.name, schema, lo), [ID, "ts"])
-            else:
-                new = first_per_key(stored_series_form(rows, spec), [ID, "ts"])
-            append_series_rows(store, spec.name, new.select(*schema.fieldNames()), tag=tag)
-        if not store.has_tag("sync_state", state_tag):
-            parts = [
-                newcomers[e].select(F.lit(e).alias("entity"), ID, F.lit(None).cast("timestamp_ntz").alias("synced_to"))
-                for e in entities
-            ]
-            state = parts[0]
-            for p in parts[1:]:
-                state = state.unionByName(p)
-            store.append("sync_state", state, tag=state_tag)
-    finally:
-        if own:
-            cohort.unpersist()
-
-
 def stored_tables(store: Store, preset: Preset) -> dict[str, DataFrame]:
     """Every stored table whole, by name. Lookups have the columns ``code`` and ``label``."""
     tables = {n: df.select(F.col(code_column(n)).alias("code"), "label") for n, df in read_lookups(store, preset).items()}

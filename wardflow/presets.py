@@ -87,6 +87,7 @@ class Preset:
     statuses: tuple[tuple[int, str], ...] = ADMISSION_STATUSES
     general_consent_parameter: int = GENERAL_CONSENT_PARAMETER
     unit_consent_parameter: int = UNIT_CONSENT_PARAMETER
+    score_parameter: int = SCORE_PARAMETER
     overlap: dt.timedelta = OVERLAP
     as_of: dt.date = AS_OF
 
