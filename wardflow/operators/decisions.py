@@ -41,14 +41,33 @@ def apply_edits(decisions: DataFrame, edits: DataFrame, seq: str = "edit_seq") -
     return kept.unionByName(latest)
 
 
-def save_decisions(stored: DataFrame, changes: DataFrame) -> DataFrame:
+def one_per_patient(changes: DataFrame, seq: str | None = None) -> DataFrame:
+    """patient_id, decision of each patient's last row by ``seq`` (without it, the greatest text);
+    a missing decision is pending."""
+    decision = F.coalesce(F.col("decision"), F.lit(DECISION_PENDING))
+    last = F.max_by(decision, F.col(seq)) if seq else F.max(decision)
+    return changes.where(F.col(ID).isNotNull()).groupBy(ID).agg(last.alias("decision"))
+
+
+def save_decisions(stored: DataFrame, changes: DataFrame, seq: str | None = None) -> DataFrame:
     """The stored decisions with ``changes`` (patient_id, decision) upserted by patient; a
-    missing decision is saved as pending. Patients not in ``changes`` keep theirs."""
-    new = changes.select(ID, F.coalesce(F.col("decision"), F.lit(DECISION_PENDING)).alias("decision"))
+    missing decision is saved as pending. Patients not in ``changes`` keep theirs, and one who is
+    there twice gets the last row by ``seq``."""
+    new = one_per_patient(changes, seq)
     kept = load_decisions(stored).join(new.select(ID), ID, "left_anti")
     return kept.unionByName(new)
 
 
+def sets_by_editor(edits: DataFrame) -> DataFrame:
+    """The decisions that each editor would save as one set, made from their edits: patient_id,
+    decision, editor and ``saved``, the editor's largest ``edit_seq``, by which sets follow each other.
+    A patient is in a set with the editor's last edit of them."""
+    counted = counted_edits(edits)
+    last = counted.groupBy("editor", ID).agg(F.max_by("new_value", "edit_seq").alias("decision"))
+    saved = counted.groupBy(F.col("editor").alias("by")).agg(F.max("edit_seq").alias("saved"))
+    return last.join(saved, F.col("editor").eqNullSafe(F.col("by"))).drop("by")
+
+
 def decision_states(decisions: DataFrame, edits: DataFrame) -> DataFrame:
     """Every state a patient's decision has had: patient_id, version (0 before any edit),
     decision, the edit that opened the state (from_seq, changed_at, editor) and the one that

@@ -25,7 +25,6 @@ from wardflow.sources.tables import Sources
 
 ID = "patient_id"
 CRITERIA = T.StructType([T.StructField("criterion", T.StringType()), T.StructField(ID, T.LongType())])
-MEMBER_IDS = T.StructType([T.StructField(ID, T.LongType())])
 
 
 def grow_cohort(store: Store, new: Sources, rules: CohortRules) -> DataFrame:
@@ -40,7 +39,7 @@ def grow_cohort(store: Store, new: Sources, rules: CohortRules) -> DataFrame:
         finally:
             met.unpersist()
         complete = tx.added("criteria", CRITERIA).groupBy(ID).count().where(F.col("count") == len(sets)).select(ID)
-        joined = complete.join(tx.read("cohort", MEMBER_IDS), ID, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
+        joined = complete.join(tx.read("cohort", S.MEMBERS), ID, "left_anti").persist(StorageLevel.MEMORY_AND_DISK)
         if not joined.isEmpty():
             tx.append("cohort", joined)
         return joined
@@ -57,7 +56,8 @@ def store_arrivals(
     entities = S.entities_of(preset) if entities is None else entities
     specs = [s for s in preset.series if s.name in entities]
     with store.transaction() as tx:
-        members = tx.read("cohort", MEMBER_IDS) if cohort is None else cohort
+        new = new.with_(stays=S.without_erased(tx, new.stays), signals=S.without_erased(tx, new.signals))
+        members = tx.read("cohort", S.MEMBERS) if cohort is None else cohort
         joined = grow_cohort(tx, new, preset.cohort) if cohort is None else None
         backfill = joined is not None and not joined.isEmpty()
 
@@ -114,6 +114,7 @@ def update_worklist(store: Store, new: Sources, preset: Preset) -> None:
     """Bring the patients' states and their ranks up to date with newly arrived rows. Neither earlier
     rows nor stored series are read, only the states in the buckets of the rows' patients."""
     with store.transaction() as tx:
+        new = new.with_(stays=S.without_erased(tx, new.stays), signals=S.without_erased(tx, new.signals))
         ids = new.stays.select(ID).unionByName(new.signals.select(ID)).where(F.col(ID).isNotNull())
         touched = tx.merge_keys(
             "patient_state", P.STATE, ID, ids, lambda old: P.merge_states(old.unionByName(P.state_of(new.stays, new.signals, preset, old)))

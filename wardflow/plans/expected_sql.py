@@ -395,3 +395,55 @@ UNION ALL
 SELECT 'scores', s.patient_id, s.ts, 'value', s.src_seq, n.src_seq
 FROM scores s JOIN newest_signal n ON n.patient_id = s.patient_id AND n.ts = s.ts AND n.parameter_id = 13736
 WHERE s.value IS DISTINCT FROM n.last.value"""
+
+# -- upkeep ------------------------------------------------------------------------------------
+
+_APPLIED = """
+applied AS (
+    SELECT patient_id, coalesce(new_value, '') AS decision FROM (
+        SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY edit_seq DESC) AS rn
+        FROM decision_edits WHERE field = 'decision') WHERE rn = 1
+    UNION ALL
+    SELECT patient_id, coalesce(decision, '') FROM registry_decisions
+    WHERE patient_id NOT IN (SELECT patient_id FROM decision_edits WHERE field = 'decision'))"""
+
+SAVE_DECISIONS = """WITH
+counted AS (SELECT *, max(edit_seq) OVER (PARTITION BY editor) AS saved FROM decision_edits WHERE field = 'decision'),
+last AS (SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY saved DESC, edit_seq DESC) AS rn FROM counted)
+SELECT patient_id, coalesce(new_value, '') AS decision FROM last WHERE rn = 1
+UNION ALL
+SELECT patient_id, coalesce(decision, '') FROM registry_decisions WHERE patient_id NOT IN (SELECT patient_id FROM counted)"""
+
+QUARANTINE_RELEASE = f"""WITH {_STORED}
+SELECT patient_id, admitted_at, unit_id, status_id, src_seq,
+       coalesce(unit_id IN (SELECT unit_id FROM care_units), TRUE)
+       AND coalesce(status_id IN (SELECT status_id FROM statuses), TRUE) AS released
+FROM admissions
+WHERE unit_id NOT IN (SELECT unit_id FROM units) OR status_id NOT IN (SELECT status_id FROM statuses)"""
+
+ERASE_REFUSALS = f"""WITH {_OVERVIEW},
+refused AS (SELECT patient_id FROM latest_gc WHERE text_id = 2),
+held AS (
+    SELECT 'patients' AS entity, patient_id FROM patients
+    UNION ALL SELECT 'admissions', patient_id FROM admissions
+    UNION ALL SELECT 'general_consents', patient_id FROM general_consents
+    UNION ALL SELECT 'unit_consents', patient_id FROM unit_consents
+    UNION ALL SELECT 'scores', patient_id FROM scores
+    UNION ALL SELECT 'registry_decisions', patient_id FROM registry_decisions)
+SELECT entity, count(*) FILTER (WHERE patient_id IN (SELECT patient_id FROM refused)) AS removed,
+       count(*) FILTER (WHERE patient_id NOT IN (SELECT patient_id FROM refused)) AS remaining
+FROM held GROUP BY entity"""
+
+SCREENING_LOG = f"""WITH {_COHORT},
+recent AS (SELECT patient_id, min(admitted_at) AS t FROM patient_stays WHERE admitted_at >= TIMESTAMP '2026-05-01 00:00:00' GROUP BY 1),
+listed AS (SELECT patient_id, min(admitted_at) AS t FROM patient_stays WHERE unit_id IN (1, 46, 48, 49, 50, 51, 68, 69) GROUP BY 1),
+coded AS (SELECT patient_id, min(ts) AS t FROM signals WHERE parameter_id = 25671 AND text_id = 1 GROUP BY 1),
+verdict AS (SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY patient_id ORDER BY edit_seq) AS rn
+    FROM decision_edits WHERE field = 'decision' AND new_value IN ('Ja', 'Nein')) WHERE rn = 1),
+times AS (
+    SELECT c.patient_id, CASE WHEN r.t IS NOT NULL AND l.t IS NOT NULL AND d.t IS NOT NULL THEN greatest(r.t, l.t, d.t) END AS eligible_at
+    FROM cohort c LEFT JOIN recent r USING (patient_id) LEFT JOIN listed l USING (patient_id) LEFT JOIN coded d USING (patient_id))
+SELECT t.patient_id, t.eligible_at, v.new_value AS decision, v.edited_at AS decided_at, v.editor,
+       (epoch_us(v.edited_at) - epoch_us(t.eligible_at)) / 3600000000.0 AS waited_hours
+FROM times t LEFT JOIN verdict v USING (patient_id)"""

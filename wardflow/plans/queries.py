@@ -16,17 +16,19 @@ from pyspark.sql import functions as F
 
 from wardflow.functions.filters import all_of, any_of, date_after, id_prefix, number_filter, text_filter
 from wardflow.functions.labels import age_years, measurement_label, subject_label
-from wardflow.functions.times import cut_to_second, iso_date_text, parse_offset_timestamp, seconds_between, swiss_date_text
+from wardflow.functions.times import cut_to_second, iso_date_text, ntz_literal, parse_offset_timestamp, swiss_date_text, wall_clock_instant
 from wardflow.operators import cohort as C
 from wardflow.operators import worklist as W
 from wardflow.operators import decisions as D
 from wardflow.operators.latest import last_seen
+from wardflow.operators.lookups import distinct_lookup
 from wardflow.operators.merge import first_per_key
 from wardflow.operators.ordering import order_by_columns, with_position
 from wardflow.operators.shape import plain_number
 from wardflow.operators.shape import split_signals as split_series
+from wardflow.plans import registry as R
 from wardflow.plans import sync as S
-from wardflow.presets import DECISION_INCLUDED, GENERAL_CONSENT_GIVEN, TBI_SCREENING, UNIT_CONSENT_GIVEN, Preset, SeriesSpec
+from wardflow.presets import DECISION_EXCLUDED, DECISION_INCLUDED, GENERAL_CONSENT_GIVEN, TBI_SCREENING, UNIT_CONSENT_GIVEN, Preset, SeriesSpec
 from wardflow.sources.store import Store, new_run_dir
 from wardflow.sources.tables import Sources, load_sources
 
@@ -571,28 +573,76 @@ def admission_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
     return t.admissions.select(ID, "admitted_at", "unit_id").join(scored, [ID, "admitted_at"], "left").fillna(0, ["readings"])
 
 
+def _exported(spark: SparkSession, sf_dir: str, key: str) -> DataFrame:
+    s = _stored(spark, sf_dir)
+    return export_of(s.t, s.src, D.load_decisions(s.src.decisions), key)
+
+
+def export_of(t: W.StoredTables, src: Sources, decisions: DataFrame, key: str = "demo-key:") -> DataFrame:
+    """Scores of all included patients who ever gave consent, without anything that names them."""
+    given = {PRESET.general_consent_parameter: GENERAL_CONSENT_GIVEN, PRESET.unit_consent_parameter: UNIT_CONSENT_GIVEN}
+    included = W.attach_decisions(t.patients, decisions).where(F.col("decision") == DECISION_INCLUDED)
+    return R.export_rows(included.join(C.criterion_any_code(src.signals, given), ID, "left_semi"), t.scores, key, PRESET)
+
+
 def registry_export(spark: SparkSession, sf_dir: str, key: str = "demo-key:") -> DataFrame:
     """Write the scores of all included, consenting patients for the registry. Subjects are keyed
     digests, and times are seconds since the patient's first score, so nothing names a patient.
     A patient without scores has one row without a score."""
-    s = _stored(spark, sf_dir)
-    included = W.attach_decisions(s.t.patients, s.src.decisions).where(F.col("decision") == DECISION_INCLUDED)
-    subjects = (
-        included.join(criterion_consent(spark, sf_dir), ID, "left_semi")
-        .join(s.t.scores.groupBy(ID).agg(F.min("ts").alias("first_at")), ID, "left")
-        .select(
-            ID,
-            F.sha2(F.concat(F.lit(key), F.col(ID).cast("string")).cast("binary"), 256).alias("subject"),
-            age_years("birth_date", PRESET.as_of).alias("age"),
-            "first_at",
-        )
-    )
-    scored = C.spread_over_time(s.t.scores, subjects, how="inner").select(
-        "subject", "age", seconds_between("first_at", "ts").alias("seconds_in"), F.col("value").alias("score")
-    )
-    unscored = subjects.where("first_at IS NULL").select(
-        "subject", "age", F.lit(None).cast("long").alias("seconds_in"), F.lit(None).cast("double").alias("score")
-    )
-    store, export = _new_store(spark, "registry-export"), scored.unionByName(unscored)
+    store, export = _new_store(spark, "registry-export"), _exported(spark, sf_dir, key)
     store.replace("export", export)
     return store.read("export", export.schema)
+
+
+def save_decisions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Save the decisions of every editor as one set each, in the order in which the sets were
+    finished. A set replaces the decisions of its own patients and leaves all others alone."""
+    src, store = _sources(spark, sf_dir), _new_store(spark, "saved-decisions")
+    store.replace_bucketed("decisions", D.load_decisions(src.decisions), ID)
+    R.store_decisions(store, D.sets_by_editor(src.edits), "saved")
+    return store.read("decisions", S.DECISIONS)
+
+
+def quarantine_release(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Store quarantined admissions once every care unit has a lookup row, and report which of them
+    stay aside because of their status."""
+    store, _ = _first_sync_store(spark, sf_dir, "release", entities=("admissions",), on_orphan="quarantine", count_written=False)
+    S.refresh_stored_lookup(store, "units", distinct_lookup(_sources(spark, sf_dir).units, "unit_id", "label"))
+    return R.release_quarantined(store, PRESET).select(ID, "admitted_at", "unit_id", "status_id", "src_seq", "released")
+
+
+def erase_refusals(spark: SparkSession, sf_dir: str, refusal: int = 2) -> DataFrame:
+    """Erase the patients who refuse general consent from every stored table, sync again, and report
+    per table how many rows went and how many remain."""
+    store, _ = _first_sync_store(spark, sf_dir, "erase", count_written=False)
+    src = _sources(spark, sf_dir)
+    store.replace_bucketed("decisions", src.decisions, ID)
+    removed, _ = R.erase_patients(store, R.refusing_patients(store, refusal))
+    S.sync_pass(spark, store, src, PRESET, count_written=False)
+    schemas = {e: S.entity_schema(e, PRESET) for e in S.entities_of(PRESET)} | {"decisions": S.DECISIONS}
+    left = {r["entity"]: r["rows"] for r in S.count_tables(spark, store, schemas, "entity").collect()}
+    rows = [("registry_decisions" if n == "decisions" else n, removed.get(n, 0), left[n]) for n in schemas]
+    return spark.createDataFrame(rows, "entity string, removed long, remaining long")
+
+
+def screening_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """When each cohort patient met the last criterion, when a reviewer first decided, and the hours
+    between."""
+    src, rules = _sources(spark, sf_dir), PRESET.cohort
+    admitted = F.col("admitted_at")
+    stays = src.stays.groupBy(ID).agg(
+        F.min(F.when(admitted >= ntz_literal(rules.since), admitted)).alias("recent"),
+        F.min(F.when(F.col("unit_id").isin(list(rules.units)), admitted)).alias("listed"),
+    )
+    coded = (F.col("parameter_id") == rules.diagnosis_parameter) & F.col("text_id").isin(list(rules.diagnosis_codes))
+    coded_at = src.signals.where(coded).groupBy(ID).agg(F.min("ts").alias("coded"))
+    verdicts = D.counted_edits(src.edits).where(F.col("new_value").isin(DECISION_INCLUDED, DECISION_EXCLUDED))
+    first = verdicts.groupBy(ID).agg(F.min(F.struct("edit_seq", "new_value", "edited_at", "editor")).alias("first"))
+    known = F.col("recent").isNotNull() & F.col("listed").isNotNull() & F.col("coded").isNotNull()
+    eligible = F.when(known, F.greatest("recent", "listed", "coded"))
+    rows = C.select_cohort(src.stays, src.signals, rules).join(stays, ID, "left").join(coded_at, ID, "left").join(first, ID, "left")
+    rows = rows.select(
+        ID, eligible.alias("eligible_at"), F.col("first.new_value").alias("decision"), F.col("first.edited_at").alias("decided_at"), "first.editor"
+    )
+    micros = F.unix_micros(wall_clock_instant("decided_at")) - F.unix_micros(wall_clock_instant("eligible_at"))
+    return rows.withColumn("waited_hours", micros / F.lit(3_600_000_000))

@@ -63,6 +63,10 @@ CURSORS = _schema(("entity", _S), ("synced_to", _TS))
 ORPHANS = _schema(("entity", _S), ("patient_id", _L), ("ts", _TS), ("ref", _S), ("code", _L))
 RESULT = _schema(("entity", _S), ("fetched", _L), ("written", _L), ("synced_to", _TS))
 DECISIONS = _schema(("patient_id", _L), ("decision", _S))
+MEMBERS = _schema(("patient_id", _L))
+
+#: Patients who were erased and whom no sync may store again.
+ERASED = "erased"
 
 # Storage partition of the series tables: the first day of the month of ``ts``.
 SERIES_PARTITION = "ts_month"
@@ -208,6 +212,11 @@ def seed_cursors(spark: SparkSession, store: Store, cursors: DataFrame) -> None:
     store.append("sync_state", cursors.select("entity", F.lit(None).cast("long").alias(ID), "synced_to").coalesce(1))
 
 
+def without_erased(store: Store, rows: DataFrame) -> DataFrame:
+    """``rows`` without those of erased patients."""
+    return rows.join(store.read(ERASED, MEMBERS), ID, "left_anti") if store.exists(ERASED) else rows
+
+
 def cutoff_of(cursor: dt.datetime | None, overlap: dt.timedelta) -> dt.datetime | None:
     """Rows strictly after ``cursor - overlap``, cut to whole seconds, are fetched again."""
     return None if cursor is None else cut_datetime(cursor - overlap)
@@ -344,6 +353,7 @@ def sync_pass(
     entities = entities_of(preset) if entities is None else entities
     if cohort is None:
         cohort = select_cohort(sources.stays, sources.signals, preset.cohort)
+    cohort = without_erased(store, cohort)
     own_cache = not cohort.is_cached
     if own_cache:
         cohort = cohort.persist(StorageLevel.MEMORY_AND_DISK)

@@ -325,6 +325,26 @@ class Store:
     def tables(self) -> list[str]:
         return sorted(self._now()["tables"])
 
+    def columns(self, name: str) -> list[str]:
+        """Columns of a table, that of its partitions included; none if it has no rows."""
+        df = self._scan(name, None)
+        return [] if df is None else [c for c in df.columns if c != _VERSION]
+
+    def remove(self, name: str, keys: DataFrame, key: str) -> int:
+        """Delete the rows whose ``key`` is in ``keys`` and return their number. Only partitions that
+        hold such a row are rewritten."""
+        with self.transaction() as store:
+            df = store._scan(name, None)
+            df, by = df.drop(_VERSION), (store._table(name)["by"] or [None])[0]
+            held = df.join(keys, key, "left_semi").groupBy(*([by] if by else [])).count().collect()
+            total = sum(r["count"] for r in held)
+            if total and by:
+                schema = T.StructType([f for f in df.schema if f.name != by])
+                store.rewrite(name, schema, [r[by] for r in held], lambda old: old.join(keys, key, "left_anti"))
+            elif total:
+                store.replace(name, df.join(keys, key, "left_anti"))
+            return total
+
     def parts(self, name: str) -> int:
         """How many folders a read of the table lists."""
         table = self._table(name)
