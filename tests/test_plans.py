@@ -46,6 +46,15 @@ def test_cursor_cutoff_and_parameter_reach_the_scan(spark, folder):
     assert "And(EqualTo(parameter_id,13736),GreaterThan(ts," in scans[0]
 
 
+def test_overview_scans_the_fact_table_twice(spark, folder):
+    df = Q.overview(spark, folder)
+    df.collect()
+    final = plan_text(df).split("Initial Plan")[0]
+    # once for the diagnosis criterion and once for all series together
+    scans = [line for line in final.split("\n") if "FileScan" in line and "patient_id" in line and "parameter_id" in line]
+    assert len(scans) <= 2
+
+
 def test_criteria_read_only_their_columns(spark, folder):
     text = plan_text(Q.criterion_since(spark, folder))
     assert "ReadSchema: struct<patient_id:bigint,admitted_at:timestamp_ntz>" in text

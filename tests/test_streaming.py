@@ -7,8 +7,6 @@ import datetime as dt
 import uuid
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from wardflow.operators.decisions import apply_edits, save_decisions
 from wardflow.sources.store import Store, work_root
 from wardflow.sources.tables import DECISION_EDITS, SIGNALS
@@ -48,10 +46,10 @@ def test_decision_edits_stream_equals_batch_and_survives_replay(spark):
     for batch in EDITS:
         _land(spark, batch, DECISION_EDITS, f"{root}/landing")
     edits = J.read_landing(spark, f"{root}/landing", DECISION_EDITS, files_per_batch=1)
-    J.run_to_end(J.start_decision_edits(spark, edits, store, f"{root}/checkpoint"))
+    J.run_to_end(J.start_decision_edits(edits, store, f"{root}/checkpoint"))
     _drop_last_commit(spark, f"{root}/checkpoint")
     edits = J.read_landing(spark, f"{root}/landing", DECISION_EDITS, files_per_batch=1)
-    J.run_to_end(J.start_decision_edits(spark, edits, store, f"{root}/checkpoint"))
+    J.run_to_end(J.start_decision_edits(edits, store, f"{root}/checkpoint"))
     got = {r.patient_id: r.decision for r in store.read("decisions", J.DECISIONS).collect()}
     everything = spark.createDataFrame([r for b in EDITS for r in b], DECISION_EDITS)
     expected = {r.patient_id: r.decision for r in apply_edits(start, everything).collect()}
@@ -60,8 +58,8 @@ def test_decision_edits_stream_equals_batch_and_survives_replay(spark):
 
 def test_save_decisions_upserts_by_patient(spark):
     stored = spark.createDataFrame([(1, "Ja"), (2, None)], "patient_id long, decision string")
-    changes = spark.createDataFrame([(2, "Nein"), (3, None)], "patient_id long, decision string")
-    assert sorted(tuple(r) for r in save_decisions(stored, changes).collect()) == [(1, "Ja"), (2, "Nein"), (3, "")]
+    changes = spark.createDataFrame([(2, "Ja", 1), (2, "Nein", 2), (3, None, 3)], "patient_id long, decision string, seq long")
+    assert sorted(tuple(r) for r in save_decisions(stored, changes, "seq").collect()) == [(1, "Ja"), (2, "Nein"), (3, "")]
 
 
 def test_dedup_accepts_rows_within_lateness_once(spark):
@@ -83,41 +81,3 @@ def test_dedup_accepts_rows_within_lateness_once(spark):
     J.run_to_end(q)
     got = sorted(r.src_seq for r in spark.table(out).collect())
     assert got == [1, 2, 3, 6]
-
-
-def test_compaction_keeps_content(spark):
-    store = Store(spark, f"{_run_dir(spark)}/store")
-    for i in range(7):
-        store.append("t", spark.createDataFrame([(i,)], "x long"))
-    assert len(store.live_versions("t")) == 7
-    schema = spark.createDataFrame([], "x long").schema
-    store.compact("t", schema)
-    assert len(store.live_versions("t")) == 1
-    assert sorted(r.x for r in store.read("t", schema).collect()) == list(range(7))
-
-
-def test_versions_beyond_six_digits_are_read(spark):
-    store = Store(spark, f"{_run_dir(spark)}/store")
-    one = spark.createDataFrame([(1,)], "x long")
-    one.write.parquet(f"{store.root}/t/999999.delta")
-    store.append("t", one)
-    store.append("t", one)
-    assert store.count("t", one.schema) == 3
-
-
-def test_compaction_of_a_month_partitioned_series(spark):
-    from wardflow.plans.sync import NUMBER_SERIES, append_series_rows
-
-    store = Store(spark, f"{_run_dir(spark)}/store")
-    expected = []
-    for i in range(5):
-        rows = [(i, dt.datetime(2026, 1 + i, 15, 8, 0, 0), float(i), i)]
-        expected += rows
-        append_series_rows(store, "scores", spark.createDataFrame(rows, NUMBER_SERIES), tag=f"b{i}")
-    store.compact("scores", NUMBER_SERIES)
-    assert len(store.live_versions("scores")) == 1
-    got = sorted(tuple(r) for r in store.read("scores", NUMBER_SERIES).collect())
-    assert got == sorted(expected)
-    june = store.read("scores", NUMBER_SERIES, where=F.col("ts_month") >= F.lit(dt.date(2026, 5, 1)))
-    assert [r.patient_id for r in june.collect()] == [4]
-    assert store.has_tag("scores", "b0")

@@ -95,16 +95,22 @@ def restrict_to_cohort(df: DataFrame, cohort: DataFrame | None, key: str = ID) -
     return df.join(members, key, "left_semi").select(*df.columns)
 
 
-def criterion_sizes(named: Mapping[str, DataFrame]) -> DataFrame:
-    """One row per named id set with its size; an empty set gives 0, never a missing row.
+def criterion_sizes(named: Mapping[str, DataFrame], every: str = "cohort") -> DataFrame:
+    """One row per named set of ids with its size, and one for the ids that are in every set, called
+    ``every``; an empty set gives 0, never a missing row.
 
-    Each count is a global aggregate, which always yields exactly one row.
+    ``named`` holds the matching rows of each criterion, repeats included. Each task marks their ids
+    in bitmaps of 32,768 ids, which are all that is shuffled; ids should therefore lie close together,
+    as running numbers do.
     """
-    parts = [
-        s.agg(F.count(F.col(ID)).alias("patients")).select(F.lit(name).alias("criterion"), "patients")
-        for name, s in named.items()
-    ]
-    return reduce(DataFrame.unionByName, parts)
+    tagged = reduce(DataFrame.unionByName, [df.select(F.lit(n).alias("criterion"), ID) for n, df in named.items()])
+    part = F.bitmap_bucket_number(ID).alias("part")
+    sets = tagged.groupBy("criterion", part).agg(F.bitmap_construct_agg(F.bitmap_bit_position(F.col(ID))).alias("ids"))
+    shared = sets.groupBy("part").agg(F.bitmap_and_agg(F.col("ids")).alias("ids"), F.count(F.lit(1)).alias("sets"))
+    sizes = sets.select("criterion", "ids").unionByName(shared.where(F.col("sets") == len(named)).select(F.lit(every).alias("criterion"), "ids"))
+    counted = sizes.groupBy("criterion").agg(F.sum(F.bitmap_count("ids")).alias("patients"))
+    names = SparkSession.active().createDataFrame([(n,) for n in (*named, every)], "criterion string")
+    return names.join(counted, "criterion", "left").fillna(0, ["patients"])
 
 
 def approx_criterion_sizes(named: Mapping[str, DataFrame], rsd: float = 0.01) -> DataFrame:

@@ -19,15 +19,24 @@ from wardflow.operators.shape import plain_number
 from wardflow.presets import Preset
 
 ID = "patient_id"
-_READING = "struct<ts: timestamp_ntz, before: bigint, {}>"
-STATE: T.StructType = T._parse_datatype_string(
-    f"""{ID} bigint, since boolean, in_units boolean, has_code boolean,
-    person struct<src_seq: bigint, birth_date: date, last_name: string, first_name: string>,
-    admission struct<admitted_at: timestamp_ntz, src_seq: bigint, case_no: string, unit_id: bigint, bed_id: bigint, status_id: bigint>,
-    general_consent {_READING.format("code: bigint")}, unit_consent {_READING.format("code: bigint")},
-    score {_READING.format("value: double")}, score_at timestamp_ntz, blanks array<timestamp_ntz>"""
+_L, _S, _TS, _B = T.LongType(), T.StringType(), T.TimestampNTZType(), T.BooleanType()
+
+
+def _struct(**fields: T.DataType) -> T.StructType:
+    return T.StructType([T.StructField(n, t) for n, t in fields.items()])
+
+
+STATE = _struct(
+    patient_id=_L, since=_B, in_units=_B, has_code=_B,
+    person=_struct(src_seq=_L, birth_date=T.DateType(), last_name=_S, first_name=_S),
+    admission=_struct(admitted_at=_TS, src_seq=_L, case_no=_S, unit_id=_L, bed_id=_L, status_id=_L),
+    general_consent=_struct(ts=_TS, before=_L, code=_L),
+    unit_consent=_struct(ts=_TS, before=_L, code=_L),
+    score=_struct(ts=_TS, before=_L, value=T.DoubleType()),
+    score_at=_TS,
+    blanks=T.ArrayType(_TS),
 )
-CELLS: T.StructType = T._parse_datatype_string("score double, block bigint, patients bigint")
+CELLS = _struct(score=T.DoubleType(), block=_L, patients=_L)
 #: Patients whose ids lie in one range of this length are ranked together.
 BLOCK = 100_000
 

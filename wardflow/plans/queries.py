@@ -80,9 +80,7 @@ def cohort_select(spark: SparkSession, sf_dir: str) -> DataFrame:
 def cohort_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Size of each criterion and of the cohort, zero counts kept."""
     src = _sources(spark, sf_dir)
-    named = C.cohort_criteria(src.stays, src.signals, PRESET.cohort)
-    named["cohort"] = C.intersect_criteria([named["since"], named["in_units"], named["has_code"]])
-    return C.criterion_sizes(named)
+    return C.criterion_sizes(C.criterion_rows(src.stays, src.signals, PRESET.cohort))
 
 
 def approx_cohort_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -459,7 +457,7 @@ def apply_decision_edits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the edit events to the stored decisions and store the result keyed by patient."""
     src = _sources(spark, sf_dir)
     store = _new_store(spark, "decisions")
-    store.replace("decisions", D.apply_edits(src.decisions, src.edits))
+    store.replace_bucketed("decisions", D.apply_edits(src.decisions, src.edits), ID)
     return store.read("decisions", S.DECISIONS)
 
 
@@ -557,12 +555,15 @@ def admission_severity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """First, lowest and last coma score measured during each stored admission, which lasts until
     the patient's next one."""
     t = _stored(spark, sf_dir).t
-    following = F.lead("admitted_at").over(Window.partitionBy(ID).orderBy("admitted_at"))
-    lasting = t.admissions.where("admitted_at IS NOT NULL").select(ID, "admitted_at", following.alias("until"))
-    during = C.spread_over_time(t.scores.where("value IS NOT NULL"), lasting, how="inner").where(
-        "ts >= admitted_at AND (until IS NULL OR ts < until)"
-    )
-    scored = during.groupBy(ID, "admitted_at").agg(
+    timed = t.admissions.where("admitted_at IS NOT NULL").select(ID, F.col("admitted_at").alias("ts"), F.col("admitted_at"))
+    scores = C.spread_over_time(t.scores.where("value IS NOT NULL"), timed.select(ID).distinct()).select(ID, "spread", "ts", "value")
+    # Each part of a patient's scores meets all their admissions once, in order of time: a score
+    # belongs to the last admission before it.
+    parts = F.explode(F.sequence(F.lit(0), F.lit(C.SPREAD - 1))).alias("spread")
+    ordered = Window.partitionBy(ID, "spread").orderBy("ts", F.col("admitted_at").asc_nulls_last())
+    events = timed.select("*", parts).unionByName(scores, allowMissingColumns=True)
+    during = events.withColumn("admitted_at", F.last("admitted_at", ignorenulls=True).over(ordered)).where("value IS NOT NULL")
+    scored = during.where("admitted_at IS NOT NULL").groupBy(ID, "admitted_at").agg(
         F.count("value").alias("readings"),
         F.min_by("value", "ts").alias("first_score"),
         F.min("ts").alias("first_at"),

@@ -414,7 +414,8 @@ def _sync_entities(
     # The tables are independent; their jobs run side by side. Each series' cursor is
     # written only after every series table of the pass has been written.
     run_concurrently(work)
-    update_orphans(store, preset, lookups)
+    if "admissions" in entities or any(s.codes for s in specs):
+        update_orphans(store, preset, lookups)
     if count_written:
         others = {e: store.added(e, entity_schema(e, preset)) for e in entities if e != "admissions"}
         stored.update({r["entity"]: r["rows"] for r in count_rows(spark, others, "entity").collect()} if others else {})
@@ -466,8 +467,7 @@ def store_admissions(
         try:
             touched = changed.select(*ADMISSION_KEY).unionByName(gone.select(*ADMISSION_KEY))
             merged = lambda old: new_keys_only(old, touched, ADMISSION_KEY, null_equal=True).unionByName(changed)
-            store.merge_keys("admissions", ADMISSIONS, ID, touched, merged)
-            if store.exists("orphans"):
+            if store.merge_keys("admissions", ADMISSIONS, ID, touched, merged) and store.exists("orphans"):
                 recheck_admissions(store, touched, changed, lookups)
         finally:
             changed.unpersist()
@@ -512,26 +512,27 @@ def update_orphans(store: Store, preset: Preset, lookups: dict[str, DataFrame])
     the report changes by the series rows just added and loses the lines whose code now has a
     label (lines on admissions follow ``recheck_admissions``).
     """
-    codes, before = known_codes(lookups), store.note("checked codes", {})
-    lost = any(set(before.get(n, ())) - set(c) for n, c in codes.items())
-    coded = [s for s in preset.series if s.codes]
-    if lost or not store.exists("orphans"):
-        series = {s.name: store.read(s.name, series_schema(s)) for s in coded if store.exists(s.name)}
-        store.replace("orphans", _stored_orphans(store.read("admissions", ADMISSIONS), series, lookups, coded))
-    else:
-        grown = {n: sorted(set(c) - set(before.get(n, ()))) for n, c in codes.items()}
-        added = {s.name: store.added(s.name, series_schema(s)) for s in coded if store.has_added(s.name)}
-        labelled = F.lit(False)
-        for lookup, new in grown.items():
-            of = [s.name for s in coded if s.codes == lookup]
-            same = F.col("entity").isin(of) if of else (F.col("entity") == "admissions") & (F.col("ref") == code_column(lookup))
-            labelled = labelled | (same & F.col("code").isin(new)) if new else labelled
-        if added or any(grown.values()):
-            kept = store.read("orphans", ORPHANS).where(~labelled)
-            new = _stored_orphans(store.read("admissions", ADMISSIONS).limit(0), added, lookups, coded)
-            store.replace("orphans", kept.unionByName(new))
-    if codes != before:
-        store.set_note("checked codes", codes)
+    with store.transaction() as tx:
+        codes, before = known_codes(lookups), tx.note("checked codes", {})
+        lost = any(set(before.get(n, ())) - set(c) for n, c in codes.items())
+        coded = [s for s in preset.series if s.codes]
+        if lost or not tx.exists("orphans"):
+            series = {s.name: tx.read(s.name, series_schema(s)) for s in coded if tx.exists(s.name)}
+            tx.replace("orphans", _stored_orphans(tx.read("admissions", ADMISSIONS), series, lookups, coded))
+        else:
+            grown = {n: sorted(set(c) - set(before.get(n, ()))) for n, c in codes.items()}
+            added = {s.name: tx.added(s.name, series_schema(s)) for s in coded if tx.has_added(s.name)}
+            labelled = F.lit(False)
+            for lookup, new in grown.items():
+                of = [s.name for s in coded if s.codes == lookup]
+                same = F.col("entity").isin(of) if of else (F.col("entity") == "admissions") & (F.col("ref") == code_column(lookup))
+                labelled = labelled | (same & F.col("code").isin(new)) if new else labelled
+            if added or any(grown.values()):
+                kept = tx.read("orphans", ORPHANS).where(~labelled)
+                new = _stored_orphans(tx.read("admissions", ADMISSIONS).limit(0), added, lookups, coded)
+                tx.replace("orphans", kept.unionByName(new))
+        if codes != before:
+            tx.set_note("checked codes", codes)
 
 
 def _sync_series(

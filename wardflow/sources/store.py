@@ -314,6 +314,8 @@ class Store:
                 store.set_note(f"buckets of {name}", store.buckets)
                 store._state["tables"][name] = {"by": [BUCKET, "int"], "live": {}}
             bucket = store.bucket_of(name, key)
+            if (store._table(name)["by"] or [None])[0] != BUCKET:  # written whole before: from now on in buckets
+                store.replace_bucketed(name, store.read(name, schema), key)
             touched = sorted(r[0] for r in changed.select(bucket.alias(BUCKET)).distinct().collect())
             if touched:
                 merged = lambda old: rule(old.drop(BUCKET)).withColumn(BUCKET, bucket).repartition(BUCKET)
