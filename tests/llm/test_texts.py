@@ -78,6 +78,33 @@ def test_benchmark_items_are_found_whatever_their_case(spark):
     assert sorted((r.doc_id, r.item_id, r.containment) for r in got) == [(1, 7, 1.0), (2, 7, 1.0)]
 
 
+def test_short_benchmark_items_are_found_inside_documents(spark):
+    docs = [(1, "what is the Capital of France today"), (2, "capital of a france"), (3, "no"), (4, "of France"), (5, None)]
+    items = [(1, "capital of france"), (2, "NO"), (3, "what is the capital of france today")]
+    got = contaminated(spark.createDataFrame(docs, DOCS), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == {(1, 1), (3, 2), (1, 3)}
+    assert contaminated(spark.createDataFrame([], DOCS), spark.createDataFrame([], "item_id long, text string")).count() == 0
+
+
+def test_phone_numbers_are_linked_whatever_their_form(spark):
+    # The numbers are made up for the test.
+    texts = ["call 415-555-0132 now", "call 4155550132 now", "call (415) 555-0132 now", "call +1 415 555 0132 now"]
+    out = [re.sub(r"\D", "", r.text)[-10:] for r in pseudonymised(spark.createDataFrame(list(enumerate(texts)), DOCS), "k").collect()]
+    assert len(set(out)) == 1 and out[0] != "4155550132"
+
+
+def test_account_numbers_stay_valid(spark):
+    # The account numbers are made up for the test.
+    texts = ["pay DE89 3704 0044 0532 0130 00 soon", "pay DE89370400440532013000 soon", "pay GB82 WEST 1234 5698 7654 32 soon"]
+    df = spark.createDataFrame([(i, t, ["kept"]) for i, t in enumerate(texts)], f"{DOCS}, __found array<string>")
+    out = pseudonymised(df, "k").orderBy("doc_id").collect()
+    numbers = [r.text[4:-5].replace(" ", "") for r in out]
+    for number in numbers:
+        assert int("".join(str(int(c, 36)) for c in number[4:] + number[:4])) % 97 == 1
+    assert numbers[0] == numbers[1] != "DE89370400440532013000"
+    assert re.fullmatch(r"pay GB\d\d WEST( \d{4}){3} \d\d soon", out[2].text) and out[0]["__found"] == ["kept"]
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # All personal data here is made up for the test.
     texts = ["card 4539578763621486 and 4539578763621486", "call +1 (415) 555-0132 or 192.168.0.1", "born 1980-02-29, 31.12.1999", "mail a.b@c.example now", None, "no data 12"]

@@ -28,10 +28,12 @@ BLOCK_BYTES = 8 << 20
 
 
 class ItemSketches:
-    """A block of items: their full shingle sets and an index over their sketches."""
+    """A block of items: their full sets of shingles of ``words`` words and an index over their
+    sketches."""
 
-    def __init__(self, texts: pa.Array):
-        flat, self.sizes = shingle_sets(texts, WORDS)
+    def __init__(self, ids: pa.Array, texts: pa.Array, words: int = WORDS):
+        self.ids, self.words = ids.to_pylist(), words
+        flat, self.sizes = shingle_sets(texts, words)
         self.sets = np.split(flat, np.cumsum(self.sizes)[:-1]) if len(self.sizes) else []
         sketches = [s[:SKETCH] for s in self.sets]
         self.enough = np.where(self.sizes > SKETCH, ENOUGH, np.ceil(CONTAINED * self.sizes - 1e-9))
@@ -42,7 +44,7 @@ class ItemSketches:
 
     def search(self, texts: pa.Array) -> list[tuple[int, int, int]]:
         """``(text, item, shared shingles)`` for every item held by one of ``texts``."""
-        hashes, counts = shingle_hashes(texts, WORDS)
+        hashes, counts = shingle_hashes(texts, self.words)
         if not len(hashes) or not len(self.hashes):
             return []
         hit = np.flatnonzero(self.hashes[np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)] == hashes)
@@ -60,16 +62,24 @@ class ItemSketches:
         return out
 
 
-def _search(ids: list, sketches: ItemSketches) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def by_length(ids: pa.Array, texts: pa.Array) -> list[ItemSketches]:
+    """The items' sketches. An item of fewer than ``WORDS`` words is one shingle of its own length, so
+    that it is found inside longer texts too."""
+    words = np.minimum(shingle_hashes(texts, 1)[1], WORDS)
+    return [ItemSketches(ids.filter(pa.array(words == n)), texts.filter(pa.array(words == n)), int(n)) for n in np.unique(words) if n]
+
+
+def _search(sketches: list[ItemSketches]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             done = 0
             for texts in text_slices(batch.column(1)):
-                found = sketches.search(texts)
-                docs = batch.column(0).slice(done, len(texts)).take(pa.array([t for t, _, _ in found], pa.int64()))
-                items = pa.array([ids[i] for _, i, _ in found], pa.int64())
-                shared = pa.array([float(s) / float(sketches.sizes[i]) for _, i, s in found], pa.float64())
-                yield pa.RecordBatch.from_arrays([docs, items, shared], ["doc_id", "item_id", "containment"])
+                for items in sketches:
+                    found = items.search(texts)
+                    docs = batch.column(0).slice(done, len(texts)).take(pa.array([t for t, _, _ in found], pa.int64()))
+                    held = pa.array([items.ids[i] for _, i, _ in found], pa.int64())
+                    shared = pa.array([float(s) / float(items.sizes[i]) for _, i, s in found], pa.float64())
+                    yield pa.RecordBatch.from_arrays([docs, held, shared], ["doc_id", "item_id", "containment"])
                 done += len(texts)
 
     return run
@@ -80,8 +90,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text; ids are integers, other columns
     are ignored. Null, empty and blank texts hold nothing and are held by nothing. Repeated rows
-    of the benchmark count once. Case is ignored in every script. An item of fewer than ``WORDS`` words is found only as a whole
-    document. The benchmark goes to the tasks in blocks of about ``BLOCK_BYTES``.
+    of the benchmark count once. Case is ignored in every script. An item of fewer than ``WORDS`` words
+    is found where all its words follow each other. An empty table gives no rows. The benchmark goes
+    to the tasks in blocks of about ``BLOCK_BYTES``.
     """
     items = benchmark.where("text is not null").select(F.col("item_id").cast("long"), F.lower("text").alias("text")).distinct()
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
@@ -89,7 +100,7 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     docs, out = docs.select(F.col("doc_id").cast("long"), F.lower("text").alias("text")), None
     for k in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("text"), F.lit(blocks)) == k).orderBy("item_id", "text").toArrow()
-        sketches = ItemSketches(rows.column("text").combine_chunks())
-        found = docs.mapInArrow(_search(rows.column("item_id").to_pylist(), sketches), "doc_id long, item_id long, containment double")
+        sketches = by_length(rows.column("item_id").combine_chunks(), rows.column("text").combine_chunks())
+        found = docs.mapInArrow(_search(sketches), "doc_id long, item_id long, containment double")
         out = found if out is None else out.unionByName(found)
     return out

@@ -2,7 +2,7 @@
 
 Numbers and dates pass through a keyed permutation of all values of their format (a Feistel
 network), so equal values get equal pseudonyms in every document and different values different
-ones. Phone numbers stay phone numbers, dates stay dates, card numbers keep a valid check digit.
+ones. Phone numbers stay phone numbers, dates stay dates, card and account numbers stay valid.
 Addresses and secrets, which are no numbers, become keyed digests. All of it is column
 expressions, which Spark runs without Python.
 """
@@ -85,7 +85,9 @@ def _number(text: Column, key: str) -> Column:
     def own(d: Column) -> Column:
         body = F.substring(d, F.lit(1), F.length(d) - 1)
         card = F.length(d).between(13, 19) & (check_digit(body) == F.substring(d, -1, 1))
-        return F.when(card, _let(permuted_digits(body, key, "card"), lambda x: F.concat(x, check_digit(x)))).otherwise(permuted_digits(d, key, "number"))
+        new = _let(permuted_digits(body, key, "card"), lambda x: F.concat(x, check_digit(x)))
+        phone = F.length(d) == 10  # the same phone number is also written without separators
+        return F.when(card, new).when(phone, permuted_digits(d, key, "phone")).otherwise(permuted_digits(d, key, "number"))
 
     return _refilled(text, _let(F.regexp_replace(text, r"\D", ""), own))
 
@@ -96,6 +98,28 @@ def _phone(text: Column, key: str) -> Column:
     return _refilled(text, _let(F.regexp_replace(text, r"\D", ""), own))
 
 
+def account_check(country: Column, account: Column) -> Column:
+    """The two check digits of an international account number (ISO 7064, modulo 97)."""
+
+    def step(rest: Column, c: Column) -> Column:
+        number = c.between("0", "9")
+        value = F.when(number, c.try_cast("int")).otherwise(F.ascii(c) - 55)
+        return F.pmod(rest * F.when(number, 10).otherwise(100) + value, F.lit(97))
+
+    rest = F.aggregate(F.split(F.concat(account, country, F.lit("00")), ""), F.lit(0), step)
+    return F.lpad((F.lit(98) - rest).cast("string"), 2, F.lit("0"))
+
+
+def _account(text: Column, key: str) -> Column:
+    """A valid account number of the same country and form; its letters stay."""
+
+    def own(account: Column) -> Column:
+        new = permuted_digits(F.regexp_replace(account, r"\D", ""), key, "account")
+        return _let(new, lambda d: F.concat(account_check(F.substring(text, 1, 2), _refilled(account, d)), d))
+
+    return _refilled(text, _let(F.substring(F.replace(text, F.lit(" ")), F.lit(5), F.length(text)), own))
+
+
 def _address(text: Column, key: str) -> Column:
     """An IPv4 address; null if a part exceeds 255."""
     x = F.transform(F.split(text, r"\."), lambda p: p.cast("long"))
@@ -126,7 +150,7 @@ def pseudonym(found: Column, key: str) -> Column:
     return (
         F.when(like("email"), F.concat(F.lit("u"), _digest(F.lower(found), key, 12), F.lit("@mail.invalid")))
         .when(like("secret"), F.concat(F.lit("<secret "), _digest(found, key, 12), F.lit(">")))
-        .when(like("iban"), F.concat(F.lit("<account "), _digest(F.replace(found, F.lit(" ")), key, 12), F.lit(">")))
+        .when(like("iban"), _account(found, key))
         .when(like("date"), F.coalesce(_date(found, key), _number(found, key)))
         .when(like("address"), F.coalesce(_address(found, key), _number(found, key)))
         .when(like("phone") | found.startswith("+"), _phone(found, key))
@@ -141,9 +165,12 @@ def pseudonymised(docs: DataFrame, key: str, text_col: str = "text", count_col:
     text = F.col(text_col)
     some = text.rlike("[0-9@]|AKIA|gh[a-z]_|[A-Fa-f]{32}")
     found = F.when(some, F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
-    held = docs.withColumn("__found", found) if "__found" not in docs.columns else docs
+    name = "__found"
+    while name in docs.columns:
+        name += "_"
+    held = docs.withColumn(name, found)
     between = F.split(text, ANY)
-    joined = F.array_join(F.zip_with(F.concat(F.array(F.lit("")), F.transform("__found", lambda x: pseudonym(x, key))), between, lambda x, rest: F.concat(x, rest)), "")
+    joined = F.array_join(F.zip_with(F.concat(F.array(F.lit("")), F.transform(name, lambda x: pseudonym(x, key))), between, lambda x, rest: F.concat(x, rest)), "")
     if count_col:
-        held = held.withColumn(count_col, F.coalesce(F.size(F.col("__found")), F.lit(0)))
-    return held.withColumn(text_col, F.when(F.size("__found") > 0, joined).otherwise(text)).drop("__found")
+        held = held.withColumn(count_col, F.coalesce(F.size(F.col(name)), F.lit(0)))
+    return held.withColumn(text_col, F.when(F.size(name) > 0, joined).otherwise(text)).drop(name)

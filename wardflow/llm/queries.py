@@ -8,6 +8,7 @@ toxic), ``embeddings`` (vec_id, embedding), ``pages`` (page_id, url, html) and `
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,9 +100,15 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return contaminated(table(spark, folder, "documents"), table(spark, folder, "benchmark"))
 
 
-def pseudonymous_documents(spark: SparkSession, folder: str, key: str = "corpus") -> DataFrame:
+def pseudonym_key() -> str:
+    """The secret key of the pseudonyms: ``PSEUDONYM_KEY`` from the environment or, without it, a new
+    random one, whose pseudonyms are linked within this run only."""
+    return os.environ.get("PSEUDONYM_KEY") or secrets.token_hex(16)
+
+
+def pseudonymous_documents(spark: SparkSession, folder: str, key: str | None = None) -> DataFrame:
     """All documents with the personal data in their texts replaced by linked pseudonyms."""
-    return pseudonymised(table(spark, folder, "documents"), key, count_col="n_replaced").select("doc_id", "text", "n_replaced")
+    return pseudonymised(table(spark, folder, "documents"), key or pseudonym_key(), count_col="n_replaced").select("doc_id", "text", "n_replaced")
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

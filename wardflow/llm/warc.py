@@ -38,8 +38,8 @@ def _sha1(data: bytes) -> str:
 
 
 def _place(address: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """File system and path of an address such as ``file:/x``, ``hdfs://host/x`` or ``/x``."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^file:/+", "/", address))
+    """File system and path of an address such as ``file:/x``, ``hdfs://host/x``, ``s3a://x`` or ``/x``."""
+    return pyarrow.fs.FileSystem.from_uri(re.sub(r"^s3[an]:", "s3:", re.sub(r"^file:/+", "/", address)))
 
 
 def record(page_id: int | None, url: str | None, html: bytes, first: int | None, date: str) -> bytes:
