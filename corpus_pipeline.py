@@ -18,11 +18,10 @@ from wardflow.llm.bpe import BpeVocabulary, bpe_encode
 from wardflow.llm.chosen_path import near_duplicates
 from wardflow.llm.decontamination import contaminated
 from wardflow.llm.pseudonyms import pseudonymised
-from wardflow.llm.queries import table
+from wardflow.llm.queries import pseudonym_key, table
 from wardflow.llm.staging import Staging
 
 TOXIC = 0.3
-KEY = "corpus"
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -45,7 +44,7 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Replace personal data by linked pseudonyms; lengths in ``n_chars`` follow."""
-    masked = pseudonymised(docs, KEY)
+    masked = pseudonymised(docs, pseudonym_key())
     return masked.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else masked
 
 
