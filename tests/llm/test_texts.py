@@ -144,12 +144,15 @@ def test_scores_on_held_out_rows(spark, data_dir):
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")
     train, test = labels.where("doc_id % 4 <> 1"), docs.join(labels.where("doc_id % 4 = 1"), "doc_id")
     model = toxicity.train(docs, train)
-    wrong = test.where((toxicity.toxicity("text", model) >= 0.3) != (F.col("toxic") == 1)).count()
+    marked = test.select("toxic", (toxicity.toxicity("text", model) >= 0.3).cast("int").alias("marked")).groupBy("toxic", "marked").count()
+    counts = {(r["toxic"], r["marked"]): r["count"] for r in marked.collect()}
+    missed, blamed = counts.get((1, 0), 0), counts.get((0, 1), 0)
+    assert missed <= 0.2 * (missed + counts[1, 1]) and blamed <= 0.005 * counts[0, 0], counts
     stats = docs.select("doc_id", quality.text_statistics("text").alias("stats")).join(train, "doc_id")
     good = quality.train(stats)
     bad = test.where((quality.quality(quality.text_statistics("text"), good) >= 0.3) != (F.col("quality") == 1)).count()
     n = test.count()
-    assert wrong <= 0.03 * n and bad <= 0.03 * n
+    assert missed + blamed <= 0.03 * n and bad <= 0.03 * n
     odd = spark.createDataFrame([(1, None), (2, ""), (3, " ")], DOCS)
     assert odd.where(toxicity.toxicity("text", model).between(0, 0.3)).count() == 3
     assert odd.where(quality.quality(quality.text_statistics("text"), good).between(0, 1)).count() == 3
@@ -161,3 +164,21 @@ def test_the_grammar_reads_clauses():
     assert reader.clause("he is not an idiot").tolist() == [3, 3, 3, 0]
     assert reader.clause("mia said idiot").tolist() == [3, 0, 0, 3]
     assert reader.clause("trottel").tolist() == [2, 0, 0, 0]
+
+
+@pytest.mark.parametrize(
+    ("text", "harm"),
+    [
+        ("i will kill you", [3, 3, 0, 0]),
+        ("kill all of them", [3, 3, 0, 0]),
+        ("ich werde dich töten", [3, 3, 0, 0]),
+        ("i will never kill you", [3, 3, 3, 0]),
+        ("she said he would kill them", [3, 3, 0, 3]),
+        ("they kill time", [0, 0, 0, 0]),
+        ("you kill the process", [0, 0, 0, 0]),
+        ("kill you idiot", [6, 6, 0, 0]),
+    ],
+)
+def test_threats_need_somebody_they_are_aimed_at(text, harm):
+    reader = toxicity.ClauseReader(dict.fromkeys(["kill", "töten", "idiot"], 3.0))
+    assert reader.clause(text).tolist() == harm

@@ -1,9 +1,10 @@
 """Toxicity scores from a weighted finite-state grammar of harmful clauses.
 
-Words are read as classes: harm (insults and threats, each with a weight), targets, negations,
-words that report speech. Three small transducers each read that stream and mark harm that is
-aimed at somebody, negated or quoted; composed, they read a clause in one pass. A document's
-score depends on the marked harm of its clauses, not on words alone.
+Words are read as classes: insults and threats (each with a weight), targets, negations, words
+that report speech. Five small transducers read that stream. Two find harm: every insult, and
+threats that have an object, so "kill you" counts and "kill time" doesn't. Three mark harm that is
+aimed at somebody, negated or quoted. Composed, they read a clause in one pass. A document's score
+depends on the marked harm of its clauses, not on words alone.
 
 The weights come from labelled documents: a word, or the beginning of a word, counts as far as
 toxic documents hold it more often than others. A built-in list serves where labels say nothing.
@@ -34,8 +35,12 @@ dummkopf trottel abschaum widerlich wertlos imbécile débile ordure minable cr
 imbécil estúpido basura asqueroso inútil""".split()
 THREATS = """kill hurt destroy strangle murder umbringen töten verprügeln tuer détruire frapper
 matar destruir golpear""".split()
-TARGETS = """you your he she they him her them du dich dein ihr sie euch tu toi vous ton votre ils
-elles tú te usted ustedes ellos ellas""".split()
+TARGETS = """you your he she they him her them du dein ihr sie tu toi vous ton votre ils elles tú
+usted ustedes ellos ellas""".split()
+# Targets that can only be the object of a verb, also of one that follows them.
+OBJECTS = "dich dir euch ihn te os".split()
+# Words that may stand between a threat and its target.
+AMOUNTS = "all both each every one of alle beide tous toutes todos todas a".split()
 NEGATIONS = "not no never without nicht kein keine nie ohne pas jamais sans nunca sin".split()
 REPORTING = """said says wrote called quoted reported sagte schrieb nannte zitierte disait écrit
 cité dijo escribió llamó citó""".split()
@@ -43,34 +48,65 @@ cité dijo escribió llamó citó""".split()
 _CLAUSE_END = regex.compile(r"[.!?;:\n]")
 _WORD = regex.compile(r"[\p{L}\p{M}']+")
 _MARKS = ("aimed", "negated", "quoted")
+_KINDS = ("insult", "threat", "target", "object", "amount", "negation", "reporting", "other")
 
 
-def within(trigger: str, span: int, mark: str) -> dict:
-    """A transducer that adds ``mark`` to harm at most ``span`` words after ``trigger``. Its states
-    count the words left; input and output are a class and the marks it has so far."""
+def insults() -> dict:
+    """The transducer that takes every insult as harm. In all transducers, input is a class of word
+    and output a mark or None."""
+    return {(0, kind): (0, "harm" if kind == "insult" else None) for kind in _KINDS}
+
+
+def threats(span: int) -> dict:
+    """The transducer that takes a threat as harm if an object stands at most ``span`` words before
+    it, or a target right after it. In the second case the target gets the mark ``met``. States
+    count the words left since an object; in state -1 a threat waits for its target."""
+    table = {}
+    for state, kind in product(range(-1, span + 1), _KINDS):
+        after, mark = max(state - 1, 0), None
+        if kind == "threat":
+            after, mark = (0, "harm") if state > 0 else (-1, None)
+        elif kind in ("target", "object"):
+            after, mark = span if kind == "object" else 0, "met" if state < 0 else None
+        elif kind == "amount" and state < 0:
+            after = state
+        table[state, kind] = (after, mark)
+    return table
+
+
+def within(triggers: tuple[str, ...], span: int, mark: str) -> dict:
+    """A transducer that adds ``mark`` to insults and threats at most ``span`` words after one of the
+    ``triggers``. Its states count the words left."""
     table = {}
-    for left, kind in product(range(span + 1), ("harm", "target", "negation", "reporting", "other")):
-        table[left, kind] = (span if kind == trigger else max(left - 1, 0), mark if kind == "harm" and left else None)
+    for left, kind in product(range(span + 1), _KINDS):
+        table[left, kind] = (span if kind in triggers else max(left - 1, 0), mark if kind in ("insult", "threat") and left else None)
     return table
 
 
 def compose(*machines: dict) -> dict:
     """One transducer that does what all ``machines`` do on the same clause: its states are tuples
     of theirs, its output the set of marks."""
-    start, kinds = (0,) * len(machines), sorted({kind for _, kind in machines[0]})
+    start = (0,) * len(machines)
     table, new = {}, [start]
     while new:
         state = new.pop()
-        for kind in kinds:
+        for kind in _KINDS:
             steps = [m[s, kind] for m, s in zip(machines, state, strict=True)]
             after = tuple(s for s, _ in steps)
-            table[state, kind] = (after, tuple(m for _, m in steps if m))
-            if after not in new and (after, kinds[0]) not in table:
+            table[state, kind] = (after, frozenset(m for _, m in steps if m))
+            if after not in new and (after, _KINDS[0]) not in table:
                 new.append(after)
     return table
 
 
-GRAMMAR = compose(within("target", 5, "aimed"), within("negation", 2, "negated"), within("reporting", 12, "quoted"))
+GRAMMAR = compose(
+    insults(),
+    threats(3),
+    within(("target", "object"), 5, "aimed"),
+    within(("negation",), 2, "negated"),
+    within(("reporting",), 12, "quoted"),
+)
+_START = (0,) * 5
 
 
 @dataclass
@@ -92,7 +128,8 @@ class ClauseReader:
         self.whole = {w: x for w, x in words.items() if not w.endswith("*")}
         self.begins = {w[:-1]: x for w, x in words.items() if w.endswith("*")}
         self.lengths = sorted({len(w) for w in self.begins})
-        self.kinds = dict.fromkeys(TARGETS, "target") | dict.fromkeys(NEGATIONS, "negation") | dict.fromkeys(REPORTING, "reporting")
+        classes = {"target": TARGETS, "object": OBJECTS, "amount": AMOUNTS, "negation": NEGATIONS, "reporting": REPORTING}
+        self.kinds = {word: kind for kind, listed in classes.items() for word in listed}
         self.finder = ahocorasick.Automaton()
         for w in {*self.whole, *self.begins}:
             self.finder.add_word(w, len(w))
@@ -104,16 +141,24 @@ class ClauseReader:
         found = [self.begins.get(word[:n], 0.0) for n in self.lengths if n <= len(word)]
         return max([self.whole.get(word, 0.0), *found])
 
+    def kind(self, word: str) -> str:
+        """The class of a word that has a weight: forms of listed threats are threats."""
+        return "threat" if word.startswith(tuple(THREATS)) else "insult"
+
     def clause(self, text: str) -> np.ndarray:
         """Harm in one clause: all of it, and what is aimed, negated and quoted."""
-        out, state = np.zeros(4), (0,) * len(_MARKS)
+        out, state, threat = np.zeros(4), _START, (0.0, frozenset())
         for word in _WORD.findall(text):
             weight = self.weight(word)
-            state, marks = GRAMMAR[state, "harm" if weight else self.kinds.get(word, "other")]
-            if weight:
-                out[0] += weight
-                for mark in marks:
-                    out[1 + _MARKS.index(mark)] += weight
+            kind = self.kind(word) if weight else self.kinds.get(word, "other")
+            state, marks = GRAMMAR[state, kind]
+            if kind == "threat":
+                threat = weight, marks
+            if "met" in marks:
+                weight, marks = threat[0], threat[1] | {"aimed"}
+            elif "harm" not in marks:
+                continue
+            out += weight * np.array([1, *(mark in marks for mark in _MARKS)])
         return out
 
     def features(self, text: str | None) -> np.ndarray:
