@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from wardflow.llm import chosen_path, suffix_levels
-from wardflow.llm.chosen_path import near_duplicates
+from wardflow.llm.chosen_path import SharedCounts, near_duplicates
 from wardflow.llm.components import connected_components
 from wardflow.llm.staging import Staging
 from wardflow.llm.suffix_levels import without_repeats
@@ -123,3 +123,14 @@ def test_empty_tables(spark):
     assert near_duplicates(docs).count() == 0
     assert without_repeats(docs).count() == 0
     assert similar_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
+
+
+def test_shared_counts_equal_set_intersections():
+    rng = np.random.default_rng(4)
+    core = rng.integers(0, 1 << 60, 150, dtype=np.uint64)
+    sets = [np.unique(np.r_[rng.choice(core, k, replace=False), rng.integers(0, 500, 20, dtype=np.uint64)]) for k in rng.integers(0, 150, 300)]
+    sets += [sets[0], np.array([7], np.uint64), np.array([1 << 62], np.uint64)]
+    counts = SharedCounts(np.concatenate(sets), np.array([len(s) for s in sets]))
+    everyone = np.arange(len(sets))
+    for i in (0, 5, 300, 301, 302):
+        assert counts.shared(i, everyone).tolist() == [len(np.intersect1d(sets[i], other)) for other in sets]

@@ -191,27 +191,48 @@ def _candidates(sets: DataFrame, least: float, staging: Staging) -> DataFrame:
     return links
 
 
+class SharedCounts:
+    """Numbers of shingles that one set of a group shares with the others.
+
+    Shingles that many of the sets hold are columns of a bit matrix, so near copies cost a few
+    machine words a pair; for the others there are lists of the sets that hold them. A column is
+    held by more than one set in 64, so the matrix is no larger than the sets themselves.
+    """
+
+    def __init__(self, flat: np.ndarray, sizes: np.ndarray):
+        rows = np.repeat(np.arange(len(sizes)), sizes)
+        _, ids, held = np.unique(flat, return_inverse=True, return_counts=True)
+        common = held * 64 > len(sizes)
+        column, often = np.cumsum(common) - 1, common[ids]
+        self.bits = np.zeros((len(sizes), -(-int(common.sum()) // 64)), np.uint64)
+        at = column[ids[often]]
+        np.bitwise_or.at(self.bits, (rows[often], at // 64), np.uint64(1) << (at % 64).astype(np.uint64))
+        rare = ids[~often]
+        self.holders = rows[~often][np.argsort(rare, kind="stable")]
+        self.held = np.where(common, 0, held)
+        self.begins = np.cumsum(self.held) - self.held
+        self.own = np.split(rare, np.cumsum(np.bincount(rows[~often], minlength=len(sizes)))[:-1])
+
+    def shared(self, i: int, others: np.ndarray) -> np.ndarray:
+        """How many shingles set ``i`` shares with each of ``others``."""
+        n = self.held[self.own[i]]
+        at = np.arange(n.sum()) + np.repeat(self.begins[self.own[i]] - np.cumsum(n) + n, n)
+        rare = np.bincount(self.holders[at], minlength=len(self.bits))
+        return rare[others] + np.bitwise_count(self.bits[others] & self.bits[i]).sum(1, dtype=np.int64)
+
+
 def _exact(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
     """Links between documents of a table that hold on their full shingle sets."""
-    agree = int(np.ceil(TOKENS * (percent / 100 - 4 * np.sqrt(percent / 100 * (1 - percent / 100) / TOKENS))))
 
     def run(table: pa.Table) -> pa.Table:
         doc = table.column("doc").to_numpy()
         parts = [shingle_sets(texts, words) for chunk in table.column("text").chunks for texts in text_slices(chunk)]
         flat, sizes = np.concatenate([p[0] for p in parts]), np.concatenate([p[1] for p in parts])
-        tokens, values = minwise_tokens(flat, sizes), np.split(flat, np.cumsum(sizes)[:-1])
+        counts = SharedCounts(flat, sizes)
 
         def linked(i: int, rest: np.ndarray) -> np.ndarray:
-            near = (tokens[rest] == tokens[i]).sum(1) >= agree
-            for k in np.flatnonzero(near).tolist():
-                other = values[rest[k]]
-                small, large = (values[i], other) if len(other) > len(values[i]) else (other, values[i])
-                near[k] = False
-                if 100 * len(small) >= percent * len(large):
-                    at = np.searchsorted(large, small)
-                    both = int((large[np.minimum(at, len(large) - 1)] == small).sum())
-                    near[k] = 100 * both >= percent * (len(small) + len(large) - both)
-            return near
+            both = counts.shared(i, rest)
+            return 100 * both >= percent * (sizes[i] + sizes[rest] - both)
 
         found = np.array(spanning_forest(len(doc), linked), np.int64).reshape(-1, 2)
         return pa.table({"a": doc[found[:, 0]], "b": doc[found[:, 1]]})
