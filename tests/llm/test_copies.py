@@ -46,8 +46,9 @@ def made_up_texts(n=120):
     return list(enumerate(texts + odd))
 
 
-@pytest.mark.parametrize("node_rows", [4096, 8])
-def test_near_duplicates_match_brute_force(spark, monkeypatch, node_rows):
+@pytest.mark.parametrize(("node_rows", "block_bytes"), [(4096, 1 << 26), (8, 1 << 26), (4096, 300)])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, node_rows, block_bytes):
+    monkeypatch.setattr(chosen_path, "BLOCK_BYTES", block_bytes)
     monkeypatch.setattr(chosen_path, "NODE_ROWS", node_rows)
     monkeypatch.setattr(chosen_path, "BLOCK_ROWS", node_rows // 2)
     rows, sets = made_up_texts(), {}

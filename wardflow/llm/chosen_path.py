@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,10 +34,11 @@ PICKS = 2
 #: ``DEPTH`` times. What is still together then goes to the exact comparison as one class.
 NODE_ROWS = 4096
 DEPTH = 4
-#: Documents whose full sets one task holds, twice (see ``_confirmed``).
+#: Documents and bytes of text whose full sets one task holds, twice (see ``_confirmed``).
 BLOCK_ROWS = 2048
+BLOCK_BYTES = 64 << 20
 
-_ROW = "doc long, n long, print binary, tokens binary"
+_ROW = "doc long, n long, bytes long, print binary, tokens binary"
 _rng = np.random.default_rng(5_003)
 _SCALE = _rng.integers(1, 1 << 63, TOKENS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = _rng.integers(1, 1 << 63, TOKENS, dtype=np.uint64)
@@ -65,7 +67,7 @@ def _matrix(column: pa.Array) -> np.ndarray:
 
 
 def _sketches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    names = ["doc", "n", "print", "tokens"]
+    names = ["doc", "n", "bytes", "print", "tokens"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -76,7 +78,8 @@ def _sketches(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 prints = [hashlib.blake2b(flat[b - n : b].tobytes(), digest_size=16).digest() for b, n in zip(stops, sizes, strict=True)]
                 tokens = np.zeros((len(sizes), TOKENS), np.uint32)
                 tokens[sizes > 0] = minwise_tokens(flat, sizes[sizes > 0])
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), pa.array(sizes), pa.array(prints, pa.binary()), _binary(tokens)], names)
+                length = pc.fill_null(pc.binary_length(texts), 0).cast(pa.int64())
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(done, len(texts)), pa.array(sizes), length, pa.array(prints, pa.binary()), _binary(tokens)], names)
                 done += len(texts)
 
     return run
@@ -241,9 +244,11 @@ def _exact(words: int, percent: int) -> Callable[[pa.Table], pa.Table]:
 
 
 def _confirmed(docs: DataFrame, classes: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links confirmed on full sets. A class of up to ``BLOCK_ROWS`` documents is one group. A
-    larger one is cut into blocks, and every two blocks of it meet in a group of their own."""
-    sizes = classes.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("blocks"))
+    """Links confirmed on full sets, for ``classes`` (node, component, bytes). A class of up to
+    ``BLOCK_ROWS`` documents and ``BLOCK_BYTES`` of text is one group. A larger one is cut into
+    blocks, and every two blocks of it meet in a group of their own."""
+    blocks = F.greatest(F.count(F.lit(1)) / BLOCK_ROWS, F.sum("bytes") / BLOCK_BYTES)
+    sizes = classes.groupBy("component").agg(F.ceil(blocks).cast("int").alias("blocks"))
     placed = classes.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
     others = F.when(F.col("blocks") == 1, F.array(F.lit(0))).otherwise(F.expr("filter(sequence(0, blocks - 1), x -> x != own)"))
     placed = placed.select(F.col("node").alias("doc"), "component", "own", F.explode(others).alias("other"))
@@ -267,10 +272,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     staging = Staging(docs.sparkSession)
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text"))
     sketches = staging.write(texts.mapInArrow(_sketches(words), _ROW), "sketches")
-    firsts = sketches.where("n > 0 AND doc IS NOT NULL").groupBy("print").agg(F.min(F.struct("doc", "tokens")).alias("s")).select("print", "s.doc", "s.tokens")
+    firsts = sketches.where("n > 0 AND doc IS NOT NULL").groupBy("print").agg(F.min(F.struct("doc", "bytes", "tokens")).alias("s")).select("print", "s.*")
     firsts = staging.write(firsts, "distinct-sets")
     classes = staging.write(connected_components(_candidates(firsts, percent / 100, staging), staging), "classes")
-    links = _confirmed(texts, classes, words, percent)
+    lengths = firsts.select(F.col("doc").alias("node"), "bytes")
+    links = _confirmed(texts, classes.join(lengths, "node"), words, percent)
     joined = connected_components(links, staging)
     owner = firsts.join(joined, firsts["doc"] == joined["node"], "left").select("print", F.coalesce("component", "doc").alias("component"))
     out = sketches.join(owner, "print", "left").select(
